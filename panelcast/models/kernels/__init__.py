@@ -1,0 +1 @@
+"""The iterative arithmetic that Spark expressions cannot state, run on one series at a time."""

@@ -1,0 +1,118 @@
+"""The recursions of a seasonal ARIMA model with given coefficients.
+
+With B shifting one period back and s the season, a series u is differenced to
+``w = (1 - B)^d (1 - B^s) u``, whose shocks e satisfy
+
+    (1 - ar(B)) (1 - seasonal_ar(B^s)) w = intercept + (1 + ma(B)) (1 + seasonal_ma(B^s)) e.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+Terms = Sequence[float]
+
+
+def is_stable(terms: Terms, radius: float = 1.0) -> bool:
+    """Whether all inverse roots of ``1 - terms(B)`` lie within ``radius``, by the Schur test."""
+    terms = [term / radius**lag for lag, term in enumerate(terms, 1)]
+    while terms:
+        last = terms.pop()
+        if not abs(last) < 1 - 1e-12:
+            return False
+        terms = [(a + last * b) / (1 - last * last) for a, b in zip(terms, terms[::-1], strict=True)]
+    return True
+
+
+def difference(values: np.ndarray, diff_order: int, season: int) -> np.ndarray:
+    """One seasonal and ``diff_order`` plain differences along the last axis."""
+    return np.diff(values[..., season:] - values[..., :-season], diff_order)
+
+
+def _lag_polynomial(terms: Terms, seasonal_terms: Terms, season: int, sign: int) -> np.ndarray:
+    seasonal = np.zeros(len(seasonal_terms) * season + 1)
+    seasonal[::season] = [1, *np.multiply(sign, seasonal_terms)]
+    return np.convolve([1, *np.multiply(sign, terms)], seasonal)
+
+
+def _solve(polynomial: np.ndarray, right_side: np.ndarray, known: Terms = ()) -> np.ndarray:
+    """Solve ``polynomial(B) x = right_side`` forward, after ``known`` values with zeros before."""
+    feedback = [(-lag, weight) for lag, weight in enumerate(polynomial.tolist()) if lag and weight]
+    x = [0.0] * len(polynomial) + list(known)
+    for value in right_side.tolist():
+        for back, weight in feedback:
+            value -= weight * x[back]
+        x.append(value)
+    return np.array(x[len(x) - len(right_side) :])
+
+
+def _padded(values: np.ndarray, length: int) -> np.ndarray:
+    return np.concatenate([values, np.zeros(length)])[:length]
+
+
+@dataclass(frozen=True)
+class Arima:
+    """A model of a series from which the regressors' effect has been taken out."""
+
+    season: int
+    diff_order: int
+    ar: Terms = ()
+    ma: Terms = ()
+    seasonal_ar: Terms = ()
+    seasonal_ma: Terms = ()
+    intercept: float = 0.0
+
+    def _left(self) -> np.ndarray:
+        return _lag_polynomial(self.ar, self.seasonal_ar, self.season, -1)
+
+    def _right(self) -> np.ndarray:
+        return _lag_polynomial(self.ma, self.seasonal_ma, self.season, 1)
+
+    def shocks(self, values: np.ndarray) -> np.ndarray:
+        """One shock per differenced value, taking both as 0 before the first."""
+        w = difference(values, self.diff_order, self.season)
+        return _solve(self._right(), np.convolve(self._left(), w)[: len(w)] - self.intercept)
+
+    def forecast(self, values: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+        """The expected next values, and their error variances in units of the shock variance."""
+        left, right = np.convolve(self._left(), _lag_polynomial((), [1], self.season, -1)), self._right()
+        for _ in range(self.diff_order):
+            left = np.convolve(left, [1, -1])
+        shocks = self.shocks(values)
+        echoes = _padded(np.convolve(right, shocks)[len(shocks) :], horizon)
+        path = _solve(left, echoes + self.intercept, values.tolist())
+        response = _solve(left, _padded(right, horizon))
+        return path, np.cumsum(response**2)
+
+    def log_likelihood(self, values: np.ndarray, sigma2: float) -> float | None:
+        """The exact Gaussian log-density of the differenced values, if the model is stationary.
+
+        The Durbin-Levinson recursion predicts each value from all earlier ones.
+        """
+        if not (sigma2 > 0 and is_stable(self.ar) and is_stable(self.seasonal_ar)):
+            return None
+        w = difference(values, self.diff_order, self.season) - self.intercept / self._left().sum()
+        covariances = sigma2 * self._autocovariances(len(w))
+        weights, errors, variances = np.zeros(len(w)), w.copy(), np.full(len(w), covariances[0])
+        for t in range(1, len(w)):
+            earlier = weights[: t - 1]
+            partial = (covariances[t] - earlier @ covariances[t - 1 : 0 : -1]) / variances[t - 1]
+            earlier -= partial * earlier[::-1]
+            weights[t - 1] = partial
+            variances[t] = variances[t - 1] * (1 - partial * partial)
+            errors[t] -= weights[:t] @ w[t - 1 :: -1]
+        return -0.5 * np.sum(np.log(2 * math.pi * variances) + errors**2 / variances)
+
+    def _autocovariances(self, count: int) -> np.ndarray:
+        """For unit shocks: the first few solve a linear system, and the rest follow by recursion."""
+        left, right = self._left(), self._right()
+        size = len(left)
+        forcing = np.convolve(right, _solve(left, right)[::-1])[len(right) - 1 :]
+        forcing = _padded(forcing, max(count, size))
+        lags = np.arange(size)
+        system = np.zeros((size, size))
+        np.add.at(system, (lags[:, None], np.abs(lags[:, None] - lags)), np.tile(left, (size, 1)))
+        first = np.linalg.solve(system, forcing[:size])
+        return np.concatenate([first, _solve(left, forcing[size:], first.tolist())])[:count]
