@@ -17,6 +17,8 @@ Terms = Sequence[float]
 
 def is_stable(terms: Terms, radius: float = 1.0) -> bool:
     """Whether all inverse roots of ``1 - terms(B)`` lie within ``radius``, by the Schur test."""
+    if sum(map(abs, terms)) < 0.999 * radius ** len(terms):
+        return True
     terms = [term / radius**lag for lag, term in enumerate(terms, 1)]
     while terms:
         last = terms.pop()

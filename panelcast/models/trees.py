@@ -16,7 +16,7 @@ from panelcast.models.kernels import boosting
 from panelcast.models.kernels.boosting import Boosting
 from panelcast.models.kernels.forest import LEAF, Forest
 from panelcast.operators import forecasts, history
-from panelcast.operators.tasks import map_series
+from panelcast.operators.tasks import map_series, map_series_together
 from panelcast.spec import INFLATION, FeatureSpec
 
 BOOSTING = Boosting()
@@ -30,10 +30,11 @@ _MODEL_TYPE = """struct<
 def fit(series: DataFrame, spec: FeatureSpec = INFLATION, settings: Boosting = BOOSTING) -> DataFrame:
     """Train a model ``trees`` on each series' own history. Nothing in the training is random."""
 
-    def grow(inputs: list, labels: np.ndarray) -> dict:
-        return {"trees": boosting.fit(np.array(inputs), labels, settings)}
+    def grow(inputs: list, labels: list) -> list[dict]:
+        matrices = [np.array(rows) for rows in inputs]
+        return [{"trees": nodes} for nodes in boosting.fit(matrices, labels, settings)]
 
-    return map_series(series, grow, _training_set(spec), returns=f"trees {_MODEL_TYPE}")
+    return map_series_together(series, grow, _training_set(spec), returns=f"trees {_MODEL_TYPE}")
 
 
 def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a NumPy function on every packed series, with many series per Arrow batch."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -54,33 +54,48 @@ def map_series(
     Arrays of numbers arrive as NumPy arrays with NaN for null, and structs as dicts. Results go
     back the same way. Columns in ``drop`` are neither sent to Python nor returned.
     """
+
+    def one_by_one(**columns: Sequence) -> list[Mapping[str, object]]:
+        return [compute(**row) for row in _rows(columns)]
+
+    return map_series_together(series, one_by_one, arguments, returns, drop)
+
+
+def map_series_together(
+    series: DataFrame,
+    compute: Callable[..., Iterable[Mapping[str, object]]],
+    arguments: Mapping[str, Column],
+    returns: str,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`map_series`, for a function that takes and returns many rows at once."""
     kept = series.drop(*drop).schema
     added = StructType.fromDDL(returns)
     schema = StructType([*kept, *added])
-    result_type, n_kept = to_arrow_type(added), len(kept)
-    argument_names, column_names = list(arguments), schema.names
+    result_type, names, argument_names = to_arrow_type(added), schema.names, list(arguments)
 
     def transform(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, batch.num_rows, _SERIES_PER_BATCH):
-                columns = batch.slice(start, _SERIES_PER_BATCH).columns
+                part = batch.slice(start, _SERIES_PER_BATCH)
+                given = {name: _cells(part[f"_{name}"]) for name in argument_names}
                 # Overflow in one odd series shows in its result and must not flood the logs.
                 with np.errstate(all="ignore"):
-                    results = [compute(**row) for row in _rows(argument_names, columns[n_kept:])]
-                fields = pa.array(results, result_type, from_pandas=True).flatten()
-                yield pa.RecordBatch.from_arrays([*columns[:n_kept], *fields], column_names)
+                    results = pa.array(list(compute(**given)), result_type, from_pandas=True)
+                columns = [*part.columns[: -len(given)], *results.flatten()]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     sent = [column.alias(f"_{name}") for name, column in arguments.items()]
     return map_batches(series.select(*kept.names, *sent), transform, schema)
 
 
-def _rows(names: Sequence[str], columns: Sequence[pa.Array]) -> list[dict]:
-    return [dict(zip(names, row, strict=True)) for row in zip(*map(_cells, columns), strict=True)]
+def _rows(columns: Mapping[str, Sequence]) -> list[dict]:
+    return [dict(zip(columns, row, strict=True)) for row in zip(*columns.values(), strict=True)]
 
 
 def _cells(column: pa.Array) -> Sequence:
     if pa.types.is_struct(column.type):
-        return _rows([field.name for field in column.type], column.flatten())
+        return _rows(dict(zip(column.type.names, map(_cells, column.flatten()), strict=True)))
     if pa.types.is_list(column.type):
         items = _cells(column.flatten())
         ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
