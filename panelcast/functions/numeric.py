@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def percent_change(value: Column, base: Column) -> Column:
     return (F.try_divide(value, base) - 1) * 100
 
 
+def sum_of(terms: Iterable[Column]) -> Column:
+    """The sum of the terms; 0 if there are none, and null if any is null."""
+    return reduce(add, terms, F.lit(0))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -1,5 +1,7 @@
 """Predicting with a table of tree nodes, on known inputs or recursively on its own forecasts."""
 
+from typing import Self
+
 import numpy as np
 
 from panelcast.spec import FeatureSpec
@@ -11,8 +13,8 @@ LEAF = -1
 class Forest:
     """All trees of one model, walked together.
 
-    Node n sends a row to node 2n if its input is at most the threshold and otherwise, also if
-    either is missing, to node 2n + 1. A missing node or leaf value adds nothing to the prediction.
+    Every root is node 1. Node n sends a row to node 2n if its input is at most the threshold and
+    otherwise, also if either is missing, to node 2n + 1. A missing node or leaf value adds nothing.
     """
 
     def __init__(
@@ -26,41 +28,46 @@ class Forest:
         addresses = (tree_no.astype(np.int64) << 32) + node_no
         order = np.argsort(addresses)
         nowhere = len(addresses)
-        wanted = (addresses + node_no)[:, None] + [1, 0]
-        found = order[np.searchsorted(addresses[order], wanted).clip(max=nowhere - 1)]
+        right_and_left = (addresses + node_no)[:, None] + [1, 0]
+        found = order[np.searchsorted(addresses[order], right_and_left).clip(max=nowhere - 1)]
         is_leaf = input_no == LEAF
         # A leaf leads back to itself, and so does the extra last node that stands for missing ones.
-        onward = np.where(addresses[found] == wanted, found, nowhere)
+        onward = np.where(addresses[found] == right_and_left, found, nowhere)
         onward[is_leaf] = np.flatnonzero(is_leaf)[:, None]
         self._onward = np.append(onward, [nowhere, nowhere])
         self._input = np.append(np.where(is_leaf, 0, input_no), 0)
         self._threshold = np.append(threshold, np.nan)
-        self._value = np.append(np.where(is_leaf & ~np.isnan(leaf_value), leaf_value, 0), 0)
+        self._value = np.append(np.where(is_leaf & ~np.isnan(leaf_value), leaf_value, 0), 0.0)
         self._roots = order[node_no[order] == 1]
         self._depth = int(node_no.max(initial=1)).bit_length() - 1
 
+    @classmethod
+    def empty(cls) -> Self:
+        """The model of no rows, which has no trees."""
+        return cls(*np.empty((5, 0), int))
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The prediction for each row of a matrix with one column per input."""
         cells = rows.ravel()
         row_starts = np.arange(0, cells.size, rows.shape[1])[:, None]
-        at = np.broadcast_to(self._roots, (len(rows), len(self._roots)))
+        at = self._roots[None].repeat(len(rows), axis=0)
         for _ in range(self._depth):
             goes_left = cells[row_starts + self._input[at]] <= self._threshold[at]
             at = self._onward[2 * at + goes_left]
         return self._value[at].sum(axis=1)
 
-    def forecast(self, spec: FeatureSpec, recent: np.ndarray, known_inputs: np.ndarray) -> np.ndarray:
-        """Predict one period after another, each from the ``recent`` targets and the forecasts so far.
+    def forecast(self, spec: FeatureSpec, recent: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Predict one period after another, each from the ``recent`` targets and those predicted.
 
-        ``known_inputs`` has one row per period, with the inputs that do not depend on the target.
+        ``known`` has one row per period, with the inputs that do not depend on the target.
         """
-        path = np.concatenate([recent, np.zeros(len(known_inputs))])
-        lags, sizes = np.array(spec.lags, int), np.array(spec.windows, int)
-        in_window = np.arange(spec.memory, 0, -1) <= sizes[:, None]
-        for now, known in enumerate(known_inputs, len(recent)):
-            before = path[now - spec.memory : now]
-            means = (in_window * before).sum(axis=1) / sizes
-            squares = (in_window * (before - means[:, None]) ** 2).sum(axis=1)
-            row = np.concatenate([path[now - lags], means, np.sqrt(squares / (sizes - 1)), known])
-            path[now] = self.predict(row[None])[0]
+        path = np.concatenate([recent, np.zeros(len(known))])
+        lags, sizes, memory = np.array(spec.lags, int), np.array(spec.windows, int), spec.memory
+        in_window = np.arange(memory, 0, -1) <= sizes[:, None]
+        for now, others in enumerate(known, len(recent)):
+            offsets = path[now - memory : now] - path[now - 1]
+            totals, squares = in_window @ offsets, in_window @ offsets**2
+            deviations = np.sqrt((squares - totals**2 / sizes) / (sizes - 1))
+            row = [path[now - lags], path[now - 1] + totals / sizes, deviations, others]
+            path[now] = self.predict(np.concatenate(row)[None])[0]
         return path[len(recent) :]

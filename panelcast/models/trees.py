@@ -4,7 +4,7 @@ A model is the struct column ``trees``, whose arrays hold one element per node.
 table with one row per node and features by name.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,9 @@ _MODEL_TYPE = """struct<
     threshold: array<double>, leaf_value: array<double>>"""
 
 
-def fit(series: DataFrame, spec: FeatureSpec = INFLATION, settings: Boosting = BOOSTING) -> DataFrame:
+def fit(
+    series: DataFrame, spec: FeatureSpec = INFLATION, settings: Boosting = BOOSTING
+) -> DataFrame:
     """Train a model ``trees`` on each series' own history. Nothing in the training is random."""
 
     def grow(inputs: list, labels: list) -> list[dict]:
@@ -39,7 +41,7 @@ def fit(series: DataFrame, spec: FeatureSpec = INFLATION, settings: Boosting = B
 
 def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     """Join stored models to their series."""
-    place = F.array_position(F.lit(spec.inputs), F.col("feature")).cast("int")
+    place = F.col("place")
     node = {
         "tree_no": F.col("tree_no"),
         "node_no": F.col("node_no"),
@@ -51,7 +53,8 @@ def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -
     reachable = F.when(F.col("node_no") > 0, arrays.record(node))
     model = arrays.record({name: F.col("nodes")[name] for name in _NODE_FIELDS})
     models = (
-        nodes.groupBy(*spec.panel.keys)
+        nodes.withColumn("place", F.array_position(F.lit(spec.inputs), F.col("feature")).cast("int"))
+        .groupBy(*spec.panel.keys)
         .agg(F.collect_list(reachable).alias("nodes"))
         .select(*spec.panel.keys, model.alias("trees"))
     )
@@ -73,9 +76,8 @@ def predict(series: DataFrame, shown: Sequence[str], spec: FeatureSpec = INFLATI
     def walk(nodes: dict, inputs: list) -> dict:
         return {"prediction": Forest(**nodes).predict(np.column_stack(inputs))}
 
-    periods = F.arrays_zip(*[history.values(name).alias(name) for name in (spec.panel.time, *shown)])
     predicted = map_series(
-        series.withColumn("periods", periods),
+        series.withColumn("periods", history.fields([spec.panel.time, *shown])),
         walk,
         {"nodes": F.col("trees"), "inputs": history.matrix(spec.inputs)},
         returns="prediction array<double>",
@@ -91,7 +93,11 @@ def residuals(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
 
 
 def forecast(
-    series: DataFrame, spec: FeatureSpec = INFLATION, *, band: bool = True, shared: Forest | None = None
+    series: DataFrame,
+    spec: FeatureSpec = INFLATION,
+    *,
+    band: bool = True,
+    shared: Forest | None = None,
 ) -> DataFrame:
     """One row per ``future`` period, forecast by feeding each prediction back into the features.
 
@@ -99,14 +105,13 @@ def forecast(
     ``shared`` one is given. The ``band`` comes from the model's residuals on the history. They are
     training residuals, so it is narrower than a 95% interval would be.
     """
-    model_of: Callable[[dict], Forest] = (lambda _: shared) if shared else (lambda nodes: Forest(**nodes))
 
-    def recurse(recent: np.ndarray, known: list, nodes: dict | None = None, **training: object) -> dict:
-        model = model_of(nodes)
+    def recurse(recent: np.ndarray, known: list, nodes: dict | None = None, **past: list) -> dict:
+        model = shared or Forest(**nodes)
         result = {"forecast": model.forecast(spec, recent, np.array(known))}
-        if training:
-            fitted = model.predict(np.column_stack(training["inputs"]))
-            result["residual_std"] = np.std(training["labels"] - fitted)
+        if band:
+            fitted = model.predict(np.column_stack(past["inputs"]))
+            result["residual_std"] = np.std(past["labels"] - fitted)
         return result
 
     arguments = {
@@ -122,8 +127,8 @@ def forecast(
         returns="forecast array<double>, residual_std double",
         drop=["history", "trees"],
     )
-    points = history.unpack(paths, "future", ["forecast"])
-    return forecasts.add_residual_band(points, "residual_std").drop("residual_std", *spec.regressors)
+    points = history.unpack(paths, "future", ["forecast"]).drop(*spec.regressors)
+    return forecasts.add_residual_band(points, "residual_std").drop("residual_std")
 
 
 def _training_set(spec: FeatureSpec) -> dict[str, Column]:
@@ -134,11 +139,11 @@ def _known_inputs(spec: FeatureSpec) -> Column:
     """Per future period, the inputs that need no forecast: regressor lags and the calendar."""
 
     def inputs(period: Column, place: Column) -> Column:
-        earlier = [
-            {name: F.when(place >= lag, F.get("future", place - lag)[name]).otherwise(F.element_at("history", place - lag)[name]) for name in spec.regressors}
-            for lag in spec.regressor_lags
-        ]
-        lagged = [row[name] for name in spec.regressors for row in earlier]
-        return F.array(*lagged, *spec.panel.step.cycle(period[spec.panel.time]))
+        def lagged(name: str, lag: int) -> Column:
+            coming, past = F.get("future", place - lag), F.element_at("history", place - lag)
+            return F.when(place >= lag, coming[name]).otherwise(past[name])
+
+        lags = [lagged(name, lag) for name in spec.regressors for lag in spec.regressor_lags]
+        return F.array(*lags, *spec.panel.step.cycle(period[spec.panel.time]))
 
     return F.transform("future", inputs)

@@ -1,6 +1,8 @@
 """Model inputs that use only what was known before a row's own period.
 
-All features of a panel come from one shuffle by series, one sort and one window pass.
+All features of a panel come from one shuffle by series, one sort and one window pass. That pass
+only fetches earlier values. Rolling figures are arithmetic on those, which Spark compiles, whereas
+it would aggregate a sliding frame anew for every row.
 """
 
 from collections.abc import Mapping
@@ -8,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import all_of, finite
+from panelcast.functions.numeric import all_of, finite, sum_of
 from panelcast.operators.splits import train_size
 from panelcast.spec import INFLATION, MIN_ROWS_TO_MODEL, MIN_VALUES_TO_TEST, FeatureSpec
 
@@ -22,26 +24,11 @@ def resolve_columns(rows: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame
     return rows.withColumns({name: finite(value.cast("double")) for name, value in values.items()})
 
 
-def _features(spec: FeatureSpec) -> dict[str, Column]:
-    in_order, target = spec.panel.in_order(), F.col(spec.target)
-    lags = [F.lag(target, lag).over(in_order) for lag in spec.lags]
-    means, deviations = [], []
-    for size in spec.windows:
-        before = in_order.rowsBetween(-size, -1)
-        is_full = F.count(target).over(before) == size
-        means.append(F.when(is_full, F.avg(target).over(before)))
-        deviations.append(F.when(is_full, F.stddev_samp(target).over(before)))
-    regressor_lags = [
-        F.lag(name, lag).over(in_order) for name in spec.regressors for lag in spec.regressor_lags
-    ]
-    cycle = spec.panel.step.cycle(F.col(spec.panel.time))
-    features = [*lags, *means, *deviations, *regressor_lags, *cycle]
-    return dict(zip(spec.inputs, features, strict=True))
-
-
 def add_features(rows: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     """Add ``spec.inputs`` to every row. A rolling figure is null unless its window is full."""
-    return resolve_columns(rows, spec).withColumns(_features(spec))
+    earlier = _earlier_values(spec)
+    features = _features(spec, F.col(spec.panel.time))
+    return resolve_columns(rows, spec).withColumns(earlier).withColumns(features).drop(*earlier)
 
 
 def mark_complete(
@@ -53,20 +40,20 @@ def mark_complete(
     has; by default those are the regressors with at least one value.
     """
     if present is None:
-        whole = spec.panel.whole()
-        present = {name: F.count(name).over(whole) > 0 for name in spec.regressors}
-    flags = {f"_has_{name}": present[name] for name in spec.regressors}
+        present = {name: F.count(name).over(spec.panel.whole()) > 0 for name in spec.regressors}
 
-    # The longest window contains the others, so queries that show none need compute only its mean.
-    longest = [f"mean_{max(spec.windows)}"] if spec.windows else []
-    needed = [spec.target, *[f"lag_{lag}" for lag in spec.lags], *longest]
-    conditions = [all_of(map(F.isnotnull, needed))]
-    for name, flag in zip(spec.regressors, flags, strict=True):
-        is_known = all_of(map(F.isnotnull, [name, *spec.regressor_inputs(name)]))
-        conditions.append(~F.col(flag) | is_known)
+    def is_known(name: str) -> Column:
+        return all_of(map(F.isnotnull, [name, *_lag_columns(spec, name).values()]))
 
-    featured = resolve_columns(rows, spec).withColumns({**_features(spec), **flags})
-    return featured.withColumn("is_complete", all_of(conditions)).drop(*flags)
+    helpers = _earlier_values(spec) | {f"_has_{name}": present[name] for name in spec.regressors}
+    are_known = all_of(~F.col(f"_has_{name}") | is_known(name) for name in spec.regressors)
+    features = _features(spec, F.col(spec.panel.time))
+    return (
+        resolve_columns(rows, spec)
+        .withColumns(helpers)
+        .withColumns({**features, "is_complete": is_known(spec.target) & are_known})
+        .drop(*helpers)
+    )
 
 
 def complete_features(
@@ -88,24 +75,23 @@ def complete_features(
 
 def next_step_features(history: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     """The inputs for the period after each history that has at least ``spec.memory`` rows."""
-    panel, time = spec.panel, F.col(spec.panel.time)
-    in_order = panel.in_order()
-    is_origin = F.lead(time).over(in_order).isNull() & (F.row_number().over(in_order) >= spec.memory)
-    # The last row is doubled to stand in for the next one. No feature reads its own row's values.
-    copies = F.explode(F.sequence(F.lit(0), F.col("_is_origin").cast("int")))
-    extended = (
-        history.select(*panel.keys, time, *spec.measures, is_origin.alias("_is_origin"))
-        .withColumn("_ahead", copies)
-        .withColumn(panel.time, panel.step.shift(time, F.col("_ahead")))
+    panel = spec.panel
+    row_no = F.row_number().over(panel.in_order())
+    is_origin = F.lead(panel.time).over(panel.in_order()).isNull() & (row_no >= spec.memory)
+    upcoming = panel.step.shift(F.col(panel.time), 1)
+    return (
+        resolve_columns(history, spec)
+        .withColumns({**_earlier_values(spec, ahead=1), "_is_origin": is_origin})
+        .where("_is_origin")
+        .withColumns({**_features(spec, upcoming), panel.time: upcoming})
+        .select(*panel.keys, panel.time, *spec.inputs)
     )
-    new_rows = add_features(extended, spec).where(F.col("_ahead") == 1)
-    return new_rows.select(*panel.keys, panel.time, *spec.inputs)
 
 
 def readiness(rows: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     """Per series: its regressors, its usable history, and whether that suffices to test and fit."""
     present = [F.when(F.count(name) > 0, name) for name in spec.regressors]
-    n_present = sum((flag.isNotNull().cast("int") for flag in present), F.lit(0))
+    n_present = sum_of(name.isNotNull().cast("int") for name in present)
     n_own_inputs = len(spec.target_inputs) + len(spec.calendar_inputs)
     n_targets, n_complete = F.count(spec.target), F.count_if("is_complete")
     return (
@@ -124,3 +110,39 @@ def readiness(rows: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
             (n_complete >= MIN_ROWS_TO_MODEL).alias("can_model"),
         )
     )
+
+
+def _lag_columns(spec: FeatureSpec, measure: str) -> dict[int, str]:
+    """The lags of a measure that the features need, each with the name of its helper column."""
+    target_lags = {*spec.lags, *range(1, max(spec.windows, default=0) + 1)}
+    lags = sorted(target_lags) if measure == spec.target else spec.regressor_lags
+    return {lag: f"_{measure}_{lag}" for lag in lags}
+
+
+def _earlier_values(spec: FeatureSpec, ahead: int = 0) -> dict[str, Column]:
+    """The helper columns, as seen from the period that lies ``ahead`` of each row."""
+    in_order = spec.panel.in_order()
+    return {
+        name: F.lag(measure, lag - ahead).over(in_order)
+        for measure in spec.measures
+        for lag, name in _lag_columns(spec, measure).items()
+    }
+
+
+def _features(spec: FeatureSpec, time: Column) -> dict[str, Column]:
+    target = {lag: F.col(name) for lag, name in _lag_columns(spec, spec.target).items()}
+    means, deviations = [], []
+    for size in spec.windows:
+        # Sums of offsets from one of the window's own values lose no digits to a large level.
+        offsets = [target[lag] - target[1] for lag in range(2, size + 1)]
+        total, squares = sum_of(offsets), sum_of(offset * offset for offset in offsets)
+        means.append(target[1] + total / size)
+        deviations.append(F.sqrt((squares - total * total / size) / (size - 1)))
+    features = [
+        *[target[lag] for lag in spec.lags],
+        *means,
+        *deviations,
+        *[F.col(lagged) for name in spec.regressors for lagged in _lag_columns(spec, name).values()],
+        *spec.panel.step.cycle(time),
+    ]
+    return dict(zip(spec.inputs, features, strict=True))

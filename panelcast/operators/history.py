@@ -42,6 +42,11 @@ def values(name: str, periods: str = "history") -> Column:
     return F.col(periods)[name]
 
 
+def fields(names: Sequence[str]) -> Column:
+    """The history cut down to some of its fields."""
+    return F.arrays_zip(*[values(name).alias(name) for name in names])
+
+
 def matrix(names: Sequence[str], periods: str = "history") -> Column:
     """Several numeric fields of all periods, as an array with one array per field."""
     return F.array(*[values(name, periods) for name in names]).cast("array<array<double>>")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import sum_of
 from panelcast.spec import Panel
 
 
@@ -58,7 +59,7 @@ def pad(rows: DataFrame, panel: Panel, values: Sequence[str]) -> DataFrame:
     """Fill each column's nulls from its own last known value, and count them in ``n_filled``."""
 
     def known(cells: Sequence[Column | str]) -> Column:
-        return sum(F.isnotnull(cell).cast("int") for cell in cells)
+        return sum_of(F.isnotnull(cell).cast("int") for cell in cells)
 
     padded = {name: last_known(name, panel) for name in values}
     return rows.withColumns({**padded, "n_filled": known(list(padded.values())) - known(values)})

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_COPIES_PER_TASK = 8
+
 
 def task_count(spark: SparkSession) -> int:
     """As many tasks as the session uses for a shuffle, and at least one per core."""
@@ -13,23 +15,26 @@ def task_count(spark: SparkSession) -> int:
 
 
 def join_shared(
-    users: DataFrame, shared: DataFrame, key: str, how: str = "inner", users_per_copy: int = 256
+    users: DataFrame, shared: DataFrame, key: str, how: str = "inner", users_per_copy: int = 32
 ) -> DataFrame:
     """Give each row of ``users`` the row of ``shared`` with its key, as an inner or left join.
 
     Adaptive skew handling looks at input bytes, so it overlooks a key whose many small users each
-    receive one large row. Here such a row is copied once per ``users_per_copy`` users, up to once
-    per task, and each user picks a copy by hash. Keys with few users are not copied.
+    receive one large row. Here such a row is copied once per ``users_per_copy`` users, until every
+    task has several copies, and each user picks one by hash. Other keys keep their single row.
     """
     wanted = F.ceil(F.count("*") / users_per_copy)
-    copies = users.groupBy(key).agg(
-        F.least(wanted, F.lit(task_count(users.sparkSession))).alias("_copies")
-    )
-    own_copy = F.pmod(F.xxhash64(*users.columns), F.col("_copies"))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    left = users.join(copies, key).withColumn("_copy", own_copy).drop("_copies")
-    right = shared.join(copies, key).withColumn("_copy", every_copy).drop("_copies")
-    return left.join(right, [key, "_copy"], how).drop("_copy")
+    enough = F.lit(_COPIES_PER_TASK * task_count(users.sparkSession))
+    popular = users.groupBy(key).agg(F.least(wanted, enough).alias("_copies")).where("_copies > 1")
+    n_copies = F.coalesce("_copies", F.lit(1))
+
+    def with_copy(rows: DataFrame, copy: Column) -> DataFrame:
+        return rows.join(popular, key, "left").withColumn("_copy", copy).drop("_copies")
+
+    left = with_copy(users, F.pmod(F.xxhash64(*users.columns), n_copies))
+    right = with_copy(shared, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    # A broadcast of the users would leave all copies of a row in the task that made them.
+    return left.join(right.hint("merge"), [key, "_copy"], how).drop("_copy")
 
 
 def with_previous(

@@ -25,7 +25,7 @@ class Run:
     """Writes a job's stages to ``folder``, one subfolder per table.
 
     A fully written table gets a marker with the run's id. Starting again under the same id reuses
-    the finished stages, and starting under a new one replaces them. Later stages read the written
+    the finished tables, and starting under a new one replaces them. Later stages read the written
     tables, so losing an executor never sends the work back further than the current stage.
     """
 
@@ -47,25 +47,33 @@ class Run:
         return f"{self.folder}/{table}"
 
     def stage(self, **tables: DataFrame | Output) -> dict[str, DataFrame]:
-        """Write the tables side by side, unless this run already has, and read them back.
+        """Write side by side those tables that the run has not finished, and read all back.
 
-        Once a stage had to be written, so are all that follow: they may rest on its old content.
+        Once a stage had to write anything, all later ones are written in full, since they may rest
+        on its old content.
         """
         outputs = {name: t if isinstance(t, Output) else Output(t) for name, t in tables.items()}
-        if self.written or not all(storage.exists(self.spark, self._marker(name)) for name in outputs):
-            side_by_side(self.spark, lambda name: self._write(name, outputs[name]), outputs)
-            self.written.extend(outputs)
-        else:
-            logger.info("Run %s reuses %s", self.run_id, ", ".join(outputs))
+        pending = [name for name in outputs if self.written or not self._is_finished(name)]
+        side_by_side(self.spark, lambda name: self._write(name, outputs[name]), pending)
+        self.written.extend(pending)
+        for name in outputs:
+            verb = "wrote" if name in pending else "reuses"
+            logger.info("Run %s %s %s", self.run_id, verb, self.path(name))
         return {
             name: output.format.read(self.spark, self.path(name), output.rows.schema)
             for name, output in outputs.items()
         }
 
+    def table(self, name: str, rows: DataFrame, table_format: TableFormat = PARQUET) -> DataFrame:
+        """A stage of a single table."""
+        return self.stage(**{name: Output(rows, table_format)})[name]
+
     def _write(self, name: str, output: Output) -> None:
         output.format.write(output.rows, self.path(name))
         storage.touch(self.spark, self._marker(name))
-        logger.info("Run %s wrote %s", self.run_id, self.path(name))
+
+    def _is_finished(self, table: str) -> bool:
+        return storage.exists(self.spark, self._marker(table))
 
     def _marker(self, table: str) -> str:
         return f"{self.path(table)}/_FINISHED_{self.run_id}"
