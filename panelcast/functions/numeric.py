@@ -30,6 +30,12 @@ def percent_change(value: Column, base: Column) -> Column:
     return (F.try_divide(value, base) - 1) * 100
 
 
+def disagrees(name: str) -> Column:
+    """An aggregate: whether the column holds different values, null being one of them."""
+    differs = (F.min(name) < F.max(name)) | (F.count(name) < F.count("*"))
+    return (F.count(name) > 0) & differs
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     """The sum of the terms; 0 if there are none, and null if any is null."""
     return reduce(add, terms, F.lit(0))

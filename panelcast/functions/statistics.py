@@ -39,6 +39,8 @@ _TAU_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 
 # A predictor is redundant once earlier ones leave less than this share of its variance.
 _COLLINEAR = 1e-12
+# Values that differ by less than this share of their size differ only by rounding.
+ROUNDING = 1e-11
 
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
@@ -103,8 +105,8 @@ def least_squares(response: Column, predictors: Column) -> Column:
     """Regress an array on a constant and an array of arrays.
 
     Gives a struct of ``intercept``, ``slopes`` and ``sigma2``, the mean squared residual. A
-    predictor that is constant or null throughout has a null slope, and one that earlier predictors
-    already explain has slope 0.
+    predictor that is constant or null throughout has a null slope, and one that the constant and
+    the earlier predictors already explain has slope 0.
     """
     return let(response, lambda y: let(predictors, lambda xs: _regress(y, xs)))
 
@@ -112,7 +114,7 @@ def least_squares(response: Column, predictors: Column) -> Column:
 def _regress(response: Column, predictors: Column) -> Column:
     count = F.size(predictors)
     zeros = F.array_repeat(F.lit(0.0), F.size(response))
-    usable = F.transform(predictors, lambda x: F.when(arrays.varies(x), x).otherwise(zeros))
+    usable = F.transform(predictors, lambda x: F.when(_moves(x), x).otherwise(zeros))
     variables = F.transform(F.concat(usable, F.array(response)), arrays.centred)
     products = let(variables, _cross_products)
 
@@ -131,8 +133,25 @@ def _regress(response: Column, predictors: Column) -> Column:
     return let(let(products, _eliminate), read_off)
 
 
+def _moves(values: Column) -> Column:
+    """Whether the values differ by more than rounding, on which a slope would be absurdly large."""
+    highest = F.array_max(values)
+    return highest - F.array_min(values) > F.abs(highest) * ROUNDING
+
+
 def _cross_products(variables: Column) -> Column:
-    return F.transform(variables, lambda a: F.transform(variables, lambda b: arrays.dot(a, b)))
+    """The symmetric matrix of inner products, of which only the upper half is computed."""
+
+    def from_diagonal(left: Column, i: Column) -> Column:
+        return F.transform(arrays.after(variables, i), lambda right: arrays.dot(left, right))
+
+    def mirrored(upper: Column) -> Column:
+        def row(own: Column, i: Column) -> Column:
+            return F.concat(F.transform(arrays.head(upper, i), lambda above, j: above[i - j]), own)
+
+        return F.transform(upper, row)
+
+    return let(F.transform(variables, from_diagonal), mirrored)
 
 
 def _eliminate(products: Column) -> Column:

@@ -30,8 +30,10 @@ def naive(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     return periods.select("*", rows).drop(*models)
 
 
-def seasonal_walk(series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = 0.05) -> DataFrame:
-    """Repeat the last season, with the intervals of a seasonal random walk of deviation ``sigma``."""
+def seasonal_walk(
+    series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = 0.05
+) -> DataFrame:
+    """Repeat the last season, with the intervals of a seasonal random walk; adds its ``sigma``."""
     season = spec.panel.step.season
     changes = arrays.let(history.values(spec.target), lambda y: arrays.differences(y, season))
     sigma = F.sqrt(arrays.let(changes, arrays.mean_square))

@@ -24,7 +24,8 @@ def is_stable(terms: Terms, radius: float = 1.0) -> bool:
         last = terms.pop()
         if not abs(last) < 1 - 1e-12:
             return False
-        terms = [(a + last * b) / (1 - last * last) for a, b in zip(terms, terms[::-1], strict=True)]
+        pairs = zip(terms, reversed(terms), strict=True)
+        terms = [(term + last * mirrored) / (1 - last * last) for term, mirrored in pairs]
     return True
 
 
@@ -79,14 +80,15 @@ class Arima:
 
     def forecast(self, values: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
         """The expected next values, and their error variances in units of the shock variance."""
-        left, right = np.convolve(self._left(), _lag_polynomial((), [1], self.season, -1)), self._right()
+        left, right = self._left(), self._right()
+        differencing = _lag_polynomial((), [1], self.season, -1)
         for _ in range(self.diff_order):
-            left = np.convolve(left, [1, -1])
-        shocks = self.shocks(values)
-        echoes = _padded(np.convolve(right, shocks)[len(shocks) :], horizon)
-        path = _solve(left, echoes + self.intercept, values.tolist())
-        response = _solve(left, _padded(right, horizon))
-        return path, np.cumsum(response**2)
+            differencing = np.convolve(differencing, [1, -1])
+        w = difference(values, self.diff_order, self.season)
+        echoes = _padded(np.convolve(right, self.shocks(values))[len(w) :], horizon)
+        coming = _solve(left, echoes + self.intercept, w.tolist())
+        response = _solve(differencing, _solve(left, _padded(right, horizon)))
+        return _solve(differencing, coming, values.tolist()), np.cumsum(response**2)
 
     def log_likelihood(self, values: np.ndarray, sigma2: float) -> float | None:
         """The exact Gaussian log-density of the differenced values, if the model is stationary.
@@ -108,7 +110,7 @@ class Arima:
         return -0.5 * np.sum(np.log(2 * math.pi * variances) + errors**2 / variances)
 
     def _autocovariances(self, count: int) -> np.ndarray:
-        """For unit shocks: the first few solve a linear system, and the rest follow by recursion."""
+        """For unit shocks: the first few solve a linear system, and the rest follow from them."""
         left, right = self._left(), self._right()
         size = len(left)
         forcing = np.convolve(right, _solve(left, right)[::-1])[len(right) - 1 :]

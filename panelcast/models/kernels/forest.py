@@ -1,6 +1,7 @@
-"""Predicting with a table of tree nodes, on known inputs or recursively on its own forecasts."""
+"""Predicting with tables of tree nodes, on known inputs or recursively on their own forecasts."""
 
-from typing import Self
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -9,65 +10,102 @@ from panelcast.spec import FeatureSpec
 # The input number of a node that does not split.
 LEAF = -1
 
+Predictor = Callable[[np.ndarray], np.ndarray]
 
-class Forest:
-    """All trees of one model, walked together.
 
-    Every root is node 1. Node n sends a row to node 2n if its input is at most the threshold and
-    otherwise, also if either is missing, to node 2n + 1. A missing node or leaf value adds nothing.
+class Forest(NamedTuple):
+    """The trees of a model as flat arrays, so that all rows walk down all of them together.
+
+    ``onward`` holds each node's right and left child. A leaf leads back to itself.
     """
 
-    def __init__(
-        self,
+    input_no: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    onward: np.ndarray
+    roots: np.ndarray
+    depth: int
+
+    @classmethod
+    def from_nodes(
+        cls,
         tree_no: np.ndarray,
         node_no: np.ndarray,
         input_no: np.ndarray,
         threshold: np.ndarray,
         leaf_value: np.ndarray,
-    ) -> None:
+    ) -> Self:
+        """Link up a table of nodes, in which every root is node 1.
+
+        Node n sends a row to node 2n if its input is at most the threshold and otherwise, also if
+        either is missing, to node 2n + 1. A missing node or leaf value adds nothing.
+        """
         addresses = (tree_no.astype(np.int64) << 32) + node_no
         order = np.argsort(addresses)
+        # One more leaf at the end stands for all missing nodes.
         nowhere = len(addresses)
-        right_and_left = (addresses + node_no)[:, None] + [1, 0]
-        found = order[np.searchsorted(addresses[order], right_and_left).clip(max=nowhere - 1)]
+        children = (addresses + node_no)[:, None] + [1, 0]
+        found = order[np.searchsorted(addresses[order], children).clip(max=nowhere - 1)]
+        onward = np.where(addresses[found] == children, found, nowhere)
         is_leaf = input_no == LEAF
-        # A leaf leads back to itself, and so does the extra last node that stands for missing ones.
-        onward = np.where(addresses[found] == right_and_left, found, nowhere)
         onward[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        self._onward = np.append(onward, [nowhere, nowhere])
-        self._input = np.append(np.where(is_leaf, 0, input_no), 0)
-        self._threshold = np.append(threshold, np.nan)
-        self._value = np.append(np.where(is_leaf & ~np.isnan(leaf_value), leaf_value, 0), 0.0)
-        self._roots = order[node_no[order] == 1]
-        self._depth = int(node_no.max(initial=1)).bit_length() - 1
+        return cls(
+            input_no=np.append(np.where(is_leaf, 0, input_no), 0),
+            threshold=np.append(threshold, np.nan),
+            value=np.append(np.where(is_leaf & ~np.isnan(leaf_value), leaf_value, 0), 0.0),
+            onward=np.append(onward, [nowhere, nowhere]),
+            roots=order[node_no[order] == 1],
+            depth=int(node_no.max(initial=1)).bit_length() - 1,
+        )
 
     @classmethod
     def empty(cls) -> Self:
         """The model of no rows, which has no trees."""
-        return cls(*np.empty((5, 0), int))
+        return cls.from_nodes(*np.empty((5, 0), int))
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The prediction for each row of a matrix with one column per input."""
-        cells = rows.ravel()
-        row_starts = np.arange(0, cells.size, rows.shape[1])[:, None]
-        at = self._roots[None].repeat(len(rows), axis=0)
-        for _ in range(self._depth):
-            goes_left = cells[row_starts + self._input[at]] <= self._threshold[at]
-            at = self._onward[2 * at + goes_left]
-        return self._value[at].sum(axis=1)
-
-    def forecast(self, spec: FeatureSpec, recent: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """Predict one period after another, each from the ``recent`` targets and those predicted.
-
-        ``known`` has one row per period, with the inputs that do not depend on the target.
-        """
-        path = np.concatenate([recent, np.zeros(len(known))])
-        lags, sizes, memory = np.array(spec.lags, int), np.array(spec.windows, int), spec.memory
-        in_window = np.arange(memory, 0, -1) <= sizes[:, None]
-        for now, others in enumerate(known, len(recent)):
-            offsets = path[now - memory : now] - path[now - 1]
-            totals, squares = in_window @ offsets, in_window @ offsets**2
-            deviations = np.sqrt((squares - totals**2 / sizes) / (sizes - 1))
-            row = [path[now - lags], path[now - 1] + totals / sizes, deviations, others]
-            path[now] = self.predict(np.concatenate(row)[None])[0]
-        return path[len(recent) :]
+        walkers = np.arange(len(rows)).repeat(len(self.roots))
+        return self.walk(rows, walkers, np.tile(self.roots, len(rows)))
+
+    def walk(self, rows: np.ndarray, walkers: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Send row ``walkers[i]`` down from node ``at[i]``, and add up the leaves of each row."""
+        cells, row_starts = rows.ravel(), walkers * rows.shape[1]
+        for _ in range(self.depth):
+            goes_left = cells[row_starts + self.input_no[at]] <= self.threshold[at]
+            at = self.onward[2 * at + goes_left]
+        return np.bincount(walkers, self.value[at], len(rows)).astype(float)
+
+
+def row_by_row(forests: Sequence[Forest]) -> Predictor:
+    """A predictor that gives the first row to the first model, the second to the second, and on."""
+    input_no, threshold, value, onward, roots, depth = zip(*forests, strict=True)
+    starts = np.cumsum([0, *map(len, value[:-1])])
+    links = [list(map(np.add, nodes, starts)) for nodes in (onward, roots)]
+    joined = Forest(*map(np.concatenate, [input_no, threshold, value, *links]), max(depth))
+    owners = np.arange(len(forests)).repeat(list(map(len, roots)))
+    return lambda rows: joined.walk(rows, owners, joined.roots)
+
+
+def recurse(
+    predict: Predictor, spec: FeatureSpec, recent: Sequence, known: Sequence
+) -> list[np.ndarray]:
+    """Forecast many series in step, each period from the ``recent`` targets and those predicted.
+
+    ``known`` holds, per series and period, the inputs that do not depend on the target.
+    """
+    memory, horizon = spec.memory, max(map(len, known))
+    others = np.zeros((horizon, len(known), len(spec.inputs) - len(spec.target_inputs)))
+    for series, periods in enumerate(known):
+        others[: len(periods), series] = periods
+    paths = np.hstack([recent, np.zeros((len(known), horizon))])
+    lags, sizes = np.array(spec.lags, int), np.array(spec.windows, int)
+    for step in range(horizon):
+        newest_first = paths[:, step : step + memory][:, ::-1]
+        offsets = newest_first - newest_first[:, :1]
+        totals, squares = (terms.cumsum(axis=1)[:, sizes - 1] for terms in (offsets, offsets**2))
+        means = newest_first[:, :1] + totals / sizes
+        deviations = np.sqrt((squares - totals**2 / sizes) / (sizes - 1))
+        inputs = np.hstack([newest_first[:, lags - 1], means, deviations, others[step]])
+        paths[:, step + memory] = predict(inputs)
+    return [path[: len(periods)] for path, periods in zip(paths[:, memory:], known, strict=True)]

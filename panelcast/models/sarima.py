@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.numeric import all_of, finite, is_finite
-from panelcast.functions.statistics import least_squares, normal_quantile
+from panelcast.functions.numeric import all_of, finite, is_finite, sum_of
+from panelcast.functions.statistics import ROUNDING, least_squares, normal_quantile
 from panelcast.models.kernels.arima import Arima, difference
 from panelcast.models.kernels.arima_fit import Estimator, Fit, Order, stepwise_search
 from panelcast.operators import forecasts, history
@@ -38,12 +38,12 @@ def seasonal_regression(series: DataFrame, spec: FeatureSpec = INFLATION) -> Dat
     """
     season = spec.panel.step.season
     changes = F.transform(history.matrix(spec.measures), lambda x: arrays.differences(x, season))
-    fit = arrays.let(changes, lambda all_of_them: least_squares(all_of_them[0], arrays.after(all_of_them, 1)))
+    fit = arrays.let(changes, lambda rows: least_squares(rows[0], arrays.after(rows, 1)))
     return series.withColumn("regression", fit)
 
 
 def order(lengths: Sequence[int], diff_order: int = 0) -> Column:
-    """A template for :func:`fit` with these numbers of ar, ma, seasonal ar and seasonal ma terms."""
+    """A template for :func:`fit` with these numbers of each of the four ``TERMS``."""
     zeros = {name: F.array_repeat(F.lit(0.0), n) for name, n in zip(TERMS, lengths, strict=True)}
     shape = {"diff_order": F.lit(diff_order), "has_intercept": F.lit(diff_order == 0)}
     return arrays.record({**zeros, **shape})
@@ -56,7 +56,7 @@ def order_of(model: Column) -> Column:
 
 
 def fit(series: DataFrame, template: Column, spec: FeatureSpec = INFLATION) -> DataFrame:
-    """Estimate the template's order as ``sarima``; ``is_fallback`` marks series where that failed."""
+    """Estimate the template's order as ``sarima``; ``is_fallback`` marks where that failed."""
 
     def estimate(template: dict, **sample: object) -> dict:
         problem = _Problem(spec, template["diff_order"], **sample)
@@ -86,10 +86,7 @@ def search(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
         problem = _Problem(spec, diff_order, **sample)
         tried = stepwise_search(problem.estimator, problem.start, diff_order == 0)
         best = min([problem.start, *tried.values()], key=lambda found: found.aic)
-        candidates = [
-            (*lengths, bool(has_intercept), None if found.failure else found.aic, found.failure, found is best)
-            for (lengths, has_intercept), found in tried.items()
-        ]
+        candidates = [_candidate(shape, found, found is best) for shape, found in tried.items()]
         return {"sarima": problem.model(best), "candidates": candidates}
 
     slopes = [F.col("regression.slopes")[place] for place in range(len(spec.regressors))]
@@ -141,7 +138,7 @@ def residuals(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     def shocks(model: dict, net: np.ndarray) -> dict:
         return {"shock": Arima(**model).shocks(net)}
 
-    shown = F.arrays_zip(history.values(spec.panel.time), history.values(spec.target))
+    shown = history.fields([spec.panel.time, spec.target])
     lost = F.col("sarima.diff_order") + spec.panel.step.season
     filtered = map_series(
         series.withColumn("periods", arrays.after(shown, lost)),
@@ -190,7 +187,8 @@ def forecast(series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = 0.
         drop=["history", "sarima", "candidates", "is_fallback"],
     )
     parts = ["path", "effect", "variance_factor"]
-    points = history.unpack(extended, "future", parts).withColumn("forecast", F.col("path") + F.col("effect"))
+    periods = history.unpack(extended, "future", parts)
+    points = periods.withColumn("forecast", F.col("path") + F.col("effect"))
     half_width = F.col("sigma") * F.sqrt("variance_factor") * normal_quantile(1 - alpha / 2)
     return forecasts.add_band(points, half_width).drop("sigma", *parts, *spec.regressors)
 
@@ -201,11 +199,11 @@ def _weights(spec: FeatureSpec) -> list[Column]:
 
 def _effect(period: Column, weights: Sequence[Column], spec: FeatureSpec) -> Column:
     pairs = zip(weights, spec.regressors, strict=True)
-    return sum((F.coalesce(weight * period[name], F.lit(0.0)) for weight, name in pairs), F.lit(0.0))
+    return sum_of(F.coalesce(weight * period[name], F.lit(0.0)) for weight, name in pairs)
 
 
 def _net_of_regressors(weights: Sequence[Column], spec: FeatureSpec) -> Column:
-    return F.transform("history", lambda period: period[spec.target] - _effect(period, weights, spec))
+    return F.transform("history", lambda row: row[spec.target] - _effect(row, weights, spec))
 
 
 def _recursion(spec: FeatureSpec) -> dict[str, Column]:
@@ -228,24 +226,42 @@ def _model_type(spec: FeatureSpec) -> str:
     terms = ", ".join(f"{name}: array<double>" for name in TERMS)
     # Parquet cannot store a struct without fields.
     weights = ", ".join(f"`{name}`: double" for name in spec.regressors or ["unused"])
-    return f"struct<diff_order: int, {terms}, intercept: double, weights: struct<{weights}>, sigma2: double>"
+    return f"""struct<
+        diff_order: int, {terms}, intercept: double, weights: struct<{weights}>, sigma2: double>"""
+
+
+def _candidate(shape: Order, found: Fit, is_chosen: bool) -> tuple:
+    aic = None if found.failure else found.aic
+    return (*shape.lengths, bool(shape.has_intercept), aic, found.failure, is_chosen)
 
 
 class _Problem:
-    """One series inside a task: its estimator, its starting point, and its fits as model structs."""
+    """One series inside a task: its estimator, where that starts, and its fits as models."""
 
     def __init__(
-        self, spec: FeatureSpec, diff_order: int, target: np.ndarray, regressors: list, regression: dict
+        self,
+        spec: FeatureSpec,
+        diff_order: int,
+        target: np.ndarray,
+        regressors: list[np.ndarray],
+        regression: dict,
     ) -> None:
         used = np.flatnonzero(np.isfinite(regression["slopes"]))
         self._names = [spec.regressors[place] for place in used]
         self._target, self._regressors = target, np.reshape(regressors, (-1, len(target)))[used]
         self._season, self._diff_order = spec.panel.step.season, int(diff_order)
-        w, x = (difference(v, diff_order, self._season) for v in (target, self._regressors))
-        self.estimator = Estimator(w, x, self._season)
-        intercept = regression["intercept"]
-        has_intercept = diff_order == 0 and math.isfinite(intercept)
-        self.start = Fit([[]] * len(TERMS), regression["slopes"][used], intercept if has_intercept else 0.0)
+
+        w = difference(target, diff_order, self._season)
+        x = difference(self._regressors, diff_order, self._season)
+        # A regressor of which differencing leaves only rounding errors keeps a weight of 0.
+        moves = np.ptp(x, axis=1) > ROUNDING * np.abs(self._regressors).max(axis=1)
+        self.estimator = Estimator(w, x * moves[:, None], self._season)
+        has_intercept = diff_order == 0 and math.isfinite(regression["intercept"])
+        self.start = Fit(
+            terms=[[]] * len(TERMS),
+            weights=regression["slopes"][used] * moves,
+            intercept=regression["intercept"] if has_intercept else 0.0,
+        )
 
     def model(self, found: Fit) -> dict:
         arima = Arima(self._season, self._diff_order, *found.terms, found.intercept)

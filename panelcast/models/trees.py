@@ -4,7 +4,7 @@ A model is the struct column ``trees``, whose arrays hold one element per node.
 table with one row per node and features by name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from panelcast.functions import arrays
 from panelcast.functions.numeric import finite
 from panelcast.models.kernels import boosting
 from panelcast.models.kernels.boosting import Boosting
-from panelcast.models.kernels.forest import LEAF, Forest
+from panelcast.models.kernels.forest import LEAF, Forest, recurse, row_by_row
 from panelcast.operators import forecasts, history
 from panelcast.operators.tasks import map_series, map_series_together
 from panelcast.spec import INFLATION, FeatureSpec
@@ -39,8 +39,8 @@ def fit(
     return map_series_together(series, grow, _training_set(spec), returns=f"trees {_MODEL_TYPE}")
 
 
-def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
-    """Join stored models to their series."""
+def from_table(nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+    """One row per stored model. The number and depth of its trees bound its size."""
     place = F.col("place")
     node = {
         "tree_no": F.col("tree_no"),
@@ -52,29 +52,33 @@ def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -
     }
     reachable = F.when(F.col("node_no") > 0, arrays.record(node))
     model = arrays.record({name: F.col("nodes")[name] for name in _NODE_FIELDS})
-    models = (
-        nodes.withColumn("place", F.array_position(F.lit(spec.inputs), F.col("feature")).cast("int"))
+    feature_place = F.array_position(F.lit(spec.inputs), F.col("feature")).cast("int")
+    return (
+        nodes.withColumn("place", feature_place)
         .groupBy(*spec.panel.keys)
         .agg(F.collect_list(reachable).alias("nodes"))
         .select(*spec.panel.keys, model.alias("trees"))
     )
-    return series.join(models, list(spec.panel.keys))
 
 
 def to_table(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
-    """The models of fitted series, in the layout that :func:`attach` takes."""
-    fields = series.select(*spec.panel.keys, "trees.*")
+    """The models of fitted series with one row per node, as :func:`from_table` takes them."""
+    keys = spec.panel.keys
+    nodes = series.select(*keys, "trees.*").select(*keys, F.inline(F.arrays_zip(*_NODE_FIELDS)))
     feature = F.get(F.lit(spec.inputs), F.col("input_no")).alias("feature")
-    return fields.select(*spec.panel.keys, F.inline(F.arrays_zip(*_NODE_FIELDS))).select(
-        *spec.panel.keys, "tree_no", "node_no", feature, "threshold", "leaf_value"
-    )
+    return nodes.select(*keys, "tree_no", "node_no", feature, "threshold", "leaf_value")
+
+
+def attach(series: DataFrame, nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+    """Join stored models to their series."""
+    return series.join(from_table(nodes, spec), list(spec.panel.keys))
 
 
 def predict(series: DataFrame, shown: Sequence[str], spec: FeatureSpec = INFLATION) -> DataFrame:
     """One row per period of the history, with its ``shown`` fields and its ``prediction``."""
 
     def walk(nodes: dict, inputs: list) -> dict:
-        return {"prediction": Forest(**nodes).predict(np.column_stack(inputs))}
+        return {"prediction": Forest.from_nodes(**nodes).predict(np.column_stack(inputs))}
 
     predicted = map_series(
         series.withColumn("periods", history.fields([spec.panel.time, *shown])),
@@ -106,28 +110,31 @@ def forecast(
     training residuals, so it is narrower than a 95% interval would be.
     """
 
-    def recurse(recent: np.ndarray, known: list, nodes: dict | None = None, **past: list) -> dict:
-        model = shared or Forest(**nodes)
-        result = {"forecast": model.forecast(spec, recent, np.array(known))}
-        if band:
-            fitted = model.predict(np.column_stack(past["inputs"]))
-            result["residual_std"] = np.std(past["labels"] - fitted)
-        return result
+    def extend(recent: list, known: list, nodes: Sequence = (), **past: list) -> Iterator[dict]:
+        own = [Forest.from_nodes(**table) for table in nodes]
+        paths = recurse(row_by_row(own) if own else shared.predict, spec, recent, known)
+        for place, path in enumerate(paths):
+            spread = None
+            if band:
+                model = own[place] if own else shared
+                fitted = model.predict(np.column_stack(past["inputs"][place]))
+                spread = np.std(past["labels"][place] - fitted)
+            yield {"forecast": path, "residual_std": spread}
 
     arguments = {
         "recent": F.slice(history.values(spec.target), -spec.memory, spec.memory),
         "known": _known_inputs(spec),
-        **({} if shared else {"nodes": F.col("trees")}),
+        **({"nodes": F.col("trees")} if shared is None else {}),
         **(_training_set(spec) if band else {}),
     }
-    paths = map_series(
+    extended = map_series_together(
         series,
-        recurse,
+        extend,
         arguments,
         returns="forecast array<double>, residual_std double",
         drop=["history", "trees"],
     )
-    points = history.unpack(paths, "future", ["forecast"]).drop(*spec.regressors)
+    points = history.unpack(extended, "future", ["forecast"]).drop(*spec.regressors)
     return forecasts.add_residual_band(points, "residual_std").drop("residual_std")
 
 

@@ -142,7 +142,7 @@ def _features(spec: FeatureSpec, time: Column) -> dict[str, Column]:
         *[target[lag] for lag in spec.lags],
         *means,
         *deviations,
-        *[F.col(lagged) for name in spec.regressors for lagged in _lag_columns(spec, name).values()],
+        *[F.col(lag) for name in spec.regressors for lag in _lag_columns(spec, name).values()],
         *spec.panel.step.cycle(time),
     ]
     return dict(zip(spec.inputs, features, strict=True))

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 from panelcast.functions import arrays
 from panelcast.spec import MODEL_NAMES
 
-FORECAST_COLUMNS = ("forecast", "lower_bound", "upper_bound")
-_WIDE_SUFFIXES = ("forecast", "lower", "upper")
+_WIDE_SUFFIXES = {"forecast": "forecast", "lower_bound": "lower", "upper_bound": "upper"}
+FORECAST_COLUMNS = tuple(_WIDE_SUFFIXES)
 # How many residual deviations a band reaches to either side.
 BAND_DEVIATIONS = 1.96
 
 
 def _wide_names(model: str) -> dict[str, str]:
-    return {
-        name: f"{model}_{suffix}" for name, suffix in zip(FORECAST_COLUMNS, _WIDE_SUFFIXES, strict=True)
-    }
+    return {name: f"{model}_{suffix}" for name, suffix in _WIDE_SUFFIXES.items()}
 
 
 def wide_columns(models: Sequence[str] = MODEL_NAMES) -> list[str]:
@@ -45,7 +43,9 @@ def to_long(wide: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
     return wide.select("*", arrays.as_rows(per_model)).drop(*wide_columns(models))
 
 
-def to_wide(long: DataFrame, groups: Sequence[str], models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+def to_wide(
+    long: DataFrame, groups: Sequence[str], models: Sequence[str] = MODEL_NAMES
+) -> DataFrame:
     """One row per group; a model's columns are null where it has no forecast."""
     return long.groupBy(*groups).agg(
         *[

@@ -27,11 +27,11 @@ def percent_error() -> Column:
 def score(pairs: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame:
     """MAE, RMSE and MAPE per group, after any ``others`` aggregates. Takes a stream."""
     error = forecast_error()
+    mae = F.avg(F.abs(error))
+    # The two are equal when all errors are of one size, and rounding must not then reverse them.
+    rmse = F.greatest(F.sqrt(F.avg(error * error)), mae)
     return pairs.groupBy(*groups).agg(
-        *others,
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(percent_error()).alias("mape"),
+        *others, mae.alias("mae"), rmse.alias("rmse"), F.avg(percent_error()).alias("mape")
     )
 
 

@@ -26,10 +26,23 @@ def on_month_starts(feed: DataFrame) -> DataFrame:
     return feed.where(F.dayofmonth("obs_date") == 1)
 
 
+def latest_readings(feed: DataFrame) -> DataFrame:
+    """One row per series and date, with the :func:`reading` that counts as ``latest``."""
+    return feed.groupBy(*_POINT).agg(F.max(reading()).alias("latest"))
+
+
 def current_values(feed: DataFrame) -> DataFrame:
     """One row per series and date, as last fetched. A withdrawn value stays null."""
-    latest = feed.groupBy(*_POINT).agg(F.max(reading()).alias("latest"))
-    return latest.select(*_POINT, "latest.obs_value", "latest.fetched_at")
+    return latest_readings(feed).select(*_POINT, "latest.obs_value", "latest.fetched_at")
+
+
+def of_series(feed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The current values of the series in ``wanted``, themselves a feed without superseded rows.
+
+    Joining first would send every fetch of a series to one task.
+    """
+    series_ids = wanted.select("series_id").distinct()
+    return current_values(feed).join(series_ids, "series_id", "left_semi")
 
 
 def fetch_spans(feed: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def pair_with_actuals(issued: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def availability(rates: DataFrame, issued: DataFrame) -> DataFrame:
-    """Per area: ``no_history``, ``no_forecast``, ``stale`` once actuals overtake, or ``current``."""
+    """Per area: ``no_history``, ``no_forecast``, ``stale`` once overtaken, or ``current``."""
     is_actual = is_finite("inflation")
     known = rates.groupBy("area_id").agg(
         F.count_if(is_actual).alias("n_actuals"),
@@ -90,14 +90,11 @@ def recalibrate(issued: DataFrame, rates: DataFrame) -> DataFrame:
     """Give the newest forecasts bands from errors that were already known when they were made."""
     by_model = ["area_id", "model_name"]
     newest = newest_runs(issued)
-    starts = newest.groupBy("area_id").agg(
-        F.max("issued_at").alias("last_issue"), F.min("month_start").alias("first_month")
-    )
-    is_past = (F.col("issued_at") < F.col("last_issue")) & (F.col("month_start") < F.col("first_month"))
+    starts = newest.groupBy("area_id").agg(F.min("month_start").alias("first_month"))
+    # Only earlier runs can have forecast these months.
+    past = rates.join(starts, "area_id").where(F.col("month_start") < F.col("first_month"))
     spreads = (
-        pair_with_actuals(issued, rates)
-        .join(starts, "area_id")
-        .where(is_past)
+        pair_with_actuals(issued, past)
         .groupBy(*by_model)
         .agg(
             F.count("*").alias("n_errors"),

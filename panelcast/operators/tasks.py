@@ -20,16 +20,11 @@ Batches = Iterator[pa.RecordBatch]
 _SERIES_PER_BATCH = 128
 
 
-def ship_package() -> None:
-    """Send this package's code along with the tasks, so that executors need not have it."""
-    cloudpickle.register_pickle_by_value(panelcast)
-
-
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    ship_package()
+    """``mapInArrow`` that sends the code along, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(panelcast)
     return rows.mapInArrow(transform, schema)
 
 

@@ -57,7 +57,9 @@ def forecast_chart(
 
     ``current`` is a wide table with one run per area. Only areas in both tables are drawn.
     """
-    kinds = F.when(F.col("recency") == 1, F.lit(["history", "anchor"])).otherwise(F.lit(["history"]))
+    is_last = F.col("recency") == 1
+    kinds = F.when(is_last, F.lit(["history", "anchor"])).otherwise(F.lit(["history"]))
+    with_history = current.join(history.select("area_id").distinct(), "area_id", "left_semi")
     past = (
         last_rows(history, AREA_MONTHS, context_months)
         .join(current, "area_id", "left_semi")
@@ -71,7 +73,7 @@ def forecast_chart(
         )
     )
     ahead = (
-        model_rows(current.join(history.select("area_id").distinct(), "area_id", "left_semi"), models)
+        model_rows(with_history, models)
         .withColumnRenamed("forecast", "point_value")
         .withColumn("row_kind", F.lit("forecast"))
     )
@@ -117,7 +119,8 @@ def _actual_before(starts: DataFrame, rates: DataFrame) -> DataFrame:
 
 def band_outline(current: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """Each band as polygon vertices: the upper bounds forward, then the lower bounds backward."""
-    bands = number_rows(model_rows(current, models).dropna(subset=["lower_bound", "upper_bound"]), _BANDS)
+    bounded = model_rows(current, models).dropna(subset=["lower_bound", "upper_bound"])
+    bands = number_rows(bounded, _BANDS)
     numbers = {"upper": F.col("row_no"), "lower": F.col("n_rows") * 2 + 1 - F.col("row_no")}
     vertices = (
         {

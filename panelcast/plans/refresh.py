@@ -69,13 +69,16 @@ def refresh_growth(table: MergeTable, fetches: DataFrame) -> DataFrame:
     before = stored.select(*_POINT, F.struct(*content).alias("before"))
     recomputed = yearly_growth(stored.select(*fetches.columns).unionByName(fetches))
     is_changed = ~F.struct(*content).eqNullSafe(F.col("before"))
-    changes = materialize(recomputed.join(before, _POINT, "left").where(is_changed), "growth-changes")
+    changes = materialize(recomputed.join(before, _POINT, "left").where(is_changed), "changes")
     table.merge(changes.drop("before").withColumn("version", _next_version(table)))
 
     old, new = F.col("before.yoy_growth"), F.col("yoy_growth")
     moved = changes.where((old.isNull() != new.isNull()) | (F.abs(new - old) > _UNMOVED))
     return moved.select(
-        "series_id", F.col("obs_date").alias("month_start"), old.alias("old_growth"), new.alias("new_growth")
+        "series_id",
+        F.col("obs_date").alias("month_start"),
+        old.alias("old_growth"),
+        new.alias("new_growth"),
     )
 
 
@@ -97,4 +100,5 @@ def split_by_year(rows: DataFrame, time: str) -> list[DataFrame]:
     def within_year(start: Column) -> Column:
         return (F.col(time) >= start) & (F.col(time) < start + F.make_ym_interval(F.lit(1)))
 
-    return [rows.where(within_year(F.lit(start).cast("timestamp_ntz"))) for (start,) in sorted(starts)]
+    in_order = [F.lit(start).cast("timestamp_ntz") for (start,) in sorted(starts)]
+    return [rows.where(within_year(start)) for start in in_order]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import metrics, runs
-from panelcast.plans.run import Output, Run
+from panelcast.plans.run import Run
 from panelcast.sources.formats import CSV
 from panelcast.sources.tables import read_table
 
@@ -13,7 +13,8 @@ _BY_HORIZON = ("model_name", "months_ahead")
 
 
 def _issued_and_rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "issued_forecasts"), read_table(spark, data_dir, "area_rates")
+    issued = read_table(spark, data_dir, "issued_forecasts")
+    return issued, read_table(spark, data_dir, "area_rates")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table of the issued forecasts, per area and model, written as CSV."""
     counts = F.count("*").alias("n_pairs"), F.count_if(F.col("actual") == 0).alias("n_zero_actuals")
     table = metrics.score(_pairs(spark, data_dir), _BY_AREA, *counts)
-    return Run.in_new_folder(spark, "accuracy").stage(metrics=Output(table, CSV))["metrics"]
+    return Run.in_new_folder(spark, "accuracy").table("metrics", table, CSV)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +73,5 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical 95% error bands of each model and horizon."""
     levels = {"error_low": 0.025, "error_median": 0.5, "error_high": 0.975}
     quantiles = metrics.approximate_quantiles(metrics.forecast_error(), levels)
-    return _pairs(spark, data_dir).groupBy(*_BY_HORIZON).agg(F.count("*").alias("n_pairs"), *quantiles)
+    by_horizon = _pairs(spark, data_dir).groupBy(*_BY_HORIZON)
+    return by_horizon.agg(F.count("*").alias("n_pairs"), *quantiles)

@@ -36,4 +36,5 @@ def months_after(month: str, count: str) -> str:
 def month_grid(table: str, key: str, time: str) -> str:
     """Every ``month_start`` from each key's first month to its last."""
     months = f"generate_series({month_of(f'min({time})')}, max({time}), INTERVAL 1 MONTH)"
-    return f"SELECT {key}, CAST(unnest({months}) AS DATE) AS month_start FROM {table} GROUP BY {key}"
+    month_start = f"CAST(unnest({months}) AS DATE) AS month_start"
+    return f"SELECT {key}, {month_start} FROM {table} GROUP BY {key}"

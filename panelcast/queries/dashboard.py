@@ -30,7 +30,8 @@ def result_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's last three years of inflation, whether or not it has forecasts."""
     recent = last_rows(read_table(spark, data_dir, "area_rates"), AREA_MONTHS, views.CONTEXT_MONTHS)
-    return recent.select("area_id", "month_start", "recency", finite("inflation").alias("inflation"))
+    inflation = finite("inflation").alias("inflation")
+    return recent.select("area_id", "month_start", "recency", inflation)
 
 
 def model_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,15 @@ def future_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     series = history.pack(build_features(spark, data_dir), AREA_MONTHS, INFLATION.regressors)
     origin = arrays.last(F.col("history"))["month_start"].alias("origin_month")
     months = history.with_horizon(series).select("area_id", origin, F.inline("future"))
-    return months.select("area_id", "months_ahead", "origin_month", "month_start", *INFLATION.regressors)
+    calendar = ("months_ahead", "origin_month", "month_start")
+    return months.select("area_id", *calendar, *INFLATION.regressors)
 
 
 def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's complete rows, the first 80% marked for training and the rest for testing."""
     rows = splits.chronological(build_features(spark, data_dir), AREA_MONTHS)
-    return rows.select("area_id", "month_start", "inflation", F.col("row_no").cast("bigint"), "split_name")
+    row_no = F.col("row_no").cast("bigint")
+    return rows.select("area_id", "month_start", "inflation", row_no, "split_name")
 
 
 def pooled_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:

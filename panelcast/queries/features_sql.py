@@ -20,14 +20,14 @@ def inputs_from_lists(month: str) -> dict[str, str]:
         **{f"lag_{lag}": f"past_inflation[-{lag}]" for lag in _LAGS},
         **{f"mean_{size}": rolling("list_avg", size) for size in _WINDOWS},
         **{f"std_{size}": rolling("list_stddev_samp", size) for size in _WINDOWS},
-        **{f"{name}_lag_{lag}": f"past_{name}[-{lag}]" for name in REGRESSORS for lag in _REGRESSOR_LAGS},
+        **{f"{name}_lag_{k}": f"past_{name}[-{k}]" for name in REGRESSORS for k in _REGRESSOR_LAGS},
         "month_sin": f"sin(2 * pi() * month({month}) / 12)",
         "month_cos": f"cos(2 * pi() * month({month}) / 12)",
     }
 
 
 _INPUT_NAMES = list(inputs_from_lists("month_start"))
-_INPUTS = ", ".join(f"{value} AS {name}" for name, value in inputs_from_lists("month_start").items())
+_INPUTS = ", ".join(f"{sql} AS {name}" for name, sql in inputs_from_lists("month_start").items())
 PAST_LISTS = ", ".join(f"list({name} ORDER BY month_start) AS past_{name}" for name in MEASURES)
 FINITE_RATES = f"SELECT area_id, month_start, {finite_columns(MEASURES)} FROM area_rates"
 

@@ -30,7 +30,7 @@ held_out AS (
     SELECT area_id, max(ahead) AS horizon FROM held_out GROUP BY area_id
 ), origins AS (
     SELECT *, {_COMING_LISTS}
-    FROM (SELECT area_id, max(month_start) AS month_start, {PAST_LISTS} FROM training GROUP BY area_id)
+    FROM (SELECT area_id, max(month_start) AS month_start, {PAST_LISTS} FROM training GROUP BY ALL)
     JOIN (SELECT area_id, regressor_mode, {_HELD_OUT_LISTS} FROM held_out GROUP BY ALL)
     USING (area_id)
 ), pairs AS (
@@ -39,7 +39,8 @@ held_out AS (
     FROM ({net_forecasts("FROM training", "FROM horizons")}) JOIN held_out USING (area_id, ahead)
     UNION ALL
     SELECT area_id, 'trees', regressor_mode, actual, forecast
-    FROM ({recursive_forecasts("FROM origins")}) JOIN held_out USING (area_id, regressor_mode, ahead)
+    FROM ({recursive_forecasts("FROM origins")})
+    JOIN held_out USING (area_id, regressor_mode, ahead)
 )
 SELECT area_id, model_name, regressor_mode, count(*) AS n_test, {ERROR_METRICS}
 FROM pairs GROUP BY ALL"""

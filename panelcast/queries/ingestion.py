@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from panelcast.operators import catalog, observations
 from panelcast.plans import ingest
 from panelcast.plans.ingest import Sources
-from panelcast.plans.run import Output, Run
+from panelcast.plans.run import Run
 from panelcast.sources import folders, series_files, storage, supplement_files
-from panelcast.sources.formats import CSV_BY_LABEL
+from panelcast.sources.formats import CSV, ByLabel
 from panelcast.sources.tables import read_table
 from panelcast.spec import LEVELS
 
@@ -36,11 +36,12 @@ def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every series file. Unusable ones are copied to a quarantine with the reason."""
-    parsed = _parsed_series_files(spark, data_dir)
+    """The verdict on every series file. Unusable ones go to a quarantine with their reason."""
     run = Run.in_new_folder(spark, "series-files")
-    run.stage(quarantine=series_files.unusable(parsed).drop("observations"))
-    return series_files.summarize(parsed)
+    verdicts = run.table("verdicts", series_files.summarize(_parsed_series_files(spark, data_dir)))
+    refused = series_files.unusable(verdicts)
+    run.table("quarantine", refused.select("file_id", "series_id", "file_status", "csv_text"))
+    return verdicts.drop("csv_text")
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def sink_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     series = catalog.service_series(read_table(spark, data_dir, "api_observations"))
     labelled = catalog.label_series(read_table(spark, data_dir, "series_catalog"), series)
     rows = labelled.select("area_id", "series_label", F.inline("observations"))
-    written = Run.in_new_folder(spark, "series").stage(series=Output(rows, CSV_BY_LABEL))["series"]
+    written = Run.in_new_folder(spark, "series").table("series", rows, ByLabel(CSV))
     return written.groupBy("area_id", "series_label", "folder_name").agg(
         F.count("*").alias("n_dates"),
         F.count("obs_value").alias("n_values"),

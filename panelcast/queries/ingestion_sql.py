@@ -14,7 +14,7 @@ def _records(table: str) -> str:
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts
     )
     SELECT file_id,
-           CAST(row_number() OVER (PARTITION BY file_id ORDER BY place) - 1 AS INTEGER) AS record_no,
+           CAST(row_number() OVER (PARTITION BY file_id ORDER BY place) - 1 AS INT) AS record_no,
            [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
             FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
     FROM lines WHERE line <> ''"""
@@ -57,7 +57,8 @@ SERIES_FILE_RECORDS = f"""
 SELECT file_id, series_id, record_no, obs_date, obs_value
 FROM ({_SERIES_LINES}) JOIN series_files USING (file_id)
 QUALIFY record_no > 0
-    AND bool_and(width = 2 AND (record_no = 0 OR obs_date IS NOT NULL)) OVER (PARTITION BY file_id)"""
+    AND bool_and(width = 2 AND (record_no = 0 OR obs_date IS NOT NULL))
+        OVER (PARTITION BY file_id)"""
 
 SERIES_FILE_VERDICTS = f"""
 WITH lines AS ({_SERIES_LINES}), figures AS (
@@ -166,7 +167,8 @@ def _merged_cells(series: str, areas: str) -> str:
     incoming AS (
         SELECT area_id, file_id,
                row_number() OVER (PARTITION BY area_id ORDER BY file_name, file_id) AS turn,
-               coalesce((SELECT list({{'file_id': file_id, 'own': column_name, 'name': column_name}})
+               coalesce((SELECT list({{'file_id': file_id,
+                                       'own': column_name, 'name': column_name}})
                          FROM file_columns WHERE file_columns.file_id = files.file_id), []) AS added
         FROM accepted_lines AS files WHERE record_no = 0
     ), steps AS (

@@ -6,7 +6,7 @@ from panelcast.operators import quality, views
 from panelcast.operators.growth import INDICATOR_GROWTH, add_growth
 from panelcast.operators.resample import pad
 from panelcast.plans import prepare
-from panelcast.plans.run import Output, Run
+from panelcast.plans.run import Run
 from panelcast.sources.formats import CSV, sort_by_time
 from panelcast.sources.tables import read_table
 from panelcast.spec import AREA_DATES, LEVELS
@@ -23,15 +23,15 @@ def preprocess_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels after being handed over as CSV in date order, with no digit lost."""
-    rows = Output(sort_by_time(_levels(spark, data_dir), AREA_DATES), CSV)
-    return Run.in_new_folder(spark, "handover").stage(levels=rows)["levels"]
+    rows = sort_by_time(_levels(spark, data_dir), AREA_DATES)
+    return Run.in_new_folder(spark, "handover").table("levels", rows, CSV)
 
 
 def validate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area can go on a calendar. Undated and conflicting rows are quarantined."""
     levels = _levels(spark, data_dir)
     run = Run.in_new_folder(spark, "validation")
-    run.stage(quarantine=quality.quarantined_rows(levels, AREA_DATES, LEVELS))
+    run.table("quarantine", quality.quarantined_rows(levels, AREA_DATES, LEVELS))
     return quality.validation_report(levels, AREA_DATES, LEVELS)
 
 

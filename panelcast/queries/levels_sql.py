@@ -39,7 +39,7 @@ def processed(levels: str) -> str:
         SELECT *, {_last_known("padded_", "months")} FROM ({_on_grid(levels)})
         WINDOW months AS (PARTITION BY area_id ORDER BY month_start)
     )
-    SELECT * EXCLUDE (source_date, padded_cpi, padded_policy_rate, padded_oil_price, padded_fx_rate),
+    SELECT * EXCLUDE (source_date, {", ".join(f"padded_{name}" for name in LEVELS)}),
            {_growth_rates("padded_")}
     FROM padded WINDOW months AS (PARTITION BY area_id ORDER BY month_start)"""
 

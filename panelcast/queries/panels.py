@@ -1,8 +1,6 @@
 """The same calendar, growth and feature steps on panels made from orders, shipments and events."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import HOURLY, MONTHLY
@@ -12,15 +10,18 @@ from panelcast.operators.growth import MODEL_COLUMNS, add_growth
 from panelcast.operators.resample import resample, thin_events
 from panelcast.operators.selection import with_enough_values
 from panelcast.sources.tables import read_table
-from panelcast.spec import INFLATION, FeatureSpec, Panel
+from panelcast.spec import FeatureSpec, Panel
+
+
+def _month_of(timestamp: str) -> Column:
+    return F.trunc(F.col(timestamp).cast("date"), "month")
 
 
 def _monthly_prices(orders: DataFrame, key: str) -> DataFrame:
-    month = F.trunc(F.col("o_orderdate").cast("date"), "month").alias("observed_month")
     return (
         orders.dropna(subset=[key, "o_orderdate"])
         .where(is_finite("o_totalprice"))
-        .groupBy(key, month)
+        .groupBy(key, _month_of("o_orderdate").alias("observed_month"))
         .agg(F.count("*").alias("n_orders"), F.avg("o_totalprice").alias("mean_price"))
     )
 
@@ -43,13 +44,14 @@ def customer_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel(keys=("o_custkey",))
     prices = _monthly_prices(read_table(spark, data_dir, "orders"), *panel.keys)
     carried = MONTHLY.index(F.col("month_start")) - MONTHLY.index(F.col("observed_month"))
-    grid = resample(with_enough_values(prices, panel.by("observed_month"), "mean_price"), panel, "observed_month")
+    frequent = with_enough_values(prices, panel.by("observed_month"), "mean_price")
+    grid = resample(frequent, panel, "observed_month")
     months = grid.select(*panel.keys, "month_start", "mean_price", carried.alias("months_carried"))
     return add_growth(months, panel, {"mom_growth": ("mean_price", 1)}, pad=False)
 
 
 def supplier_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features of every supplier, with shipment figures standing in for the indicators."""
+    """The model features of every supplier, with shipment figures in place of the indicators."""
     panel = Panel(keys=("l_suppkey",))
     amounts = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
     levels = {
@@ -62,11 +64,12 @@ def supplier_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "lineitem")
         .dropna(subset=["l_suppkey", "l_shipdate"])
         .where(all_of(map(is_finite, amounts)))
-        .groupBy("l_suppkey", F.trunc(F.col("l_shipdate").cast("date"), "month").alias("ship_month"))
+        .groupBy("l_suppkey", _month_of("l_shipdate").alias("ship_month"))
         .agg(*[finite(level).alias(name) for name, level in levels.items()])
     )
     growth = add_growth(resample(months, panel, "ship_month"), panel, pad=True)
-    return complete_features(growth.withColumnsRenamed(MODEL_COLUMNS), replace(INFLATION, panel=panel))
+    rates = growth.withColumnsRenamed(MODEL_COLUMNS)
+    return complete_features(rates, FeatureSpec(panel))
 
 
 def event_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def seasonal_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         "area_id",
         (F.size("history").cast("bigint") - MONTHLY.season).alias("n_obs"),
         "regression.intercept",
-        *[F.col("regression.slopes")[place].alias(name) for place, name in enumerate(_WEIGHT_NAMES)],
+        *[F.col("regression.slopes")[i].alias(name) for i, name in enumerate(_WEIGHT_NAMES)],
         "regression.sigma2",
     )
 
@@ -72,8 +72,10 @@ def auto_sarimax(spark: SparkSession, data_dir: str) -> DataFrame:
 def sarimax_search_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that the search tried for each area, in sequence, with its AIC or its failure."""
     searched = sarima.search(spread(_series(spark, data_dir), AREA_MONTHS.keys))
-    tried = searched.select("area_id", "sarima.diff_order", F.posexplode("candidates").alias("place", "tried"))
-    return tried.select("area_id", (F.col("place") + 1).alias("attempt_no"), "diff_order", "tried.*")
+    candidates = F.posexplode("candidates").alias("place", "candidate")
+    tried = searched.select("area_id", "sarima.diff_order", candidates)
+    attempt_no = (F.col("place") + 1).alias("attempt_no")
+    return tried.select("area_id", attempt_no, "diff_order", "candidate.*")
 
 
 def sarimax_stored_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

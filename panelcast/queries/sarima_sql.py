@@ -37,14 +37,12 @@ WITH factors AS (
         coalesce(isfinite(x), false)
         FOR x IN ar || ma || seasonal_ar || seasonal_ma || [
             intercept, sigma2, {", ".join(f"coalesce(weights.{name}, 0)" for name in REGRESSORS)}]])
-), products AS (
-    SELECT area_id, diff_order, intercept, weights, sigma2,
-           {_product("plain_ar", "yearly_ar")} AS ar_side,
-           {_product("plain_ma", "yearly_ma")} AS ma_side,
-           {_product("plain_difference", "yearly_difference")} AS differencing
-    FROM factors
 )
-SELECT *, {_product("ar_side", "differencing")} AS level_side FROM products"""
+SELECT area_id, diff_order, intercept, weights, sigma2,
+       {_product("plain_ar", "yearly_ar")} AS ar_side,
+       {_product("plain_ma", "yearly_ma")} AS ma_side,
+       {_product("plain_difference", "yearly_difference")} AS differencing
+FROM factors"""
 
 
 def _filtered(rates: str) -> str:
@@ -73,22 +71,23 @@ def _filtered(rates: str) -> str:
 
 
 def net_forecasts(rates: str, horizons: str) -> str:
-    """Per area and step ``ahead`` up to its ``horizon``, the forecast without regressors, ``net``."""
+    """Per area and step ``ahead`` up to its ``horizon``, the forecast ``net`` of regressors."""
     return f"""
     WITH RECURSIVE filtered AS MATERIALIZED ({_filtered(rates)}),
     settings AS MATERIALIZED (
-        SELECT area_id, intercept, weights, sigma2, level_side, ma_side, last_effect, horizon,
-               months[-1] AS origin
+        SELECT area_id, intercept, weights, sigma2, ar_side, ma_side, differencing, last_effect,
+               horizon, months[-1] AS origin, {_product("ar_side", "differencing")} AS level_side
         FROM filtered JOIN ({horizons}) USING (area_id)
     ), steps AS (
-        SELECT area_id, 0 AS ahead, u, e, CAST([] AS DOUBLE[]) AS psi FROM filtered
+        SELECT area_id, 0 AS ahead, u, w, e, CAST([] AS DOUBLE[]) AS psi FROM filtered
         UNION ALL
-        SELECT area_id, ahead + 1,
-               list_append(
-                   u, intercept + {_feedback("ma_side", "e")} - {_feedback("level_side", "u")}),
-               list_append(e, 0),
+        SELECT area_id, ahead + 1, list_append(u, next_w - {_feedback("differencing", "u")}),
+               list_append(w, next_w), list_append(e, 0),
                list_append(psi, coalesce(ma_side[ahead + 1], 0) - {_feedback("level_side", "psi")})
-        FROM steps JOIN settings USING (area_id) WHERE ahead < horizon
+        FROM (
+            SELECT *, intercept + {_feedback("ma_side", "e")} - {_feedback("ar_side", "w")}
+                          AS next_w
+            FROM steps JOIN settings USING (area_id) WHERE ahead < horizon)
     )
     SELECT area_id, ahead, origin, weights, last_effect, u[-1] AS net,
            sqrt(if(sigma2 >= 0, sigma2, NULL) * list_sum([x * x FOR x IN psi])) AS deviation

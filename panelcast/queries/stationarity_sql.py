@@ -27,7 +27,8 @@ WITH known AS (
     SELECT area_id, d, n,
            CASE WHEN long_run >= 1e-18 THEN sum(running * running) / (n * n * long_run) END
                AS statistic
-    FROM (SELECT area_id, d, sum(e) OVER (PARTITION BY area_id, d ORDER BY t) AS running FROM errors)
+    FROM (SELECT area_id, d, sum(e) OVER (PARTITION BY area_id, d ORDER BY t) AS running
+          FROM errors)
     JOIN variances USING (area_id, d) GROUP BY area_id, d, n, long_run
 )
 SELECT area_id, tests.d AS diff_order, opening.statistic AS first_statistic,

@@ -1,7 +1,12 @@
 """What the queries on stored trees return, stated in DuckDB SQL for trees five splits deep."""
 
 from panelcast.queries.common_sql import finite, months_after
-from panelcast.queries.features_sql import COMPLETE_FEATURES, PAST_LISTS, REGRESSORS, inputs_from_lists
+from panelcast.queries.features_sql import (
+    COMPLETE_FEATURES,
+    PAST_LISTS,
+    REGRESSORS,
+    inputs_from_lists,
+)
 
 _DEPTH = 5
 _INPUT_NAMES = list(inputs_from_lists("month_start"))
@@ -39,7 +44,9 @@ def recursive_forecasts(origins: str) -> str:
     next_month = months_after("month_start", "1")
     inputs = ", ".join(inputs_from_lists(next_month).values())
     open_rows = f"SELECT *, [{inputs}] AS inputs FROM steps WHERE ahead < len(coming_policy_rate)"
-    advanced = [f"list_append(past_{name}, coming_{name}[ahead + 1]) AS past_{name}" for name in REGRESSORS]
+    advanced = [
+        f"list_append(past_{name}, coming_{name}[ahead + 1]) AS past_{name}" for name in REGRESSORS
+    ]
     return f"""
     WITH RECURSIVE steps AS (
         SELECT *, 0 AS ahead FROM ({origins})

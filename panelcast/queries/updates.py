@@ -32,14 +32,12 @@ def refresh_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_table(spark, data_dir, "series_catalog")
     indexes = listed.where(F.col("series_label") == PRICE_INDEX_LABEL)
     feed = read_table(spark, data_dir, "api_observations")
-    earlier, recent = (
-        fetches.join(indexes.select("series_id").distinct(), "series_id", "left_semi")
-        for fetches in refresh.split_at_last_month(feed, "fetched_at")
-    )
+    earlier, recent = refresh.split_at_last_month(feed, "fetched_at")
     table = refresh.growth_table(spark, new_folder(spark, "growth"))
-    refresh.store_growth(table, earlier)
-    moved = catalog.pack_series(refresh.refresh_growth(table, recent))
-    return catalog.label_series(indexes, moved).select("area_id", F.inline("observations"))
+    refresh.store_growth(table, observations.of_series(earlier, indexes))
+    moved = refresh.refresh_growth(table, observations.of_series(recent, indexes))
+    per_area = catalog.label_series(indexes, catalog.pack_series(moved))
+    return per_area.select("area_id", F.inline("observations"))
 
 
 def publish_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The layouts in which jobs write tables and read them back."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -27,11 +28,17 @@ class TableFormat(Protocol):
         """Read the table, given the schema of the rows that were written."""
 
 
+def _overwrite(rows: DataFrame, folder_columns: tuple[str, ...]) -> DataFrameWriter:
+    # A session set to dynamic overwrites would keep the subfolders that the new rows do not reach.
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*folder_columns)
+
+
 class Parquet:
     """For tables that other jobs read."""
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, mode="overwrite")
+    def write(self, rows: DataFrame, path: str, *folder_columns: str) -> None:
+        _overwrite(rows, folder_columns).parquet(path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
@@ -43,8 +50,7 @@ class Csv:
     def write(self, rows: DataFrame, path: str, *folder_columns: str) -> None:
         numbers = [name for name, kind in rows.dtypes if kind in ("double", "float")]
         without_nan = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in numbers})
-        writer = without_nan.write.options(**_CSV_OPTIONS).partitionBy(*folder_columns)
-        writer.csv(path, mode="overwrite")
+        _overwrite(without_nan, folder_columns).options(**_CSV_OPTIONS).csv(path)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         # Only text can hold line breaks; files without any stay splittable.
@@ -52,25 +58,28 @@ class Csv:
         return spark.read.options(**_CSV_OPTIONS, multiLine=has_text).csv(path, schema=schema)
 
 
-class CsvByLabel:
-    """CSV with one folder per lower-cased ``series_label``, read back as ``folder_name``.
+@dataclass(frozen=True)
+class ByLabel:
+    """One folder of files per lower-cased ``series_label``, read back as ``folder_name``.
 
     Every task writes its own file into each folder, so a label that all areas use is still written
     in parallel.
     """
 
+    files: Parquet | Csv
+
     def write(self, rows: DataFrame, path: str) -> None:
-        CSV.write(rows.withColumn("folder_name", F.lower("series_label")), path, "folder_name")
+        placed = rows.withColumn("folder_name", F.lower("series_label"))
+        self.files.write(placed, path, "folder_name")
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        rows = CSV.read(spark, path, StructType(list(schema)).add("folder_name", StringType()))
+        with_folder = StructType(list(schema)).add("folder_name", StringType())
         # Neither CSV nor a folder name can tell an empty label from a missing one.
-        return rows.fillna("", ["series_label", "folder_name"])
+        return self.files.read(spark, path, with_folder).fillna("", ["series_label", "folder_name"])
 
 
 PARQUET = Parquet()
 CSV = Csv()
-CSV_BY_LABEL = CsvByLabel()
 
 
 def sort_by_time(rows: DataFrame, panel: Panel) -> DataFrame:

@@ -102,7 +102,7 @@ class FeatureSpec:
     @property
     def inputs(self) -> list[str]:
         """Every model input. Regressors of a row's own period are unknown ahead, so stay out."""
-        lagged = [name for regressor in self.regressors for name in self.regressor_inputs(regressor)]
+        lagged = [lag for name in self.regressors for lag in self.regressor_inputs(name)]
         return self.target_inputs + lagged + self.calendar_inputs
 
 

@@ -21,7 +21,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take up what has arrived and stop or, given an ``interval``, keep following the stream."""
+        """Take up what has arrived and stop or, given an ``interval``, keep on following."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
@@ -46,7 +46,7 @@ class StreamJob(ABC):
 
 
 class UpdatingJob(StreamJob):
-    """A job whose stream keeps state and emits whole new rows for the ``keys`` that changed."""
+    """A job whose batches are whole new rows for the ``keys`` that changed."""
 
     keys: tuple[str, ...]
     schema: str

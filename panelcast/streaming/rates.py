@@ -1,18 +1,17 @@
 """Streaming jobs on reported rates, which arrive once per area and month, in any order."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panelcast.functions.calendar import MONTHLY
+from panelcast.functions.numeric import is_finite
 from panelcast.models import trees
 from panelcast.operators import history, runs
-from panelcast.operators.features import next_step_features, resolve_columns
+from panelcast.operators.features import next_step_features
 from panelcast.operators.metrics import score
-from panelcast.operators.tasks import ship_package
+from panelcast.operators.selection import last_rows
+from panelcast.sources.merge_table import MergeTable
+from panelcast.sources.storage import materialize
+from panelcast.sources.tables import SCHEMAS
 from panelcast.spec import AREA_MONTHS, INFLATION
 from panelcast.streaming.job import UpdatingJob
 
@@ -33,14 +32,15 @@ class ForecastMetrics(UpdatingJob):
         self._issued = issued_forecasts
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        pairs = runs.pair_with_actuals(self._issued, stream)
-        return score(pairs, self.keys, F.count("*").alias("n_pairs"), F.max("month_start").alias("last_month"))
+        extent = F.count("*").alias("n_pairs"), F.max("month_start").alias("last_month")
+        return score(runs.pair_with_actuals(self._issued, stream), self.keys, *extent)
 
 
 class NextForecast(UpdatingJob):
-    """Refreshes each area's next-month forecast from stored trees, from a stream of ``area_rates``.
+    """Refreshes each area's forecast for next month, from a stream of ``area_rates``.
 
-    The state is the twelve newest rows per area. Only areas where those changed are forecast anew.
+    The job remembers only the twelve newest rows of each area, and forecasts only the areas that a
+    batch has touched. The stored trees are packed once, not for every batch.
     """
 
     keys = ("area_id",)
@@ -48,39 +48,19 @@ class NextForecast(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str, tree_nodes: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._nodes = tree_nodes
+        self._models = materialize(trees.from_table(tree_nodes), "trees")
+        self._recent = MergeTable(spark, f"{folder}/recent", SCHEMAS["area_rates"], self._newest)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        ship_package()
-        measures = INFLATION.measures
-        recent = (
-            resolve_columns(stream)
-            .where(F.col(INFLATION.target).isNotNull())
-            .select("area_id", MONTHLY.index(F.col("month_start")).alias("month"), *measures)
-            .groupBy("area_id")
-            .applyInPandasWithState(
-                _keep_recent,
-                outputStructType=", ".join(["area_id bigint", "month int", *(f"{name} double" for name in measures)]),
-                stateStructType="recent array<array<double>>",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-        return recent.withColumn("month_start", MONTHLY.start(F.col("month")))
+    @staticmethod
+    def _newest(rates: DataFrame) -> DataFrame:
+        once = rates.repartition("area_id").distinct()
+        return last_rows(once, AREA_MONTHS, INFLATION.memory).drop("recency")
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        upcoming = history.pack(next_step_features(batch), AREA_MONTHS, INFLATION.inputs)
-        predicted = trees.predict(trees.attach(upcoming, self._nodes), ["lag_1", "mean_12"])
+        reported = batch.where(is_finite("inflation"))
+        self._recent.merge(last_rows(reported, AREA_MONTHS, INFLATION.memory).drop("recency"))
+        touched = reported.select("area_id").distinct()
+        upcoming = next_step_features(self._recent.read().join(touched, "area_id", "left_semi"))
+        series = history.pack(upcoming, AREA_MONTHS, INFLATION.inputs).join(self._models, "area_id")
+        predicted = trees.predict(series, ["lag_1", "mean_12"])
         super().deliver(predicted.withColumnRenamed("prediction", "forecast"), batch_id)
-
-
-def _keep_recent(key: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold an area's newest rows, and emit them whenever they are complete and have changed."""
-    columns = ["month", *INFLATION.measures]
-    (recent,) = state.getOption or ([],)
-    months_before = [row[0] for row in recent]
-    for chunk in chunks:
-        recent = sorted([*recent, *chunk[columns].to_numpy(float).tolist()])[-INFLATION.memory :]
-    state.update((recent,))
-    if len(recent) == INFLATION.memory and [row[0] for row in recent] != months_before:
-        yield pd.DataFrame([(*key, int(month), *values) for month, *values in recent], columns=["area_id", *columns])

@@ -22,8 +22,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Assert equal columns, types and rows in any order. Numbers may differ in their last digits."""
-    got, wanted = (_in_order(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
+    """Assert equal columns, types and rows in any order, up to the last digits of numbers."""
+    got, wanted = _in_order(actual), _in_order(expected)
     assert got.column_names == wanted.column_names
     assert got.schema.types == wanted.schema.types
     assert got.num_rows == wanted.num_rows
@@ -35,7 +35,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"{name} differs"
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
