@@ -79,11 +79,6 @@ def centred(values: Column) -> Column:
     return let(mean(values), lambda centre: F.transform(values, lambda value: value - centre))
 
 
-def population_std(values: Column) -> Column:
-    """The standard deviation with the number of elements as divisor."""
-    return F.sqrt(let(centred(values), mean_square))
-
-
 def differences(values: Column, lag: int = 1) -> Column:
     """Each element minus the one ``lag`` places earlier; ``lag`` elements shorter."""
     return F.transform(after(values, lag), lambda value, place: value - values[place])

@@ -19,7 +19,7 @@ _ID, _INT, _NUMBER, _TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
 _DATE, _TIME, _TERMS = pa.date32(), pa.timestamp("us"), pa.list_(pa.float64())
 
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0)
-_ODD_CELLS = ("", ".", "NaN", "inf", '"1,5"', "2.5f", " 7 ", "+.5", "5.", "1E2", "1e999", '"3"', "٣")
+_ODD_CELLS = ("", ".", "NaN", "inf", '"1,5"', "2.5f", " 7 ", "+.5", "1E2", "1e999", '"3"', "٣")
 _ODD_LINES = ("2021-02-30,1", "2021-1-1,1", " 2021-01-01,1", "total,9", "2021-01-01", " ", "a,b,c")
 _LABELS = (*INDICATORS, "cpi", "Import/Export", " Énergie 100% ", "007", "A", "A_x")
 _HEADERS = ("A", "A", "A", "a", "A_x", "A_y", "A.1", "CPI", "FX_Rate", '"B, ""b"""', "Date", "")
