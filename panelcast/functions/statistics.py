@@ -40,7 +40,7 @@ _TAU_LARGE_P = (1.7339, 0.93202, -0.12745, -0.010368)
 # A predictor is redundant once earlier ones leave less than this share of its variance.
 _COLLINEAR = 1e-12
 # Values that differ by less than this share of their size differ only by rounding.
-ROUNDING = 1e-11
+_ROUNDING = 1e-11
 
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
@@ -136,7 +136,7 @@ def _regress(response: Column, predictors: Column) -> Column:
 def _moves(values: Column) -> Column:
     """Whether the values differ by more than rounding, on which a slope would be absurdly large."""
     highest = F.array_max(values)
-    return highest - F.array_min(values) > F.abs(highest) * ROUNDING
+    return highest - F.array_min(values) > F.abs(highest) * _ROUNDING
 
 
 def _cross_products(variables: Column) -> Column:

@@ -15,18 +15,18 @@ import numpy as np
 Terms = Sequence[float]
 
 
-def is_stable(terms: Terms, radius: float = 1.0) -> bool:
-    """Whether all inverse roots of ``1 - terms(B)`` lie within ``radius``, by the Schur test."""
-    if sum(map(abs, terms)) < 0.999 * radius ** len(terms):
-        return True
-    terms = [term / radius**lag for lag, term in enumerate(terms, 1)]
-    while terms:
-        last = terms.pop()
-        if not abs(last) < 1 - 1e-12:
-            return False
-        pairs = zip(terms, reversed(terms), strict=True)
-        terms = [(term + last * mirrored) / (1 - last * last) for term, mirrored in pairs]
-    return True
+def is_stable(terms: Terms | np.ndarray, radius: float = 1.0) -> np.ndarray:
+    """Whether all inverse roots of ``1 - terms(B)`` lie within ``radius``, by the Schur test.
+
+    The terms run along the last axis, so many polynomials can be tested at once.
+    """
+    terms = np.asarray(terms) / radius ** np.arange(1, np.shape(terms)[-1] + 1)
+    stable = np.ones(terms.shape[:-1], bool)
+    while terms.shape[-1]:
+        stable &= np.abs(terms[..., -1]) < 1 - 1e-12
+        terms, last = terms[..., :-1], np.where(stable[..., None], terms[..., -1:], 0)
+        terms = (terms + last * terms[..., ::-1]) / (1 - last * last)
+    return stable
 
 
 def difference(values: np.ndarray, diff_order: int, season: int) -> np.ndarray:

@@ -6,8 +6,7 @@ struct of regression ``weights`` that is null for unused regressors, and the sho
 only the recursions and their optimisation run in NumPy.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.numeric import all_of, finite, is_finite, sum_of
-from panelcast.functions.statistics import ROUNDING, least_squares, normal_quantile
-from panelcast.models.kernels.arima import Arima, difference
-from panelcast.models.kernels.arima_fit import Estimator, Fit, Order, stepwise_search
+from panelcast.functions.statistics import least_squares, normal_quantile
+from panelcast.models.kernels.arima import Arima
+from panelcast.models.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
+from panelcast.models.kernels.arima_search import NO_TERMS, Tried, best_order, stepwise_search
 from panelcast.operators import forecasts, history
 from panelcast.operators.stationarity import choose_differencing
-from panelcast.operators.tasks import map_series
+from panelcast.operators.tasks import map_series, map_series_together
 from panelcast.spec import INFLATION, FeatureSpec
 
 TERMS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
@@ -44,6 +44,8 @@ def seasonal_regression(series: DataFrame, spec: FeatureSpec = INFLATION) -> Dat
 
 def order(lengths: Sequence[int], diff_order: int = 0) -> Column:
     """A template for :func:`fit` with these numbers of each of the four ``TERMS``."""
+    if any(not 0 <= n <= limit for n, limit in zip(lengths, MAX_LENGTHS, strict=True)):
+        raise ValueError(f"A model can have at most {MAX_LENGTHS} terms, not {tuple(lengths)}")
     zeros = {name: F.array_repeat(F.lit(0.0), n) for name, n in zip(TERMS, lengths, strict=True)}
     shape = {"diff_order": F.lit(diff_order), "has_intercept": F.lit(diff_order == 0)}
     return arrays.record({**zeros, **shape})
@@ -58,19 +60,17 @@ def order_of(model: Column) -> Column:
 def fit(series: DataFrame, template: Column, spec: FeatureSpec = INFLATION) -> DataFrame:
     """Estimate the template's order as ``sarima``; ``is_fallback`` marks where that failed."""
 
-    def estimate(template: dict, **sample: object) -> dict:
-        problem = _Problem(spec, template["diff_order"], **sample)
-        terms = [template[name].tolist() for name in TERMS]
-        wanted = Order(tuple(map(len, terms)), template["has_intercept"])
-        found = problem.estimator.fit(wanted, problem.start._replace(terms=terms))
-        zeros = problem.start._replace(terms=[[0.0] * n for n in wanted.lengths])
-        model = problem.model(zeros if found.failure else found)
-        return {"sarima": model, "is_fallback": found.failure is not None}
+    def fit_templates(samples: list[dict], templates: list[dict]) -> Iterator[dict]:
+        attempts = list(map(_attempt, samples, templates))
+        for (sample, wanted, _), found in zip(attempts, estimate(attempts), strict=True):
+            point = sample.start if found.failure else found.coefficients
+            model = _model(sample, wanted.lengths, point, spec)
+            yield {"sarima": model, "is_fallback": bool(found.failure)}
 
-    return map_series(
+    return map_series_together(
         seasonal_regression(series, spec),
-        estimate,
-        {**_sample(spec), "template": template},
+        fit_templates,
+        {"samples": _sample(template["diff_order"], spec), "templates": template},
         returns=f"sarima {_model_type(spec)}, is_fallback boolean",
         drop=["regression", "sarima", "is_fallback", "candidates"],
     )
@@ -82,19 +82,20 @@ def search(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     A series for which every candidate fails gets its seasonal regression, with no terms.
     """
 
-    def choose(diff_order: int, **sample: object) -> dict:
-        problem = _Problem(spec, diff_order, **sample)
-        tried = stepwise_search(problem.estimator, problem.start, diff_order == 0)
-        best = min([problem.start, *tried.values()], key=lambda found: found.aic)
-        candidates = [_candidate(shape, found, found is best) for shape, found in tried.items()]
-        return {"sarima": problem.model(best), "candidates": candidates}
+    def choose_orders(samples: list[dict]) -> Iterator[dict]:
+        prepared = [Sample(**sample) for sample in samples]
+        for sample, tried in zip(prepared, stepwise_search(prepared), strict=True):
+            best = best_order(tried)
+            lengths = NO_TERMS if tried[best].failure else best.lengths
+            model = _model(sample, lengths, tried[best].coefficients, spec)
+            yield {"sarima": model, "candidates": list(_candidates(tried, best))}
 
     slopes = [F.col("regression.slopes")[place] for place in range(len(spec.regressors))]
     differencing = choose_differencing(_net_of_regressors(slopes, spec), spec.panel.step.season)
-    return map_series(
+    return map_series_together(
         seasonal_regression(series, spec),
-        choose,
-        {**_sample(spec), "diff_order": differencing["diff_order"]},
+        choose_orders,
+        {"samples": _sample(differencing["diff_order"], spec)},
         returns=f"sarima {_model_type(spec)}, candidates {_CANDIDATES}",
         drop=["regression"],
     )
@@ -214,12 +215,17 @@ def _recursion(spec: FeatureSpec) -> dict[str, Column]:
     }
 
 
-def _sample(spec: FeatureSpec) -> dict[str, Column]:
-    return {
-        "target": history.values(spec.target),
-        "regressors": history.matrix(spec.regressors),
-        "regression": F.col("regression"),
-    }
+def _sample(diff_order: Column, spec: FeatureSpec) -> Column:
+    """The arguments of :class:`Sample`."""
+    return arrays.record(
+        {
+            "season": F.lit(spec.panel.step.season),
+            "diff_order": diff_order,
+            "target": history.values(spec.target),
+            "regressors": history.matrix(spec.regressors),
+            "regression": F.col("regression"),
+        }
+    )
 
 
 def _model_type(spec: FeatureSpec) -> str:
@@ -230,46 +236,19 @@ def _model_type(spec: FeatureSpec) -> str:
         diff_order: int, {terms}, intercept: double, weights: struct<{weights}>, sigma2: double>"""
 
 
-def _candidate(shape: Order, found: Fit, is_chosen: bool) -> tuple:
-    aic = None if found.failure else found.aic
-    return (*shape.lengths, bool(shape.has_intercept), aic, found.failure, is_chosen)
-
-
-class _Problem:
-    """One series inside a task: its estimator, where that starts, and its fits as models."""
-
-    def __init__(
-        self,
-        spec: FeatureSpec,
-        diff_order: int,
-        target: np.ndarray,
-        regressors: list[np.ndarray],
-        regression: dict,
-    ) -> None:
-        used = np.flatnonzero(np.isfinite(regression["slopes"]))
-        self._names = [spec.regressors[place] for place in used]
-        self._target, self._regressors = target, np.reshape(regressors, (-1, len(target)))[used]
-        self._season, self._diff_order = spec.panel.step.season, int(diff_order)
-
-        w = difference(target, diff_order, self._season)
-        x = difference(self._regressors, diff_order, self._season)
-        # A regressor of which differencing leaves only rounding errors keeps a weight of 0.
-        moves = np.ptp(x, axis=1) > ROUNDING * np.abs(self._regressors).max(axis=1)
-        self.estimator = Estimator(w, x * moves[:, None], self._season)
-        has_intercept = diff_order == 0 and math.isfinite(regression["intercept"])
-        self.start = Fit(
-            terms=[[]] * len(TERMS),
-            weights=regression["slopes"][used] * moves,
-            intercept=regression["intercept"] if has_intercept else 0.0,
-        )
-
-    def model(self, found: Fit) -> dict:
-        arima = Arima(self._season, self._diff_order, *found.terms, found.intercept)
-        shocks = arima.shocks(self._target - np.asarray(found.weights) @ self._regressors)
-        return {
-            "diff_order": self._diff_order,
-            **dict(zip(TERMS, found.terms, strict=True)),
-            "intercept": found.intercept,
-            "weights": dict(zip(self._names, found.weights, strict=True)),
-            "sigma2": np.mean(shocks**2),
-        }
+def _attempt(arguments: dict, template: dict) -> Attempt:
+    sample, terms = Sample(**arguments), [template[name] for name in TERMS]
+    wanted = Order(tuple(map(len, terms)), template["has_intercept"])
+    return Attempt(sample, wanted, sample.start_at(terms))
+
+
+def _model(sample: Sample, lengths: Sequence[int], point: np.ndarray, spec: FeatureSpec) -> dict:
+    arima, weights, sigma2 = sample.model(lengths, point)
+    by_regressor = dict(zip(spec.regressors, weights, strict=True))
+    return {**vars(arima), "weights": by_regressor, "sigma2": sigma2}
+
+
+def _candidates(tried: Tried, best: Order) -> Iterator[tuple]:
+    for candidate, found in tried.items():
+        aic, is_chosen = (None, False) if found.failure else (found.aic, candidate == best)
+        yield (*candidate.lengths, candidate.has_intercept, aic, found.failure, is_chosen)

@@ -7,7 +7,8 @@ import pytest
 
 from panelcast.models import sarima
 from panelcast.models.kernels.arima import Arima, difference, is_stable
-from panelcast.models.kernels.arima_fit import MAX_LENGTHS, Estimator, Fit, Order
+from panelcast.models.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
+from panelcast.models.kernels.arima_search import stepwise_search
 from panelcast.operators import history
 from panelcast.plans.forecast import sarima_forecasts
 from panelcast.queries import sarima as queries
@@ -106,21 +107,31 @@ def test_likelihood_is_the_multivariate_normal_density(spark, request, tables):
         assert row.aic == pytest.approx(deviance + 2 * row.n_params, rel=1e-8)
 
 
+def simulated_sample(seed, n_rows):
+    noise, x = np.random.default_rng(seed).normal(size=(2, n_rows))
+    changes = simulate(noise, [0.5, -0.3], [0.4], [0.3], [-0.7]) + 1
+    start = {"slopes": np.zeros(1), "intercept": 0.0}
+    return Sample(12, 0, simulate(changes, seasonal_ar=[1]) + 2 * x, [x], start)
+
+
 def test_estimates_minimise_the_exactly_computed_sum_of_squares():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(1, 250))
-    w = simulate(rng.normal(size=250), [0.5, -0.3], [0.4], [0.3], [-0.7]) + 2 * x[0] + 1
-
-    def squares(point):
-        ar, ma, seasonal_ar, seasonal_ma, weights, (intercept,) = np.split(point, [2, 3, 4, 5, 6])
-        levels = simulate([*[0] * 12, *(w - weights @ x)], seasonal_ar=[1])
-        return np.sum(Arima(12, 0, ar, ma, seasonal_ar, seasonal_ma, intercept).shocks(levels) ** 2)
-
-    fit = Estimator(w, x, 12).fit(Order((2, 1, 1, 1), True), Fit([[]] * 4, [0.0], 0.0))
-    best = np.concatenate([*fit.terms, fit.weights, [fit.intercept]])
-    assert fit.aic == pytest.approx(250 * (math.log(2 * math.pi * squares(best) / 250) + 1) + 16)
-    for step in np.eye(7) * 0.02:
-        assert squares(best) < min(squares(best + step), squares(best - step))
+    sample, order = simulated_sample(1, 262), Order((2, 1, 1, 1), True)
+    ((best, aic, failure),) = estimate([Attempt(sample, order, sample.start)])
+
+    def sigma2(point):
+        return sample.model(order.lengths, point)[2]
+
+    assert failure is None
+    assert aic == pytest.approx(250 * (math.log(2 * math.pi * sigma2(best)) + 1) + 16)
+    assert np.count_nonzero(best) == 7
+    for step in np.eye(len(best))[best != 0] * 0.02:
+        assert sigma2(best) < min(sigma2(best + step), sigma2(best - step))
+
+
+def test_a_search_does_not_depend_on_the_other_series_of_its_batch():
+    samples = [simulated_sample(seed, n) for seed, n in enumerate([30, 100, 139, 140, 300])]
+    for sample, together in zip(samples, stepwise_search(samples), strict=True):
+        np.testing.assert_equal(stepwise_search([sample]), [together])
 
 
 def test_known_coefficients_are_recovered(spark):
