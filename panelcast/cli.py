@@ -22,6 +22,11 @@ def _run(run: Run, data_dir: str) -> None:
     forecast.full_run(run, Sources.read(run.spark, data_dir))
 
 
+def _run_csv(run: Run, data_dir: str) -> None:
+    """Everything, from a folder of CSV files per area instead of from tables."""
+    forecast.full_run(run, Sources.from_csv_files(run.spark, data_dir))
+
+
 def _ingest(run: Run, data_dir: str) -> None:
     """Load and merge raw sources."""
     ingest(run, Sources.read(run.spark, data_dir))
@@ -82,6 +87,7 @@ def _charts(run: Run, data_dir: str) -> None:
 
 _JOBS: dict[str, Callable[[Run, str], None]] = {
     "run": _run,
+    "run-csv": _run_csv,
     "ingest": _ingest,
     "prepare": _prepare,
     "preprocess": _preprocess,

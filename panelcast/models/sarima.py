@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from panelcast.functions import arrays
 from panelcast.functions.numeric import all_of, finite, is_finite, sum_of
 from panelcast.functions.statistics import least_squares, normal_quantile
-from panelcast.models.kernels.arima import Arima
-from panelcast.models.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
-from panelcast.models.kernels.arima_search import NO_TERMS, Tried, best_order, stepwise_search
+from panelcast.kernels.arima import Arima
+from panelcast.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
+from panelcast.kernels.arima_search import NO_TERMS, Tried, best_order, stepwise_search
 from panelcast.operators import forecasts, history
 from panelcast.operators.stationarity import choose_differencing
 from panelcast.operators.tasks import map_series, map_series_together

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.numeric import finite
-from panelcast.models.kernels import boosting
-from panelcast.models.kernels.boosting import Boosting
-from panelcast.models.kernels.forest import LEAF, Forest, recurse, row_by_row
+from panelcast.kernels import boosting
+from panelcast.kernels.boosting import Boosting
+from panelcast.kernels.forest import LEAF, Forest, recurse, row_by_row
 from panelcast.operators import forecasts, history
 from panelcast.operators.tasks import map_series, map_series_together
 from panelcast.spec import INFLATION, FeatureSpec

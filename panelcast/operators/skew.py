@@ -9,9 +9,9 @@ _COPIES_PER_TASK = 8
 
 
 def task_count(spark: SparkSession) -> int:
-    """As many tasks as the session uses for a shuffle, and at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """One task per core or, if the session is set to use more for a shuffle, that many."""
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(shuffle_partitions or 0), spark.sparkContext.defaultParallelism)
 
 
 def join_shared(

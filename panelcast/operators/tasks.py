@@ -34,7 +34,8 @@ def spread(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would give thousands of small series, each of which
     takes many milliseconds to fit, to a single one.
     """
-    return series.repartition(task_count(series.sparkSession), F.xxhash64(F.lit(0), *keys))
+    # By the bare keys, Spark would see that the rows are so partitioned already and do nothing.
+    return series.repartition(task_count(series.sparkSession), F.xxhash64(*keys))
 
 
 def map_series(

@@ -32,7 +32,7 @@ def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observations from the series files, landed in a folder and read from there."""
     folder = storage.scratch_folder(spark, "landed")
     folders.land_series_files(read_table(spark, data_dir, "series_files"), folder)
-    return series_files.records(series_files.parse(folders.read_series_folder(spark, folder)))
+    return series_files.records(series_files.parse(folders.read_landed_files(spark, folder)))
 
 
 def series_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

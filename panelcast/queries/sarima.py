@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import MONTHLY
 from panelcast.functions.numeric import is_finite
+from panelcast.kernels.arima_search import START_LENGTHS
 from panelcast.models import baselines, sarima
-from panelcast.models.kernels.arima_search import START_LENGTHS
 from panelcast.operators import history
 from panelcast.operators.tasks import spread
 from panelcast.plans.forecast import sarima_forecasts, with_sarima_models

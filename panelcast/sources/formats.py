@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from panelcast.sources import storage
 from panelcast.spec import Panel
 
 _CSV_OPTIONS = {
@@ -63,19 +64,23 @@ class ByLabel:
     """One folder of files per lower-cased ``series_label``, read back as ``folder_name``.
 
     Every task writes its own file into each folder, so a label that all areas use is still written
-    in parallel.
+    in parallel. Where accents cannot be written, folder names are percent-encoded.
     """
 
     files: Parquet | Csv
 
     def write(self, rows: DataFrame, path: str) -> None:
-        placed = rows.withColumn("folder_name", F.lower("series_label"))
-        self.files.write(placed, path, "folder_name")
+        name = F.lower("series_label")
+        if not storage.takes_any_name(rows.sparkSession, path):
+            name = F.url_encode(name)
+        self.files.write(rows.withColumn("folder_name", name), path, "folder_name")
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        with_folder = StructType(list(schema)).add("folder_name", StringType())
+        rows = self.files.read(spark, path, StructType(list(schema)).add("folder_name", "string"))
+        if not storage.takes_any_name(spark, path):
+            rows = rows.withColumn("folder_name", F.url_decode("folder_name"))
         # Neither CSV nor a folder name can tell an empty label from a missing one.
-        return self.files.read(spark, path, with_folder).fillna("", ["series_label", "folder_name"])
+        return rows.fillna("", ["series_label", "folder_name"])
 
 
 PARQUET = Parquet()

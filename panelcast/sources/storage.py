@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def takes_any_name(spark: SparkSession, path: str) -> bool:
+    """False for a mounted file system under an ASCII locale, where Java cannot write accents."""
+    is_mounted = qualified(spark, path).startswith("file:")
+    return not is_mounted or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -36,6 +36,10 @@ class Panel:
     time: str = "month_start"
     step: Step = MONTHLY
 
+    def __post_init__(self) -> None:
+        if not self.keys:
+            raise ValueError("A panel needs a key column; give a single series a constant one")
+
     def by(self, time: str) -> Self:
         """The same series, ordered by another column."""
         return replace(self, time=time)

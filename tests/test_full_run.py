@@ -14,7 +14,7 @@ from panelcast.queries.features_sql import COMPLETE_FEATURES, FEATURES_FROM_SOUR
 from panelcast.queries.levels_sql import PROCESSED_LEVELS
 from panelcast.sources.model_store import load_models
 from panelcast.sources.results import load_issued_results, load_run_results
-from tests.builders import rates, row_set
+from tests.builders import column, month, rates, row_set
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -68,6 +68,21 @@ def test_charts_are_drawn_from_the_saved_results(spark, output_dir, tmp_path, mo
     assert count("history_chart", "indicator_name = 'yoy_growth'") > modelled.sum()
 
 
+def test_a_single_area_is_forecast_from_plain_csv_files(spark, tmp_path):
+    """Prices rise by 4% a year. The policy rate ends first, so the forecast starts after it."""
+    series = {"cpi": 100 * 1.04 ** (np.arange(90) / 12), "policy_rate": [5, 6, 6, 7, 5] * 15}
+    area = tmp_path / "files" / "1"
+    area.mkdir(parents=True)
+    for name, values in series.items():
+        lines = [f"{month(i)},{value}" for i, value in enumerate(values)]
+        (area / f"{name}.csv").write_text("\n".join(["Date,Value", *lines]))
+    main(["run-csv", "--input", str(area.parent), "--output", str(tmp_path / "output")])
+    forecasts = load_run_results(spark, str(tmp_path / "output")).forecasts
+    assert column(forecasts, "month_start") == [month(i) for i in range(75, 87)]
+    for name in ("sarima_forecast", "trees_forecast"):
+        assert column(forecasts, name) == pytest.approx([4] * 12)
+
+
 @pytest.mark.parametrize(
     ("job", "written", "statement"),
     [("preprocess", "processed", PROCESSED_LEVELS), ("features", "features", COMPLETE_FEATURES)],

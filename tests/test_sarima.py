@@ -5,10 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from panelcast.kernels.arima import Arima, difference, is_stable
+from panelcast.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
+from panelcast.kernels.arima_search import stepwise_search
 from panelcast.models import sarima
-from panelcast.models.kernels.arima import Arima, difference, is_stable
-from panelcast.models.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
-from panelcast.models.kernels.arima_search import stepwise_search
 from panelcast.operators import history
 from panelcast.plans.forecast import sarima_forecasts
 from panelcast.queries import sarima as queries

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.kernels import boosting
+from panelcast.kernels.boosting import Boosting
+from panelcast.kernels.forest import Forest, recurse
 from panelcast.models import trees
-from panelcast.models.kernels import boosting
-from panelcast.models.kernels.boosting import Boosting
-from panelcast.models.kernels.forest import Forest, recurse
 from panelcast.operators import history
 from panelcast.operators.features import complete_features, next_step_features
 from panelcast.queries.trees import trees_fit_per_area
