@@ -2,8 +2,11 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from panelcast.operators import metrics, views
 from panelcast.plans import evaluate, forecast, prepare
 from panelcast.plans.ingest import Sources, ingest
@@ -101,14 +104,28 @@ _JOBS: dict[str, Callable[[Run, str], None]] = {
 }
 
 
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        query = pkgutil.resolve_name(f"panelcast.queries.{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise argparse.ArgumentTypeError(f"there is no query {name}")
+    return query
+
+
 def _parser() -> argparse.ArgumentParser:
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--input", required=True, help="the folder of input tables")
+    folders.add_argument("--output", required=True, help="the folder to write tables to")
+    folders.add_argument("--run-id", help="give the id of a stopped run to resume it")
+
     parser = argparse.ArgumentParser("panelcast", description="Forecast many series with Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, job in _JOBS.items():
-        options = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.add_argument("--input", required=True, help="the folder of input tables")
-        options.add_argument("--output", required=True, help="the folder to write tables to")
-        options.add_argument("--run-id", help="give the id of a stopped run to resume it")
+        jobs.add_parser(name, parents=[folders], help=job.__doc__, description=job.__doc__)
+    query = jobs.add_parser("query", parents=[folders], help="Save a ready-made query's result.")
+    query.add_argument("query", type=_find_query, help="its module and name: levels.ragged_edges")
     return parser
 
 
@@ -119,4 +136,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("panelcast").setLevel(logging.INFO)
     run = Run(get_session(), arguments.output, arguments.run_id)
     logger.info("Starting job %s as run %s", arguments.job, run.run_id)
-    _JOBS[arguments.job](run, arguments.input)
+    if arguments.job == "query":
+        run.table(arguments.query.__name__, arguments.query(run.spark, arguments.input))
+    else:
+        _JOBS[arguments.job](run, arguments.input)

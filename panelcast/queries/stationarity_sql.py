@@ -1,4 +1,31 @@
-"""What the choice of differencing returns, stated in DuckDB SQL."""
+"""What the stationarity queries without a lag search return, stated in DuckDB SQL."""
+
+from panelcast.queries.levels_sql import PROCESSED_LEVELS
+
+# DuckDB has no normal distribution, so its density is integrated from 0 to z by Simpson's rule.
+_NORMAL_CDF = """
+0.5 + z / 12000 / sqrt(2 * pi()) * list_sum([
+    exp(-pow(z * i / 4000, 2) / 2) * if(i % 4000 = 0, 1, 2 + 2 * (i % 2)) FOR i IN range(4001)])"""
+
+UNIT_ROOT_TESTS = f"""
+WITH pairs AS (
+    SELECT area_id, transform_name, y,
+           lag(y) OVER (PARTITION BY area_id, transform_name ORDER BY month_start) AS previous
+    FROM ({PROCESSED_LEVELS}) UNPIVOT (y FOR transform_name IN (cpi, mom_growth, yoy_growth))
+), fits AS (
+    SELECT area_id, transform_name, count(*) AS n_values, corr(y - previous, previous) AS r,
+           if(min(previous) < max(previous), regr_slope(y - previous, previous), NULL) AS slope
+    FROM pairs GROUP BY ALL HAVING count(*) > 10
+), ratios AS (
+    SELECT *, if(slope IS NULL, NULL, r * sqrt((n_values - 3) / (1 - r * r))) AS tau,
+           if(tau <= -1.61, 2.1659 + 1.4412 * tau + 0.038269 * tau ^ 2,
+              1.7339 + 0.93202 * tau - 0.12745 * tau ^ 2 - 0.010368 * tau ^ 3) AS z
+    FROM fits
+)
+SELECT area_id, transform_name, n_values, slope, tau AS statistic,
+       CASE WHEN tau < -18.83 THEN 0 WHEN tau > 2.74 THEN 1 ELSE {_NORMAL_CDF} END AS p_value,
+       p_value <= 0.05 AS is_stationary
+FROM ratios"""
 
 DIFFERENCING_ORDERS = """
 WITH known AS (

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code compiles slowly and anew for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

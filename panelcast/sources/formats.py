@@ -64,7 +64,7 @@ class ByLabel:
     """One folder of files per lower-cased ``series_label``, read back as ``folder_name``.
 
     Every task writes its own file into each folder, so a label that all areas use is still written
-    in parallel. Where accents cannot be written, folder names are percent-encoded.
+    in parallel. Where accents cannot be written, names that have any are percent-encoded.
     """
 
     files: Parquet | Csv
@@ -72,13 +72,14 @@ class ByLabel:
     def write(self, rows: DataFrame, path: str) -> None:
         name = F.lower("series_label")
         if not storage.takes_any_name(rows.sparkSession, path):
-            name = F.url_encode(name)
+            is_ascii = F.length(name) == F.octet_length(name)
+            name = F.when(is_ascii, name).otherwise(F.url_encode(name))
         self.files.write(rows.withColumn("folder_name", name), path, "folder_name")
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         rows = self.files.read(spark, path, StructType(list(schema)).add("folder_name", "string"))
         if not storage.takes_any_name(spark, path):
-            rows = rows.withColumn("folder_name", F.url_decode("folder_name"))
+            rows = rows.withColumn("folder_name", F.lower("series_label"))
         # Neither CSV nor a folder name can tell an empty label from a missing one.
         return rows.fillna("", ["series_label", "folder_name"])
 

@@ -11,7 +11,7 @@ from panelcast.plans.ingest import Sources
 from panelcast.plans.run import Run
 from panelcast.queries.dashboard import result_availability
 from panelcast.queries.features_sql import COMPLETE_FEATURES, FEATURES_FROM_SOURCES
-from panelcast.queries.levels_sql import PROCESSED_LEVELS
+from panelcast.queries.levels_sql import INDICATOR_SPANS, PROCESSED_LEVELS
 from panelcast.sources.model_store import load_models
 from panelcast.sources.results import load_issued_results, load_run_results
 from tests.builders import column, month, rates, row_set
@@ -85,11 +85,15 @@ def test_a_single_area_is_forecast_from_plain_csv_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "written", "statement"),
-    [("preprocess", "processed", PROCESSED_LEVELS), ("features", "features", COMPLETE_FEATURES)],
-    ids=["preprocess", "features"],
+    [
+        ("preprocess", "processed", PROCESSED_LEVELS),
+        ("features", "features", COMPLETE_FEATURES),
+        ("query levels.ragged_edges", "ragged_edges", INDICATOR_SPANS),
+    ],
+    ids=["preprocess", "features", "query"],
 )
-def test_a_stage_runs_alone(spark, tiny_dir, tmp_path, job, written, statement):
-    main([job, "--input", tiny_dir, "--output", str(tmp_path)])
+def test_a_step_runs_alone(spark, tiny_dir, tmp_path, job, written, statement):
+    main([*job.split(), "--input", tiny_dir, "--output", str(tmp_path)])
     assert_same_rows(spark.read.parquet(str(tmp_path / written)), run_sql(statement, tiny_dir))
 
 
