@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
+from panelcast.functions.numeric import finite
 
 METRIC_NAMES = ("mae", "rmse", "mape")
 _TIE = 1e-9
+# Errors whose squares overflow are measured in this unit instead.
+_HUGE_UNIT = 2.0**600
 
 
 def forecast_error() -> Column:
@@ -28,8 +31,9 @@ def score(pairs: DataFrame, groups: Sequence[str], *others: Column) -> DataFrame
     """MAE, RMSE and MAPE per group, after any ``others`` aggregates. Takes a stream."""
     error = forecast_error()
     mae = F.avg(F.abs(error))
-    # The two are equal when all errors are of one size, and rounding must not then reverse them.
-    rmse = F.greatest(F.sqrt(F.avg(error * error)), mae)
+    plain, in_units = (F.sqrt(F.avg(size * size)) for size in (error, error / _HUGE_UNIT))
+    # Both are equal when all errors are of one size, and rounding must not then reverse them.
+    rmse = F.greatest(F.coalesce(finite(plain), in_units * _HUGE_UNIT), mae)
     return pairs.groupBy(*groups).agg(
         *others, mae.alias("mae"), rmse.alias("rmse"), F.avg(percent_error()).alias("mape")
     )

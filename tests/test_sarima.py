@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from panelcast.kernels import arima_fit
 from panelcast.kernels.arima import Arima, difference, is_stable
 from panelcast.kernels.arima_fit import MAX_LENGTHS, Attempt, Order, Sample, estimate
 from panelcast.kernels.arima_search import stepwise_search
@@ -215,3 +216,22 @@ def test_the_audit_explains_every_choice(spark, data_dir, chosen_models):
             (best,) = tried[tried.is_chosen].to_dict("records")
             assert best["aic"] == model.aic == tried.aic.min()
             assert [best[name] for name in orders] == [len(model[name]) for name in sarima.TERMS]
+
+
+def test_every_later_attempt_neighbours_an_order_that_was_the_best(spark, data_dir):
+    audit = queries.sarimax_search_audit(spark, data_dir).toArrow().to_pandas()
+    shape = [*(f"{name}_order" for name in sarima.TERMS), "has_intercept"]
+    for _, tried in audit.sort_values("attempt_no").groupby("area_id"):
+        orders, aics = tried[shape].to_numpy(int), tried.aic.fillna(math.inf).to_numpy()
+        leaders = [aics[:count].argmin() for count in range(1, len(aics))]
+        for count, order in enumerate(orders[1:], 1):
+            moves = np.maximum.reduceat(np.abs(orders[leaders[:count]] - order), [0, 2, 4], axis=1)
+            assert 1 in moves.sum(axis=1)
+    assert set(audit.failure.dropna()) <= {"too_few_rows", "no_variation"}
+
+
+def test_a_fit_that_is_cut_short_is_no_success(monkeypatch):
+    sample = simulated_sample(1, 262)
+    monkeypatch.setattr(arima_fit, "_MAX_STEPS", 2)
+    (fit,) = estimate([Attempt(sample, Order((2, 1, 1, 1), True), sample.start)])
+    assert (fit.failure, fit.aic) == ("not_converged", math.inf)
