@@ -1,6 +1,7 @@
 """The command line: ``python -m panelcast <job> --input <folder> --output <folder>``."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -16,18 +17,19 @@ from panelcast.sources.formats import CSV
 from panelcast.sources.model_store import load_models
 from panelcast.sources.results import load_run_results
 from panelcast.sources.tables import read_as_stored, read_table
+from panelcast.spec import ALPHA, HORIZON, MODEL_NAMES, TRAIN_SHARE
 
 logger = logging.getLogger(__name__)
 
 
-def _run(run: Run, data_dir: str) -> None:
+def _run(run: Run, data_dir: str, *, horizon: int, share: float, alpha: float) -> None:
     """Everything, from raw sources to saved forecasts, metrics and models."""
-    forecast.full_run(run, Sources.read(run.spark, data_dir))
+    forecast.full_run(run, Sources.read(run.spark, data_dir), horizon, share, alpha)
 
 
-def _run_csv(run: Run, data_dir: str) -> None:
+def _run_csv(run: Run, data_dir: str, *, horizon: int, share: float, alpha: float) -> None:
     """Everything, from a folder of CSV files per area instead of from tables."""
-    forecast.full_run(run, Sources.from_csv_files(run.spark, data_dir))
+    forecast.full_run(run, Sources.from_csv_files(run.spark, data_dir), horizon, share, alpha)
 
 
 def _ingest(run: Run, data_dir: str) -> None:
@@ -52,43 +54,75 @@ def _prepare_levels(run: Run, data_dir: str) -> None:
 
 def _features(run: Run, data_dir: str) -> None:
     """Turn area_rates into feature rows."""
-    prepare.features_from_rates(run, read_as_stored(run.spark, data_dir, "area_rates"))
+    prepare.features_from_rates(run, _rates(run, data_dir))
 
 
-def _holdout(run: Run, data_dir: str) -> None:
-    """Score both models on the last fifth of area_rates."""
-    forecast.score_holdout(run, read_as_stored(run.spark, data_dir, "area_rates"))
+def _holdout(run: Run, data_dir: str, *, share: float) -> None:
+    """Score both models on the last months of area_rates."""
+    forecast.score_holdout(run, _rates(run, data_dir), share=share)
 
 
-def _backtest(run: Run, data_dir: str) -> None:
-    """Score both models on area_rates from successive yearly origins."""
-    features = prepare.features_from_rates(run, read_as_stored(run.spark, data_dir, "area_rates"))
-    run.table("backtest", evaluate.backtest(features), CSV)
+def _backtest(run: Run, data_dir: str, *, horizon: int, share: float) -> None:
+    """Score both models on area_rates from successive origins."""
+    features = prepare.features_from_rates(run, _rates(run, data_dir))
+    run.table("backtest", evaluate.backtest(features, share=share, horizon=horizon), CSV)
 
 
-def _forecast(run: Run, data_dir: str) -> None:
-    """Fit and save both models on area_rates, and forecast twelve months."""
-    forecast.forecast_ahead(run, read_as_stored(run.spark, data_dir, "area_rates"))
+def _forecast(run: Run, data_dir: str, *, horizon: int, alpha: float) -> None:
+    """Fit and save both models on area_rates, and forecast the next months."""
+    forecast.forecast_ahead(run, _rates(run, data_dir), horizon=horizon, alpha=alpha)
 
 
-def _reforecast(run: Run, data_dir: str) -> None:
+def _reforecast(run: Run, data_dir: str, *, horizon: int, alpha: float) -> None:
     """Forecast area_rates with the models that the output folder holds, without refitting."""
-    features = prepare.features_from_rates(run, read_as_stored(run.spark, data_dir, "area_rates"))
-    forecast.publish_forecasts(run, features, load_models(run.spark, run.folder))
+    models = load_models(run.spark, run.path("models"))
+    features = prepare.features_from_rates(run, _rates(run, data_dir))
+    forecast.publish_forecasts(run, features, models, horizon=horizon, alpha=alpha)
 
 
-def _charts(run: Run, data_dir: str) -> None:
-    """Write the rows of every chart, taking the output of the run job as input."""
+def _charts(run: Run, data_dir: str, *, models: Sequence[str], indicators: Sequence[str]) -> None:
+    """Write the rows of the charts, taking the output of the run job as input."""
     results = load_run_results(run.spark, data_dir)
+    shown = [name for name in MODEL_NAMES if name in models]
+    charts = {name: views.CHARTS[name] for name in indicators}
     run.stage(
-        history_chart=Output(views.indicator_rows(results.history), CSV),
-        forecast_chart=Output(views.forecast_chart(results.history, results.forecasts), CSV),
-        band_outlines=Output(views.band_outline(results.forecasts), CSV),
+        history_chart=Output(views.indicator_rows(results.history, charts), CSV),
+        forecast_chart=Output(views.forecast_chart(results.history, results.forecasts, shown), CSV),
+        band_outlines=Output(views.band_outline(results.forecasts, shown), CSV),
         best_models=Output(metrics.flag_best(results.metrics, ["area_id"]), CSV),
     )
 
 
-_JOBS: dict[str, Callable[[Run, str], None]] = {
+def _rates(run: Run, data_dir: str) -> DataFrame:
+    return read_as_stored(run.spark, data_dir, "area_rates")
+
+
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number from 1 up")
+    return int(text)
+
+
+def _fraction(text: str) -> float:
+    if not 0 < float(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} does not lie between 0 and 1")
+    return float(text)
+
+
+def _some_of(names: Sequence[str], purpose: str) -> dict:
+    return {"nargs": "+", "choices": names, "default": names, "help": purpose}
+
+
+# A job is offered the options that it has keyword-only parameters for.
+_OPTIONS = {
+    "horizon": {"type": _count, "default": HORIZON, "help": "the number of months to forecast"},
+    "share": {"type": _fraction, "default": TRAIN_SHARE, "help": "the share of months to train on"},
+    "alpha": {"type": _fraction, "default": ALPHA, "help": "1 - the level of ARIMA intervals"},
+    "models": _some_of(MODEL_NAMES, "the models to draw"),
+    "indicators": _some_of(list(views.CHARTS), "the indicators to draw"),
+}
+
+_JOBS: dict[str, Callable[..., None]] = {
     "run": _run,
     "run-csv": _run_csv,
     "ingest": _ingest,
@@ -123,7 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("panelcast", description="Forecast many series with Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, job in _JOBS.items():
-        jobs.add_parser(name, parents=[folders], help=job.__doc__, description=job.__doc__)
+        own = jobs.add_parser(name, parents=[folders], help=job.__doc__, description=job.__doc__)
+        for option in inspect.getfullargspec(job).kwonlyargs:
+            own.add_argument(f"--{option}", **_OPTIONS[option])
     query = jobs.add_parser("query", parents=[folders], help="Save a ready-made query's result.")
     query.add_argument("query", type=_find_query, help="its module and name: levels.ragged_edges")
     return parser
@@ -139,4 +175,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.job == "query":
         run.table(arguments.query.__name__, arguments.query(run.spark, arguments.input))
     else:
-        _JOBS[arguments.job](run, arguments.input)
+        job = _JOBS[arguments.job]
+        options = inspect.getfullargspec(job).kwonlyargs
+        job(run, arguments.input, **{name: getattr(arguments, name) for name in options})

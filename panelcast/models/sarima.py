@@ -6,7 +6,7 @@ struct of regression ``weights`` that is null for unused regressors, and the sho
 only the recursions and their optimisation run in NumPy.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from panelcast.kernels.arima_search import NO_TERMS, Tried, best_order, stepwise
 from panelcast.operators import forecasts, history
 from panelcast.operators.stationarity import choose_differencing
 from panelcast.operators.tasks import map_series, map_series_together
-from panelcast.spec import INFLATION, FeatureSpec
+from panelcast.spec import ALPHA, INFLATION, FeatureSpec
 
 TERMS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 MODEL_FIELDS = ("diff_order", *TERMS, "intercept", "weights", "sigma2")
@@ -29,6 +29,10 @@ MODEL_FIELDS = ("diff_order", *TERMS, "intercept", "weights", "sigma2")
 _CANDIDATES = """array<struct<
     ar_order: int, ma_order: int, seasonal_ar_order: int, seasonal_ma_order: int,
     has_intercept: boolean, aic: double, failure: string, is_chosen: boolean>>"""
+_EXTENSION = "path array<double>, variance_factor array<double>"
+
+# The numbers of terms, the coefficients, and further columns to report.
+_Outcome = tuple[Sequence[int], np.ndarray, dict]
 
 
 def seasonal_regression(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
@@ -57,48 +61,47 @@ def order_of(model: Column) -> Column:
     return arrays.record({**kept, "has_intercept": model["intercept"] != 0})
 
 
-def fit(series: DataFrame, template: Column, spec: FeatureSpec = INFLATION) -> DataFrame:
-    """Estimate the template's order as ``sarima``; ``is_fallback`` marks where that failed."""
+def fit(
+    series: DataFrame, template: Column, spec: FeatureSpec = INFLATION, *, ahead: bool = False
+) -> DataFrame:
+    """Estimate the template's order as ``sarima``; ``is_fallback`` marks where that failed.
+
+    With ``ahead``, the same pass trades the history for what :func:`forecast_rows` needs.
+    """
 
-    def fit_templates(samples: list[dict], templates: list[dict]) -> Iterator[dict]:
+    def fit_templates(samples: list[Sample], templates: list[dict]) -> Iterator[_Outcome]:
         attempts = list(map(_attempt, samples, templates))
         for (sample, wanted, _), found in zip(attempts, estimate(attempts), strict=True):
             point = sample.start if found.failure else found.coefficients
-            model = _model(sample, wanted.lengths, point, spec)
-            yield {"sarima": model, "is_fallback": bool(found.failure)}
-
-    return map_series_together(
-        seasonal_regression(series, spec),
-        fit_templates,
-        {"samples": _sample(template["diff_order"], spec), "templates": template},
-        returns=f"sarima {_model_type(spec)}, is_fallback boolean",
-        drop=["regression", "sarima", "is_fallback", "candidates"],
-    )
+            yield wanted.lengths, point, {"is_fallback": bool(found.failure)}
+
+    arguments = {"samples": _sample(template["diff_order"], spec), "templates": template}
+    return _estimate(series, fit_templates, arguments, "is_fallback boolean", spec, ahead)
 
 
-def search(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+def search(series: DataFrame, spec: FeatureSpec = INFLATION, *, ahead: bool = False) -> DataFrame:
     """Choose and estimate each series' order; adds ``sarima`` and the ``candidates`` tried.
 
-    A series for which every candidate fails gets its seasonal regression, with no terms.
+    A series for which every candidate fails gets its seasonal regression, with no terms. ``ahead``
+    is as in :func:`fit`.
     """
 
-    def choose_orders(samples: list[dict]) -> Iterator[dict]:
-        prepared = [Sample(**sample) for sample in samples]
-        for sample, tried in zip(prepared, stepwise_search(prepared), strict=True):
+    def choose_orders(samples: list[Sample]) -> Iterator[_Outcome]:
+        for tried in stepwise_search(samples):
             best = best_order(tried)
             lengths = NO_TERMS if tried[best].failure else best.lengths
-            model = _model(sample, lengths, tried[best].coefficients, spec)
-            yield {"sarima": model, "candidates": list(_candidates(tried, best))}
+            yield lengths, tried[best].coefficients, {"candidates": list(_candidates(tried, best))}
 
     slopes = [F.col("regression.slopes")[place] for place in range(len(spec.regressors))]
     differencing = choose_differencing(_net_of_regressors(slopes, spec), spec.panel.step.season)
-    return map_series_together(
-        seasonal_regression(series, spec),
-        choose_orders,
-        {"samples": _sample(differencing["diff_order"], spec)},
-        returns=f"sarima {_model_type(spec)}, candidates {_CANDIDATES}",
-        drop=["regression"],
-    )
+    arguments = {"samples": _sample(differencing["diff_order"], spec)}
+    return _estimate(series, choose_orders, arguments, f"candidates {_CANDIDATES}", spec, ahead)
+
+
+def fallbacks(searched: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+    """The series that no order fitted in :func:`search`, with the ``failure`` of the first."""
+    unfitted = searched.where(~F.array_contains("candidates.is_chosen", True))
+    return unfitted.select(*spec.panel.keys, F.col("candidates")[0]["failure"].alias("failure"))
 
 
 def attach(series: DataFrame, models: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
@@ -171,29 +174,64 @@ def likelihood(series: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     return scored.withColumn("aic", (F.col("n_params") - F.col("log_likelihood")) * 2)
 
 
-def forecast(series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = 0.05) -> DataFrame:
+def forecast(series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = ALPHA) -> DataFrame:
     """One row per ``future`` period, with its forecast and its ``1 - alpha`` interval."""
+    extended = map_series(
+        series,
+        lambda model, net, horizon: _extension(Arima(**model), net, horizon),
+        {**_recursion(spec), "horizon": F.size("future")},
+        returns=_EXTENSION,
+        drop=["history", "candidates"],
+    )
+    return forecast_rows(extended, spec, alpha)
 
-    def extend(model: dict, net: np.ndarray, horizon: int) -> dict:
-        path, variance_factor = Arima(**model).forecast(net, horizon)
-        return {"path": path, "variance_factor": variance_factor}
 
+def forecast_rows(
+    extended: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = ALPHA
+) -> DataFrame:
+    """The rows of :func:`forecast` from series that were fitted ``ahead``."""
     effects = F.transform("future", lambda period: _effect(period, _weights(spec), spec))
     sigma = F.sqrt(F.when(F.col("sarima.sigma2") >= 0, F.col("sarima.sigma2")))
-    extended = map_series(
-        series.withColumns({"effect": effects, "sigma": sigma}),
-        extend,
-        {**_recursion(spec), "horizon": F.size("future")},
-        returns="path array<double>, variance_factor array<double>",
-        drop=["history", "sarima", "candidates", "is_fallback"],
-    )
+    weighed = extended.withColumns({"effect": effects, "sigma": sigma})
     parts = ["path", "effect", "variance_factor"]
-    periods = history.unpack(extended, "future", parts)
+    periods = history.unpack(weighed.drop("sarima", "candidates", "is_fallback"), "future", parts)
     points = periods.withColumn("forecast", F.col("path") + F.col("effect"))
     half_width = F.col("sigma") * F.sqrt("variance_factor") * normal_quantile(1 - alpha / 2)
     return forecasts.add_band(points, half_width).drop("sigma", *parts, *spec.regressors)
 
 
+def _estimate(
+    series: DataFrame,
+    solve: Callable[..., Iterator[_Outcome]],
+    arguments: dict[str, Column],
+    details: str,
+    spec: FeatureSpec,
+    ahead: bool,
+) -> DataFrame:
+    def compute(samples: list[dict], horizons: Sequence = (), **others: list) -> Iterator[dict]:
+        prepared = [Sample(**sample) for sample in samples]
+        for place, (lengths, point, found) in enumerate(solve(prepared, **others)):
+            arima, weights, sigma2 = prepared[place].model(lengths, point)
+            by_regressor = dict(zip(spec.regressors, weights, strict=True))
+            if ahead:
+                found |= _extension(arima, prepared[place].net(point), horizons[place])
+            yield {"sarima": {**vars(arima), "weights": by_regressor, "sigma2": sigma2}, **found}
+
+    returns = [f"sarima {_model_type(spec)}", details]
+    replaced = ["regression", "sarima", "is_fallback", "candidates"]
+    if ahead:
+        arguments = {**arguments, "horizons": F.size("future")}
+        returns.append(_EXTENSION)
+        replaced.append("history")
+    regressed = seasonal_regression(series, spec)
+    return map_series_together(regressed, compute, arguments, ", ".join(returns), replaced)
+
+
+def _extension(arima: Arima, net: np.ndarray, horizon: int) -> dict:
+    path, variance_factor = arima.forecast(net, horizon)
+    return {"path": path, "variance_factor": variance_factor}
+
+
 def _weights(spec: FeatureSpec) -> list[Column]:
     return [F.col("sarima.weights")[name] for name in spec.regressors]
 
@@ -236,18 +274,12 @@ def _model_type(spec: FeatureSpec) -> str:
         diff_order: int, {terms}, intercept: double, weights: struct<{weights}>, sigma2: double>"""
 
 
-def _attempt(arguments: dict, template: dict) -> Attempt:
-    sample, terms = Sample(**arguments), [template[name] for name in TERMS]
+def _attempt(sample: Sample, template: dict) -> Attempt:
+    terms = [template[name] for name in TERMS]
     wanted = Order(tuple(map(len, terms)), template["has_intercept"])
     return Attempt(sample, wanted, sample.start_at(terms))
 
 
-def _model(sample: Sample, lengths: Sequence[int], point: np.ndarray, spec: FeatureSpec) -> dict:
-    arima, weights, sigma2 = sample.model(lengths, point)
-    by_regressor = dict(zip(spec.regressors, weights, strict=True))
-    return {**vars(arima), "weights": by_regressor, "sigma2": sigma2}
-
-
 def _candidates(tried: Tried, best: Order) -> Iterator[tuple]:
     for candidate, found in tried.items():
         aic, is_chosen = (None, False) if found.failure else (found.aic, candidate == best)

@@ -25,6 +25,7 @@ _NODE_FIELDS = ("tree_no", "node_no", "input_no", "threshold", "leaf_value")
 _MODEL_TYPE = """struct<
     tree_no: array<int>, node_no: array<int>, input_no: array<int>,
     threshold: array<double>, leaf_value: array<double>>"""
+_EXTENSION = "forecast array<double>, residual_std double"
 
 
 def fit(
@@ -33,12 +34,57 @@ def fit(
     """Train a model ``trees`` on each series' own history. Nothing in the training is random."""
 
     def grow(inputs: list, labels: list) -> list[dict]:
-        matrices = [np.array(rows) for rows in inputs]
-        return [{"trees": nodes} for nodes in boosting.fit(matrices, labels, settings)]
+        return [{"trees": nodes} for nodes in _grow(inputs, labels, settings)]
 
     return map_series_together(series, grow, _training_set(spec), returns=f"trees {_MODEL_TYPE}")
 
 
+def fit_ahead(
+    series: DataFrame,
+    spec: FeatureSpec = INFLATION,
+    settings: Boosting = BOOSTING,
+    *,
+    points_only: bool = False,
+) -> DataFrame:
+    """Train like :func:`fit`, and in the same pass trade the history for its :func:`forecast_rows`.
+
+    With ``points_only`` there is no band, and the models never leave the task that grew them.
+    """
+
+    def grow_and_extend(recent: list, known: list, inputs: list, labels: list) -> Iterator[dict]:
+        tables = _grow(inputs, labels, settings)
+        forests = [Forest.from_nodes(**table) for table in tables]
+        for place, path in enumerate(recurse(row_by_row(forests), spec, recent, known)):
+            if points_only:
+                yield {"forecast": path}
+            else:
+                in_sample = _in_sample(forests[place], inputs[place], labels[place])
+                yield {"forecast": path, "trees": tables[place], **in_sample}
+
+    arguments = {**_recursion(spec), **_training_set(spec)}
+    returns = _EXTENSION if points_only else f"{_EXTENSION}, trees {_MODEL_TYPE}"
+    return map_series_together(series, grow_and_extend, arguments, returns, drop=["history"])
+
+
+def fitted_values(
+    series: DataFrame, spec: FeatureSpec = INFLATION, settings: Boosting = BOOSTING
+) -> DataFrame:
+    """One row per period, with its target and a new model's ``fitted`` and ``residual_std``."""
+
+    def grow_and_apply(inputs: list, labels: list) -> Iterator[dict]:
+        forests = (Forest.from_nodes(**table) for table in _grow(inputs, labels, settings))
+        return map(_in_sample, forests, inputs, labels)
+
+    fitted = map_series_together(
+        series.withColumn("periods", history.fields([spec.panel.time, spec.target])),
+        grow_and_apply,
+        _training_set(spec),
+        returns="fitted array<double>, residual_std double",
+        drop=["history"],
+    )
+    return history.unpack(fitted, "periods", ["fitted"])
+
+
 def from_table(nodes: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
     """One row per stored model. The number and depth of its trees bound its size."""
     place = F.col("place")
@@ -114,30 +160,44 @@ def forecast(
         own = [Forest.from_nodes(**table) for table in nodes]
         paths = recurse(row_by_row(own) if own else shared.predict, spec, recent, known)
         for place, path in enumerate(paths):
-            spread = None
+            result = {"forecast": path}
             if band:
                 model = own[place] if own else shared
-                fitted = model.predict(np.column_stack(past["inputs"][place]))
-                spread = np.std(past["labels"][place] - fitted)
-            yield {"forecast": path, "residual_std": spread}
+                result |= _in_sample(model, past["inputs"][place], past["labels"][place])
+            yield result
 
     arguments = {
-        "recent": F.slice(history.values(spec.target), -spec.memory, spec.memory),
-        "known": _known_inputs(spec),
+        **_recursion(spec),
         **({"nodes": F.col("trees")} if shared is None else {}),
         **(_training_set(spec) if band else {}),
     }
-    extended = map_series_together(
-        series,
-        extend,
-        arguments,
-        returns="forecast array<double>, residual_std double",
-        drop=["history", "trees"],
-    )
-    points = history.unpack(extended, "future", ["forecast"]).drop(*spec.regressors)
+    extended = map_series_together(series, extend, arguments, _EXTENSION, ["history", "trees"])
+    return forecast_rows(extended, spec)
+
+
+def forecast_rows(extended: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+    """The rows of :func:`forecast` from the series that :func:`fit_ahead` gives."""
+    points = history.unpack(extended.drop("trees"), "future", ["forecast"]).drop(*spec.regressors)
     return forecasts.add_residual_band(points, "residual_std").drop("residual_std")
 
 
+def _grow(inputs: list, labels: list, settings: Boosting) -> list[dict]:
+    return list(boosting.fit([np.array(rows) for rows in inputs], labels, settings))
+
+
+def _in_sample(model: Forest, inputs: list, labels: np.ndarray) -> dict:
+    fitted = model.predict(np.column_stack(inputs))
+    # Scaling by a power of two is exact, and keeps the squares of huge residuals finite.
+    _, exponent = np.frexp(np.abs(labels - fitted).max())
+    deviation = np.ldexp(np.std(np.ldexp(labels - fitted, -exponent)), exponent)
+    return {"fitted": fitted, "residual_std": deviation}
+
+
+def _recursion(spec: FeatureSpec) -> dict[str, Column]:
+    recent = F.slice(history.values(spec.target), -spec.memory, spec.memory)
+    return {"recent": recent, "known": _known_inputs(spec)}
+
+
 def _training_set(spec: FeatureSpec) -> dict[str, Column]:
     return {"inputs": history.matrix(spec.inputs), "labels": history.values(spec.target)}
 

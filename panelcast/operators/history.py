@@ -6,11 +6,13 @@ both. Splitting into folds is then slicing, and a model joins its series one to
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
+from panelcast.operators.skew import task_count
 from panelcast.spec import HORIZON, INFLATION, MIN_ROWS_TO_MODEL, FeatureSpec, Panel
 
 # What a model may assume about future regressors: what then happened, or their last values.
@@ -37,6 +39,14 @@ def pack_features(
     return pack(features, spec.panel, [*spec.measures, *spec.inputs], min_rows)
 
 
+def pack_for_fitting(features: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
+    """:func:`pack_features` in one shuffle that also deals the series out to all cores."""
+    hashed = features.withColumn("_turn", F.xxhash64(*spec.panel.keys))
+    dealt = hashed.repartition(task_count(features.sparkSession), "_turn")
+    by_turn = replace(spec.panel, keys=("_turn", *spec.panel.keys))
+    return pack_features(dealt, replace(spec, panel=by_turn)).drop("_turn")
+
+
 def values(name: str, periods: str = "history") -> Column:
     """One field of all periods, as an array."""
     return F.col(periods)[name]

@@ -3,6 +3,7 @@
 import logging
 import re
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ class Output(NamedTuple):
     format: TableFormat = PARQUET
 
 
+# Fills the folder that it is given with something other than a single table.
+Export = Callable[[str], None]
+
+
 class Run:
     """Writes a job's stages to ``folder``, one subfolder per table.
 
@@ -46,13 +51,13 @@ class Run:
         """The folder of one of the run's tables."""
         return f"{self.folder}/{table}"
 
-    def stage(self, **tables: DataFrame | Output) -> dict[str, DataFrame]:
+    def stage(self, **tables: DataFrame | Output | Export) -> dict[str, DataFrame]:
         """Write side by side those tables that the run has not finished, and read all back.
 
         Once a stage had to write anything, all later ones are written in full, since they may rest
-        on its old content.
+        on its old content. Exports are resumed like tables, but not read back.
         """
-        outputs = {name: t if isinstance(t, Output) else Output(t) for name, t in tables.items()}
+        outputs = {name: Output(t) if isinstance(t, DataFrame) else t for name, t in tables.items()}
         pending = [name for name in outputs if self.written or not self._is_finished(name)]
         side_by_side(self.spark, lambda name: self._write(name, outputs[name]), pending)
         self.written.extend(pending)
@@ -62,18 +67,22 @@ class Run:
         return {
             name: output.format.read(self.spark, self.path(name), output.rows.schema)
             for name, output in outputs.items()
+            if isinstance(output, Output)
         }
 
     def table(self, name: str, rows: DataFrame, table_format: TableFormat = PARQUET) -> DataFrame:
         """A stage of a single table."""
         return self.stage(**{name: Output(rows, table_format)})[name]
 
-    def _write(self, name: str, output: Output) -> None:
-        output.format.write(output.rows, self.path(name))
+    def _write(self, name: str, output: Output | Export) -> None:
+        if isinstance(output, Output):
+            output.format.write(output.rows, self.path(name))
+        else:
+            output(self.path(name))
         storage.touch(self.spark, self._marker(name))
 
     def _is_finished(self, table: str) -> bool:
         return storage.exists(self.spark, self._marker(table))
 
     def _marker(self, table: str) -> str:
-        return f"{self.path(table)}/_FINISHED_{self.run_id}"
+        return f"{self.path(table)}/{storage.FINISHED}_{self.run_id}"

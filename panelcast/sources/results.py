@@ -1,6 +1,7 @@
 """Loading saved results for a dashboard, which can draw history before any model has run."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,10 @@ class Results:
 
 
 def load_run_results(spark: SparkSession, output_dir: str) -> Results:
-    """What a full run has written to its output folder."""
+    """What a full run has written to its output folder. An unfinished table counts as missing."""
     results = _load(
         spark,
+        storage.is_finished,
         history=(f"{output_dir}/processed", PARQUET, _PROCESSED),
         forecasts=(f"{output_dir}/forecasts", CSV, _FORECASTS),
         metrics=(f"{output_dir}/metrics", CSV, _METRICS),
@@ -50,16 +52,21 @@ def load_issued_results(spark: SparkSession, data_dir: str) -> Results:
     """Reported rates and the forecasts of all issued runs, from a folder of input tables."""
     return _load(
         spark,
+        storage.exists,
         history=(table_path(data_dir, "area_rates"), PARQUET, SCHEMAS["area_rates"]),
         forecasts=(table_path(data_dir, "issued_forecasts"), PARQUET, SCHEMAS["issued_forecasts"]),
         metrics=(f"{data_dir}/metrics", CSV, _METRICS),
     )
 
 
-def _load(spark: SparkSession, **locations: tuple[str, TableFormat, str]) -> Results:
+def _load(
+    spark: SparkSession,
+    is_ready: Callable[[SparkSession, str], bool],
+    **locations: tuple[str, TableFormat, str],
+) -> Results:
     tables, missing = {}, []
     for name, (path, table_format, schema) in locations.items():
-        if storage.exists(spark, path):
+        if is_ready(spark, path):
             tables[name] = table_format.read(spark, path, StructType.fromDDL(schema))
         elif name == "history":
             raise FileNotFoundError(f"There is no history table at {path}")

@@ -7,6 +7,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# How the name begins of the marker that a folder gets once its content is whole.
+FINISHED = "_FINISHED"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,6 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists and was written to its end."""
+    return any(name.startswith(FINISHED) for name in list_names(spark, folder))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)

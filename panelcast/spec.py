@@ -20,6 +20,7 @@ PRICE_INDEX_LABEL = "CPI"
 MODEL_NAMES = ("sarima", "trees")
 HORIZON = 12
 TRAIN_SHARE = 0.8
+ALPHA = 0.05
 MIN_VALUES_TO_TEST = 11
 MIN_ROWS_TO_MODEL = 36
 
