@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import MONTHLY
 from panelcast.functions.numeric import percent_change
 from panelcast.operators import observations, runs
-from panelcast.sources.merge_table import MergeTable, newest_version
+from panelcast.sources.merge_table import DEFAULT_BUCKETS, MergeTable, newest_version
 from panelcast.sources.storage import materialize
 from panelcast.sources.tables import SCHEMAS
 
+_SERIES = ["series_id"]
 _POINT = ["series_id", "obs_date"]
 _OBSERVATIONS = """
     series_id bigint, obs_date date, obs_value double,
@@ -20,9 +21,11 @@ _GROWTH = """
 _UNMOVED = 1e-9
 
 
-def observation_table(spark: SparkSession, path: str) -> MergeTable:
+def observation_table(
+    spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS
+) -> MergeTable:
     """The current value of every series and date, for :func:`upsert_fetches`."""
-    return MergeTable(spark, path, _OBSERVATIONS, observations.combine_spans)
+    return MergeTable(spark, path, _OBSERVATIONS, observations.combine_spans, _SERIES, n_buckets)
 
 
 def upsert_fetches(table: MergeTable, fetches: DataFrame) -> None:
@@ -30,9 +33,10 @@ def upsert_fetches(table: MergeTable, fetches: DataFrame) -> None:
     table.merge(observations.fetch_spans(fetches))
 
 
-def forecast_table(spark: SparkSession, path: str) -> MergeTable:
+def forecast_table(spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS) -> MergeTable:
     """The newest run of every area, for :func:`publish_runs`."""
-    return MergeTable(spark, path, SCHEMAS["issued_forecasts"], runs.newest_runs)
+    schema = SCHEMAS["issued_forecasts"]
+    return MergeTable(spark, path, schema, runs.newest_runs, ["area_id"], n_buckets)
 
 
 def publish_runs(table: MergeTable, issued: DataFrame) -> None:
@@ -40,9 +44,9 @@ def publish_runs(table: MergeTable, issued: DataFrame) -> None:
     table.merge(runs.newest_runs(issued))
 
 
-def growth_table(spark: SparkSession, path: str) -> MergeTable:
+def growth_table(spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS) -> MergeTable:
     """Every series' month-start values and their yearly growth, for :func:`refresh_growth`."""
-    return MergeTable(spark, path, _GROWTH, newest_version(_POINT))
+    return MergeTable(spark, path, _GROWTH, newest_version(_POINT), _SERIES, n_buckets)
 
 
 def yearly_growth(feed: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def refresh_growth(table: MergeTable, fetches: DataFrame) -> DataFrame:
     Only the fetched series are recomputed and only their changed rows are written, yet the table
     ends up as a full rerun would leave it.
     """
-    stored = table.read().join(fetches.select("series_id").distinct(), "series_id", "left_semi")
+    stored = table.read(touched_by=fetches)
     content = ["obs_value", "fetched_at", "yoy_growth"]
     before = stored.select(*_POINT, F.struct(*content).alias("before"))
     recomputed = yearly_growth(stored.select(*fetches.columns).unionByName(fetches))

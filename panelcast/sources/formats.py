@@ -64,7 +64,8 @@ class ByLabel:
     """One folder of files per lower-cased ``series_label``, read back as ``folder_name``.
 
     Every task writes its own file into each folder, so a label that all areas use is still written
-    in parallel. Where accents cannot be written, names that have any are percent-encoded.
+    in parallel. Java cannot write accents to a mounted file system under an ASCII locale; a label
+    that has any then fails the write with an error that says so.
     """
 
     files: Parquet | Csv
@@ -73,13 +74,12 @@ class ByLabel:
         name = F.lower("series_label")
         if not storage.takes_any_name(rows.sparkSession, path):
             is_ascii = F.length(name) == F.octet_length(name)
-            name = F.when(is_ascii, name).otherwise(F.url_encode(name))
+            advice = F.concat(F.lit("Start Spark under a UTF-8 locale to write the folder "), name)
+            name = F.when(is_ascii, name).otherwise(F.raise_error(advice))
         self.files.write(rows.withColumn("folder_name", name), path, "folder_name")
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         rows = self.files.read(spark, path, StructType(list(schema)).add("folder_name", "string"))
-        if not storage.takes_any_name(spark, path):
-            rows = rows.withColumn("folder_name", F.lower("series_label"))
         # Neither CSV nor a folder name can tell an empty label from a missing one.
         return rows.fillna("", ["series_label", "folder_name"])
 

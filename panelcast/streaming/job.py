@@ -1,36 +1,58 @@
 """What the streaming jobs share: a checkpoint, a stored table, and a way to start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.sources.merge_table import MergeTable, newest_version
+from panelcast.sources.merge_table import DEFAULT_BUCKETS, Combine, MergeTable, newest_version
+
+# For state that keeps growing: it lives on the executors' disks, and only changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
-    """Follows a stream and keeps a table in ``folder`` current.
+    """Follows a stream and keeps a table of ``n_buckets`` buckets in ``folder`` current.
 
     Spark's checkpoint may deliver the last batch again after a stop, and the table ignores repeats,
     so every row counts exactly once. There is no watermark: a revision may concern any past month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    settings: Mapping[str, str] = {}
+
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.folder = folder
+        self.n_buckets = n_buckets
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take up what has arrived and stop or, given an ``interval``, keep on following."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.deliver)
-            .start()
         )
+        with _starting_with(self.spark, self.settings):
+            return writer.start()
+
+    def stored(self, name: str, schema: str, combine: Combine, key: str) -> MergeTable:
+        """One of the job's tables, in buckets by ``key``."""
+        path = f"{self.folder}/{name}"
+        return MergeTable(self.spark, path, schema, combine, [key], self.n_buckets)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, and so may keep state."""
@@ -51,13 +73,27 @@ class UpdatingJob(StreamJob):
     keys: tuple[str, ...]
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, folder, n_buckets)
         versioned = f"{self.schema}, version bigint"
-        self.table = MergeTable(spark, f"{folder}/table", versioned, newest_version(self.keys))
+        self.table = self.stored("table", versioned, newest_version(self.keys), self.keys[0])
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(batch.withColumn("version", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("version")
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need only hold until then."""
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

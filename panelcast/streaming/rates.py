@@ -9,8 +9,8 @@ from panelcast.operators import history, runs
 from panelcast.operators.features import next_step_features
 from panelcast.operators.metrics import score
 from panelcast.operators.selection import last_rows
-from panelcast.sources.merge_table import MergeTable
-from panelcast.sources.storage import materialize
+from panelcast.sources.merge_table import DEFAULT_BUCKETS, MergeTable
+from panelcast.sources.storage import materialize, scratch_folder
 from panelcast.sources.tables import SCHEMAS
 from panelcast.spec import AREA_MONTHS, INFLATION
 from panelcast.streaming.job import UpdatingJob
@@ -19,7 +19,8 @@ from panelcast.streaming.job import UpdatingJob
 class ForecastMetrics(UpdatingJob):
     """Updates the accuracy of issued forecasts, from a stream of ``area_rates``.
 
-    The state is a few running sums per area and model.
+    The state is a few running sums per area and model. The issued forecasts are rid of repeats
+    once, not for every batch.
     """
 
     keys = ("area_id", "model_name")
@@ -27,29 +28,44 @@ class ForecastMetrics(UpdatingJob):
         area_id bigint, model_name string, n_pairs bigint, last_month date,
         mae double, rmse double, mape double"""
 
-    def __init__(self, spark: SparkSession, folder: str, issued_forecasts: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._issued = issued_forecasts
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        issued_forecasts: DataFrame,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        super().__init__(spark, folder, n_buckets)
+        self._issued = materialize(runs.model_forecasts(issued_forecasts), "issued-forecasts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         extent = F.count("*").alias("n_pairs"), F.max("month_start").alias("last_month")
-        return score(runs.pair_with_actuals(self._issued, stream), self.keys, *extent)
+        pairs = runs.actuals(stream).join(self._issued, ["area_id", "month_start"])
+        return score(pairs, self.keys, *extent)
 
 
 class NextForecast(UpdatingJob):
     """Refreshes each area's forecast for next month, from a stream of ``area_rates``.
 
     The job remembers only the twelve newest rows of each area, and forecasts only the areas that a
-    batch has touched. The stored trees are packed once, not for every batch.
+    batch has touched. The trees are packed once, and only those areas' buckets are read.
     """
 
     keys = ("area_id",)
     schema = "area_id bigint, month_start date, lag_1 double, mean_12 double, forecast double"
 
-    def __init__(self, spark: SparkSession, folder: str, tree_nodes: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._models = materialize(trees.from_table(tree_nodes), "trees")
-        self._recent = MergeTable(spark, f"{folder}/recent", SCHEMAS["area_rates"], self._newest)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tree_nodes: DataFrame,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
+        super().__init__(spark, folder, n_buckets)
+        models, path = trees.from_table(tree_nodes), scratch_folder(spark, "trees")
+        self._models = MergeTable(spark, path, models.schema, lambda r: r, self.keys, n_buckets)
+        self._models.replace(models)
+        self._recent = self.stored("recent", SCHEMAS["area_rates"], self._newest, "area_id")
 
     @staticmethod
     def _newest(rates: DataFrame) -> DataFrame:
@@ -60,7 +76,8 @@ class NextForecast(UpdatingJob):
         reported = batch.where(is_finite("inflation"))
         self._recent.merge(last_rows(reported, AREA_MONTHS, INFLATION.memory).drop("recency"))
         touched = reported.select("area_id").distinct()
-        upcoming = next_step_features(self._recent.read().join(touched, "area_id", "left_semi"))
-        series = history.pack(upcoming, AREA_MONTHS, INFLATION.inputs).join(self._models, "area_id")
+        upcoming = next_step_features(self._recent.read(touched))
+        series = history.pack(upcoming, AREA_MONTHS, INFLATION.inputs)
+        series = series.join(self._models.read(touched), "area_id")
         predicted = trees.predict(series, ["lag_1", "mean_12"])
         super().deliver(predicted.withColumnRenamed("prediction", "forecast"), batch_id)

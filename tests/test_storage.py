@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,8 @@ from panelcast.plans.run import Run
 from panelcast.sources import storage
 from panelcast.sources.formats import CSV, ByLabel, sort_by_time
 from panelcast.sources.merge_table import MergeTable, newest_version
+from panelcast.sources.model_store import Models, load_models, save_models
+from panelcast.sources.results import load_run_results
 from panelcast.sources.tables import read_table
 from panelcast.spec import AREA_DATES
 from tests.builders import month, row_set, table
@@ -49,6 +52,36 @@ def test_any_label_survives_its_folder_and_old_folders_go(spark, tmp_path):
     read_back = ByLabel(CSV).read(spark, str(tmp_path), rows.schema)
     assert row_set(read_back) == {(1, label, label.lower()) for label in labels}
     assert len(list(tmp_path.glob("folder_name=*"))) == len(labels) - 1
+    plain = spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"')
+    assert row_set(plain.fillna(""), "folder_name") == row_set(read_back, "folder_name")
+
+
+def test_a_label_that_the_locale_cannot_write_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "takes_any_name", lambda *_: False)
+    with pytest.raises(PySparkException, match="UTF-8 locale to write the folder énergie"):
+        ByLabel(CSV).write(spark.sql("SELECT 1 AS n, 'Énergie' AS series_label"), str(tmp_path))
+
+
+def test_a_failed_save_leaves_the_previous_models(spark, tmp_path):
+    def stored():
+        return [rows.count() for rows in load_models(spark, str(tmp_path))]
+
+    with pytest.raises(FileNotFoundError, match="no saved models"):
+        stored()
+    save_models(Models(spark.range(1), spark.range(2)), str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        save_models(Models(spark.range(3), failing(spark.range(4))), str(tmp_path))
+    assert stored() == [1, 2]
+    save_models(Models(spark.range(5), spark.range(6)), str(tmp_path))
+    assert stored() == [5, 6]
+
+
+def test_an_unfinished_table_is_reported_missing(spark, run):
+    run.table("processed", spark.range(1).toDF("area_id"))
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        run.table("forecasts", failing(spark.range(1)), CSV)
+    CSV.write(spark.range(1), run.path("metrics"))
+    assert load_run_results(spark, run.folder).missing == ("forecasts", "metrics")
 
 
 def test_a_restart_reuses_finished_tables_and_redoes_the_rest(spark, run):
@@ -83,7 +116,7 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.fixture
 def prices(spark, tmp_path):
     schema = "item string, price int, version bigint"
-    return MergeTable(spark, str(tmp_path), schema, newest_version(["item"]), max_parts=3)
+    return MergeTable(spark, str(tmp_path), schema, newest_version(["item"]), ["item"], 1, 3)
 
 
 def test_a_stop_during_a_merge_leaves_the_previous_table(spark, prices):
@@ -103,11 +136,29 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, prices):
     for version, item in enumerate(["tea", "rice", "tea", "oil", "rice"]):
         prices.merge(spark.createDataFrame([(item, version * 10, version)], prices.schema))
     assert row_set(prices.read(), "item", "price") == {("tea", 20), ("oil", 30), ("rice", 40)}
-    in_use = {Path(file).parent.name for file in prices.read().inputFiles()}
+    in_use = {Path(file).parents[1].name for file in prices.read().inputFiles()}
     superseded = {Path(folder).name for folder in prices.superseded_folders()}
     assert (len(in_use), len(superseded), in_use & superseded) == (2, 4, set())
 
 
+def test_batches_of_one_key_rewrite_and_read_only_its_bucket(spark, prices):
+    def buckets_of(files):
+        return {Path(file).parent.name for file in files}
+
+    stock = [(f"item {number}", 0, 0) for number in range(100)]
+    replace(prices, n_buckets=5).replace(spark.createDataFrame(stock, prices.schema))
+    before = set(prices.read().inputFiles())
+    for version in 1, 2, 3:
+        batch = spark.createDataFrame([("item 0", version, version)], prices.schema)
+        prices.merge(batch)
+    assert row_set(prices.read()) == {("item 0", 3, 3), *stock[1:]}
+    assert row_set(prices.read(touched_by=batch)) == {("item 0", 3, 3)}
+    (rewritten,) = set(prices.read().inputFiles()) - before
+    assert "compacted" in rewritten
+    assert buckets_of(prices.read(touched_by=batch).inputFiles()) == buckets_of([rewritten])
+    assert len(buckets_of(before.intersection(prices.read().inputFiles()))) == 4
+
+
 def test_the_order_of_fetch_batches_changes_nothing(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "api_observations")
     at_once, backwards = (refresh.observation_table(spark, str(tmp_path / name)) for name in "ab")
