@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import sum_of
+from panelcast.operators.skew import with_previous
 from panelcast.spec import Panel
 
 
@@ -38,6 +39,40 @@ def resample(rows: DataFrame, panel: Panel, observed_at: str) -> DataFrame:
     )
 
 
+def resample_in_blocks(
+    rows: DataFrame, panel: Panel, observed_at: str, block_size: int, overlap: int
+) -> DataFrame:
+    """:func:`resample` for series too long for one task, cut into blocks of ``block_size`` periods.
+
+    Adds ``block``, by which and by series the result is partitioned. Each block also gets the
+    ``overlap`` periods before it, marked ``is_overlap``, for windows to look back on.
+    """
+    step, time = panel.step, F.col(observed_at)
+    copied = [name for name in rows.columns if name not in panel.keys]
+
+    def block_of(period: Column) -> Column:
+        return F.floor(period / block_size).cast("int")
+
+    # A row answers for the periods that start after the row before it, and no later than itself.
+    paired = with_previous(rows, panel.keys, observed_at, block_of(step.index(time)), copied)
+    last = step.index(time)
+    first = F.coalesce(step.index(F.col("previous")[observed_at]) + 1, last)
+    blocks = F.explode(F.sequence(block_of(first), block_of(last + overlap)))
+    spans = paired.where(first <= last).withColumn("block", blocks)
+    dealt = spans.repartition(*panel.keys, "block")
+
+    start, period = F.col("block") * block_size, F.col("_period")
+    periods = F.sequence(F.greatest(first, start - overlap), F.least(last, start + block_size - 1))
+    shown = F.when(period >= step.next_index(time), F.struct(*copied)).otherwise(F.col("previous"))
+    return dealt.withColumn("_period", F.explode(periods)).select(
+        *panel.keys,
+        "block",
+        (period < start).alias("is_overlap"),
+        step.start(period).alias(panel.time),
+        *[shown[name].alias(name) for name in copied],
+    )
+
+
 def thin_events(events: DataFrame, panel: Panel, observed_at: str, value: str) -> DataFrame:
     """Reduce raw events to the few that :func:`resample` can show, so none of them is lost.
 

@@ -1,5 +1,7 @@
 """The same calendar, growth and feature steps on panels made from orders, shipments and events."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from panelcast.functions.calendar import HOURLY, MONTHLY
 from panelcast.functions.numeric import all_of, finite, is_finite, percent_change
 from panelcast.operators.features import add_features, complete_features
 from panelcast.operators.growth import MODEL_COLUMNS, add_growth
-from panelcast.operators.resample import resample, thin_events
+from panelcast.operators.resample import resample, resample_in_blocks, thin_events
 from panelcast.operators.selection import with_enough_values
 from panelcast.sources.tables import read_table
 from panelcast.spec import FeatureSpec, Panel
@@ -73,16 +75,22 @@ def supplier_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags, growth and rolling figures of each event type, by the hour and with a daily season."""
+    """Lags, growth and rolling figures of each event type, by the hour and with a daily season.
+
+    There are few types and many hours, so each type is worked on week by week.
+    """
     panel = Panel(keys=("event_type",), time="hour_start", step=HOURLY)
-    spec = FeatureSpec(panel, target="level_value", regressors=(), lags=(1, 24), windows=(24,))
+    weeks = replace(panel, keys=(*panel.keys, "block"))
+    spec = FeatureSpec(weeks, target="level_value", regressors=(), lags=(1, 24), windows=(24,))
     events = (
         read_table(spark, data_dir, "events")
         .dropna(subset=["event_type", "ts"])
         .select("event_type", "ts", finite("value").alias(spec.target))
     )
-    grid = resample(thin_events(events, panel, "ts", spec.target), panel, "ts")
-    return add_features(grid, spec).select(
+    thinned = thin_events(events, panel, "ts", spec.target)
+    grid = resample_in_blocks(thinned, panel, "ts", 7 * HOURLY.season, overlap=spec.memory)
+    hours = add_features(grid, spec).where(~F.col("is_overlap"))
+    return hours.select(
         "event_type",
         "hour_start",
         "level_value",

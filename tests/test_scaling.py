@@ -1,5 +1,6 @@
 """The shape of physical plans, and how evenly work is spread when one key dominates."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,10 +10,21 @@ from pyspark.sql import functions as F
 from panelcast.operators import observations
 from panelcast.operators.skew import join_shared, with_previous
 from panelcast.operators.tasks import spread
-from panelcast.queries import dashboard, features, forecasting, ingestion, levels, panels, sarima
+from panelcast.plans import evaluate
+from panelcast.queries import (
+    dashboard,
+    features,
+    forecasting,
+    ingestion,
+    levels,
+    panels,
+    sarima,
+    trees,
+)
 from panelcast.sources.formats import sort_by_time
+from panelcast.sources.storage import materialize
 from panelcast.spec import AREA_DATES
-from tests.builders import month
+from tests.builders import month, table
 from tests.comparison import assert_same_rows
 
 SHUFFLES = {
@@ -27,7 +39,7 @@ SHUFFLES = {
     levels.indicator_view: 2,
     levels.ragged_edges: 2,
     panels.supplier_price_features: 2,
-    panels.event_hourly_features: 2,
+    panels.event_hourly_features: 4,
     dashboard.band_outline: 2,
 }
 
@@ -75,6 +87,25 @@ def test_features_take_one_window_and_a_key_filter_reaches_the_scan(spark, tiny_
     assert "EqualTo(area_id,7)" in plan
 
 
+def test_a_holdout_takes_one_pass_in_python_and_one_shuffle_per_model(spark, tiny_dir, plan_of):
+    stored = materialize(features.build_features(spark, tiny_dir), "features")
+    fits = plan_of(evaluate.compare_on_holdout(stored)).partition("Union")[2]
+    assert (fits.count("MapInArrow "), fits.count("Exchange ")) == (2, 2)
+    in_sample = plan_of(trees.trees_fit_per_area(spark, tiny_dir))
+    assert (in_sample.count("MapInArrow "), in_sample.count("Exchange ")) == (1, 2)
+
+
+def test_the_feed_is_scanned_once_to_choose_sources(spark, tiny_dir, plan_of):
+    assert plan_of(ingestion.source_fallback(spark, tiny_dir)).count("FileScan ") == 2
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_one_event_type_with_a_long_gap_spans_many_tasks(spark, tmp_path):
+    events = [("view", dt.datetime(year, 1, 1), 1.0) for year in (2020, 2024)]
+    table(spark, "events", events).write.parquet(str(tmp_path / "events.parquet"))
+    assert largest_share(panels.event_hourly_features(spark, str(tmp_path))) < 0.15
+
+
 def test_small_series_are_still_fitted_in_many_tasks(spark):
     series = spark.range(2000).toDF("area_id").groupBy("area_id").count()
     assert largest_share(spread(series, ["area_id"])) < 0.2
