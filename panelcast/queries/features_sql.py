@@ -2,7 +2,7 @@
 
 from panelcast.queries.common_sql import finite_columns, months_after
 from panelcast.queries.ingestion_sql import MERGED_SOURCES_WITH_LAYOUT
-from panelcast.queries.levels_sql import processed
+from panelcast.queries.levels_sql import PROCESSED_LEVELS, processed
 
 REGRESSORS = ("policy_rate", "oil_change", "fx_change")
 MEASURES = ("inflation", *REGRESSORS)
@@ -160,3 +160,18 @@ SELECT area_id, window_kind, fold_no,
        min(month_start) FILTER (NOT is_training) AS test_start, max(month_start) AS test_end,
        count(*) FILTER (is_training) AS n_train, count(*) FILTER (NOT is_training) AS n_test
 FROM ({FOLD_ROWS}) GROUP BY area_id, window_kind, fold_no"""
+
+FEATURES_FROM_LEVELS = complete_rows(
+    f"""
+    SELECT area_id, month_start, yoy_growth AS inflation, policy_rate,
+           oil_growth AS oil_change, fx_growth AS fx_change,
+           count(policy_rate) OVER area > 0 AS has_policy_rate,
+           count(oil_price) OVER area > 0 AS has_oil_change,
+           count(fx_rate) OVER area > 0 AS has_fx_change,
+           mom_growth IS NOT NULL AND cpi IS NOT NULL
+               AND (oil_price IS NOT NULL OR count(oil_price) OVER area = 0)
+               AND (fx_rate IS NOT NULL OR count(fx_rate) OVER area = 0) AS is_whole
+    FROM ({PROCESSED_LEVELS})
+    WINDOW area AS (PARTITION BY area_id)
+    """
+)

@@ -30,16 +30,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _generated_tables(scale: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(folder, scale))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Generated tables with about ten areas."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Generated tables with about a hundred areas."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

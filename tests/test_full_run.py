@@ -6,14 +6,20 @@ import numpy as np
 import pytest
 
 from panelcast.cli import main
+from panelcast.plans import prepare
 from panelcast.plans.forecast import full_run
 from panelcast.plans.ingest import Sources
 from panelcast.plans.run import Run
 from panelcast.queries.dashboard import result_availability
-from panelcast.queries.features_sql import COMPLETE_FEATURES, FEATURES_FROM_SOURCES
+from panelcast.queries.features_sql import (
+    COMPLETE_FEATURES,
+    FEATURES_FROM_LEVELS,
+    FEATURES_FROM_SOURCES,
+)
 from panelcast.queries.levels_sql import INDICATOR_SPANS, PROCESSED_LEVELS
 from panelcast.sources.model_store import load_models
 from panelcast.sources.results import load_issued_results, load_run_results
+from panelcast.sources.tables import read_table
 from tests.builders import column, month, rates, row_set
 from tests.comparison import assert_same_rows, run_sql
 
@@ -47,7 +53,7 @@ def test_a_finished_run_is_read_back_and_not_redone(spark, tiny_dir, output_dir,
 
 def test_every_area_has_saved_models_or_is_reported(spark, tiny_dir, output_dir, modelled):
     areas = {(area,) for area in modelled.index}
-    for models in load_models(spark, output_dir):
+    for models in load_models(spark, f"{output_dir}/models"):
         assert row_set(models, "area_id") == areas
     assert row_set(spark.read.parquet(f"{output_dir}/stationarity"), "area_id") >= areas
     listed = row_set(Sources.read(spark, tiny_dir).series_catalog, "area_id")
@@ -68,6 +74,18 @@ def test_charts_are_drawn_from_the_saved_results(spark, output_dir, tmp_path, mo
     assert count("history_chart", "indicator_name = 'yoy_growth'") > modelled.sum()
 
 
+def test_charts_can_show_one_model_and_one_indicator(spark, output_dir, tmp_path):
+    choice = ["--models", "trees", "--indicators", "oil_price"]
+    main(["charts", "--input", output_dir, "--output", str(tmp_path), *choice])
+
+    def drawn(name, label):
+        return row_set(spark.read.csv(str(tmp_path / name), header=True), label)
+
+    assert drawn("history_chart", "indicator_name") == {("oil_price",)}
+    assert drawn("forecast_chart", "model_name") == {("trees",)}
+    assert drawn("band_outlines", "model_name") == {("trees",)}
+
+
 def test_a_single_area_is_forecast_from_plain_csv_files(spark, tmp_path):
     """Prices rise by 4% a year. The policy rate ends first, so the forecast starts after it."""
     series = {"cpi": 100 * 1.04 ** (np.arange(90) / 12), "policy_rate": [5, 6, 6, 7, 5] * 15}
@@ -76,11 +94,39 @@ def test_a_single_area_is_forecast_from_plain_csv_files(spark, tmp_path):
     for name, values in series.items():
         lines = [f"{month(i)},{value}" for i, value in enumerate(values)]
         (area / f"{name}.csv").write_text("\n".join(["Date,Value", *lines]))
-    main(["run-csv", "--input", str(area.parent), "--output", str(tmp_path / "output")])
-    forecasts = load_run_results(spark, str(tmp_path / "output")).forecasts
-    assert column(forecasts, "month_start") == [month(i) for i in range(75, 87)]
+    folders = ["--input", str(area.parent), "--output", str(tmp_path / "output")]
+    main(["run-csv", *folders, "--horizon", "15", "--share", "0.5"])
+    results = load_run_results(spark, str(tmp_path / "output"))
+    assert column(results.forecasts, "month_start") == [month(i) for i in range(75, 90)]
     for name in ("sarima_forecast", "trees_forecast"):
-        assert column(forecasts, name) == pytest.approx([4] * 12)
+        assert column(results.forecasts, name) == pytest.approx([4] * 15)
+    assert row_set(results.metrics, "n_train", "n_test") == {(25, 26)}
+
+
+def test_horizon_share_and_interval_level_reach_the_models(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(size=72)
+    rates(spark, {1: noise}).write.parquet(str(tmp_path / "area_rates.parquet"))
+
+    def result(command, name):
+        main([*command.split(), "--input", str(tmp_path), "--output", str(tmp_path / "out")])
+        return spark.read.csv(str(tmp_path / "out" / name), header=True, inferSchema=True)
+
+    def widths(command):
+        bands = result(command, "forecasts").selectExpr("*", "sarima_upper - sarima_lower AS width")
+        return np.array(column(bands, "width"))
+
+    half, usual = widths("forecast --horizon 3 --alpha 0.5"), widths("reforecast --horizon 4")
+    assert (len(half), len(usual)) == (3, 4)
+    assert half / 0.674490 == pytest.approx(usual[:3] / 1.959964)
+    assert row_set(result("holdout --share 0.5", "metrics"), "n_train", "n_test") == {(30, 30)}
+    folds = result("backtest --share 0.9 --horizon 4", "backtest")
+    assert row_set(folds, "n_train", "n_test") == {(54, 4), (58, 2)}
+
+
+@pytest.mark.parametrize("option", ["--horizon=0", "--share=1", "--alpha=nan", "--models=trees"])
+def test_senseless_options_are_refused(option):
+    with pytest.raises(SystemExit):
+        main(["run", "--input", "in", "--output", "out", option])
 
 
 @pytest.mark.parametrize(
@@ -88,15 +134,25 @@ def test_a_single_area_is_forecast_from_plain_csv_files(spark, tmp_path):
     [
         ("preprocess", "processed", PROCESSED_LEVELS),
         ("features", "features", COMPLETE_FEATURES),
+        ("prepare-levels", "features", FEATURES_FROM_LEVELS),
         ("query levels.ragged_edges", "ragged_edges", INDICATOR_SPANS),
     ],
-    ids=["preprocess", "features", "query"],
+    ids=["preprocess", "features", "prepare-levels", "query"],
 )
 def test_a_step_runs_alone(spark, tiny_dir, tmp_path, job, written, statement):
     main([*job.split(), "--input", tiny_dir, "--output", str(tmp_path)])
     assert_same_rows(spark.read.parquet(str(tmp_path / written)), run_sql(statement, tiny_dir))
 
 
+def test_a_preparation_resumes_after_its_last_finished_stage(spark, tiny_dir, run):
+    levels = read_table(spark, tiny_dir, "area_levels")
+    prepare.preprocess(run, levels)
+    restarted = Run(spark, run.folder, run.run_id)
+    features = prepare.features_from_levels(restarted, levels)
+    assert restarted.written == ["features"]
+    assert_same_rows(features, run_sql(FEATURES_FROM_LEVELS, tiny_dir))
+
+
 def test_missing_forecasts_and_metrics_are_reported(spark, tmp_path, caplog):
     rates(spark, {1: [2.0]}).write.parquet(str(tmp_path / "area_rates.parquet"))
     with caplog.at_level(logging.WARNING):
