@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.rows import row_key, tuck, untuck
 from panelcast.llm.spans import merge_spans, span, total_length
+from panelcast.llm.tables import interim
 from panelcast.llm.text import count_plain_words, plain_words
-from panelcast.sources.storage import materialize
 
 # What a window's row and each of its words or items take in a hash table, beside their characters.
 _ROW_BYTES, _ELEMENT_BYTES = 96, 16
@@ -38,7 +38,7 @@ def find_contamination(
     verified where the documents lie. Otherwise shingles are shuffled, with the same results.
     """
     rows = tuck(docs).withColumn("key", row_key())
-    windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
+    windows = _windows(benchmark, window_words)
     n_bytes, shingle_sizes = _measure(windows, shingle_words)
     is_small = n_bytes <= max_broadcast_bytes
 
@@ -48,7 +48,7 @@ def find_contamination(
     start, length = F.col("place") - F.col("offset"), F.size("window")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     if is_small:
-        candidates = shingles.join(F.broadcast(prefixes), "shingle").where(fits)
+        candidates = shingles.join(prefixes, "shingle").where(fits)
     else:
         candidates = shingles.drop("words").join(prefixes, "shingle").where(fits).join(words, "key")
     stretch = F.slice("words", F.greatest(start, F.lit(0)) + 1, length)
@@ -67,22 +67,21 @@ def find_contamination(
         "item_ids": F.coalesce("item_ids", F.array()),
         "contaminated": F.col("hit_spans").isNotNull(),
     }
-    return untuck(counted.join(materialize(hits, "benchmark-hits"), "key", "left"), docs, results)
+    return untuck(counted.join(interim(hits, "benchmark-hits"), "key", "left"), docs, results)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window`` of words with the ``item_ids`` that have it."""
+    """Each ``window`` of words with its ``item_id``."""
     items = benchmark.select("item_id", plain_words("text").alias("words"))
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), last_start))
     windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    cut = items.select("item_id", F.explode(windows).alias("window"))
-    return cut.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    return items.select("item_id", F.explode(windows).alias("window"))
 
 
 def _measure(windows: DataFrame, shingle_words: int) -> tuple[int, list[int]]:
     """The windows' size in bytes, and the lengths of shingle that they need."""
-    elements = F.concat("window", F.col("item_ids").cast("array<string>"))
+    elements = F.array_append("window", F.col("item_id").cast("string"))
     content = F.octet_length(F.array_join(elements, "")) + _ELEMENT_BYTES * F.size(elements)
     n_bytes, sizes = windows.agg(
         F.sum(content + _ROW_BYTES), F.collect_set(F.least(F.size("window"), F.lit(shingle_words)))
@@ -106,17 +105,27 @@ def _shingles(words: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def _prefixes(
     windows: DataFrame, shingles: DataFrame, shingle_words: int, is_small: bool
 ) -> DataFrame:
-    """The rarest ``shingle`` of each window, with its ``offset``, unless the corpus lacks it."""
+    """Each distinct window's ``item_ids`` and its rarest ``shingle``, with its ``offset``.
+
+    A window with a shingle that the corpus lacks cannot occur and is left out.
+    """
     size = F.least(F.size("window"), F.lit(shingle_words))
     starts = F.sequence(F.lit(1), F.size("window") - size + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("window", start, size)))
-    members = windows.select("window", F.posexplode(hashes).alias("offset", "shingle"))
+    members = windows.select("*", F.posexplode(hashes).alias("offset", "shingle"))
 
-    wanted = materialize(members.select("shingle").distinct(), "benchmark-shingles")
-    occurring = shingles.join(F.broadcast(wanted) if is_small else wanted, "shingle", "left_semi")
-    counts = materialize(occurring.groupBy("shingle").count(), "shingle-counts")
+    def joinable(table: DataFrame, purpose: str) -> DataFrame:
+        # Spark splits the frequent keys of a join only if neither side comes from an aggregate.
+        return F.broadcast(table) if is_small else interim(table, purpose)
+
+    wanted = joinable(members.select("shingle").distinct(), "benchmark-shingles")
+    counts = shingles.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
-    counted = members.join(counts, "shingle", "left")
-    rarest = counted.groupBy("window").agg(F.min(rarity).alias("own"))
-    possible = rarest.where("own.count > 0").select("window", "own.shingle", "own.offset")
-    return materialize(possible.join(windows, "window"), "window-prefixes")
+    prefixes = (
+        members.join(joinable(counts, "shingle-counts"), "shingle", "left")
+        .groupBy("window")
+        .agg(F.min(rarity).alias("rarest"), F.collect_set("item_id").alias("item_ids"))
+        .where("rarest.count > 0")
+        .select("window", "item_ids", "rarest.shingle", "rarest.offset")
+    )
+    return joinable(prefixes, "window-prefixes")

@@ -1,7 +1,8 @@
-"""The corpus tables, each of which lies in a folder as ``<name>.parquet``."""
+"""The corpus tables, each in a folder as ``<name>.parquet``, and tables between steps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.storage import materialize
 from panelcast.sources.tables import read_as_stored
 
 REQUIRED_COLUMNS = {
@@ -19,3 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
     return table
+
+
+def interim(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table that is far smaller than the corpus once, into the shared folder.
+
+    Tasks are sized for texts and would each leave a tiny file, so the rows go to one file per core.
+    """
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return materialize(table.repartition(n_cores), purpose)
