@@ -28,6 +28,7 @@ from panelcast.llm.batches import (
     sizes_of,
     slices,
 )
+from panelcast.llm.tables import interim
 from panelcast.operators.skew import task_count
 from panelcast.operators.tasks import Batches, map_batches
 from panelcast.sources.storage import materialize
@@ -82,14 +83,14 @@ def search(
     probes on until it has ``k`` or has seen every bucket. Cells hold about ``cell_size`` vectors,
     and crowded ones are searched in tiles, so that no candidate is lost.
     """
-    pending = materialize(_usable(queries), "queries")
+    pending = interim(_usable(queries), "queries")
     n_probes = n_probes or tune_probes(index, pending, k).n_probes
     settled = None
     while True:
         found = _best(_candidates(index, pending, k, n_probes, cell_size), k)
-        found = materialize(found, "neighbours")
+        found = interim(found, "neighbours")
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        pending = materialize(pending.join(served, "vec_id", "left_anti"), "queries")
+        pending = interim(pending.join(served, "vec_id", "left_anti"), "queries")
         is_last = n_probes >= index.tables.n_buckets or pending.isEmpty()
         if not is_last:
             found = found.join(served.toDF("query_id"), "query_id", "left_semi")
@@ -118,7 +119,7 @@ def tune_probes(
             yield from _rank_cell(asked, filed, k).to_batches()
 
     truth = _best(map_batches(index.rows.select("vec_id", "embedding"), compare, _PAIRS), k)
-    located = index.rows.join(F.broadcast(materialize(truth, "true-neighbours")), "vec_id")
+    located = index.rows.join(F.broadcast(interim(truth, "true-neighbours")), "vec_id")
     wanted = located.select("query_id", "buckets").collect()
     if not wanted:
         return Tuning(index.tables.n_buckets, 1.0)
@@ -173,7 +174,7 @@ def _candidates(
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"n_{name}"))
 
     layout = tiles(filed, "down", tile_size).join(tiles(asked, "across", cell_size), "cell")
-    layout = materialize(layout, "cell-tiles")
+    layout = interim(layout, "cell-tiles")
 
     def by_tile(rows: DataFrame, own: str, every: str):
         return (
