@@ -46,7 +46,9 @@ def _contract(links: DataFrame, links_at_once: int) -> DataFrame:
     def transform(rows: Batches) -> Batches:
         return map(_stars, _in_chunks(rows, links_at_once))
 
-    return map_batches(links.select("node", "neighbours"), transform, "node long, root long")
+    # A task that is run again must cut the same chunks, as its first stars may be in use already.
+    rows = links.select("node", F.sort_array("neighbours").alias("neighbours"))
+    return map_batches(rows.sortWithinPartitions(*rows.columns), transform, "node long, root long")
 
 
 def _in_chunks(rows: Batches, limit: int) -> Iterator[np.ndarray]:
