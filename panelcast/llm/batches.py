@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import panelcast
 
 ITEMS_PER_SLICE = 250_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPARK_HASH_SEED = 42
 
 
@@ -23,6 +24,15 @@ def send_code_along() -> None:
     cloudpickle.register_pickle_by_value(panelcast)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send at most 16 MB to Python at a time, unless it has a limit of its own.
+
+    A batch is held several times over, on both sides, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "16m")
+
+
 def share[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a value of bounded size. Tasks call the result to get it."""
     send_code_along()

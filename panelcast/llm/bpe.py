@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import (
+    ITEMS_PER_SLICE,
     as_lists,
     hash_strings,
+    limit_batch_bytes,
     map_lists,
     offsets_of,
     share,
@@ -72,6 +74,7 @@ def encode(
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte")
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     n_buckets, shared = task_count(spark), share(spark, dict(ranks))
 
     # Sorting makes a task that is run again cut the same blocks.
@@ -179,9 +182,12 @@ def _reassemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
     lists = [as_lists(n_ids, ids.astype(np.int32)) for n_ids, ids in parts]
     by_bucket = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
     by_word = by_bucket.take(np.argsort(np.argsort(buckets, kind="stable")))
-    placed = by_word.take(positions)
-    ids = pa.ListArray.from_arrays(placed.offsets.take(offsets_of(n_words)), placed.values)
-    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": ids})
+    starts, ids = offsets_of(n_words), []
+    for texts in slices(n_words, ITEMS_PER_SLICE):
+        placed = by_word.take(positions[starts[texts.start] : starts[texts.stop]])
+        text_starts = placed.offsets.take(offsets_of(n_words[texts]))
+        ids.append(pa.ListArray.from_arrays(text_starts, placed.values))
+    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": pa.chunked_array(ids)})
 
 
 def _pack(*vectors: np.ndarray) -> list[bytes]:
