@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import sizes_of, slices
+from panelcast.llm.tables import interim
 from panelcast.operators.tasks import Batches, map_batches
-from panelcast.sources.storage import materialize
 
 
 def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
@@ -27,9 +27,9 @@ def connected_components(links: DataFrame, links_at_once: int = 500_000) -> Data
     stars = _contract(links, links_at_once)
     while True:
         centres = stars.groupBy("node").agg(F.collect_set("root").alias("neighbours"))
-        stars = materialize(_contract(centres, links_at_once), "stars")
+        stars = interim(_contract(centres, links_at_once), "stars")
         claims = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        disputed = materialize(
+        disputed = interim(
             claims.groupBy("node")
             .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
             .where("lowest < highest")

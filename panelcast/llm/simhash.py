@@ -17,8 +17,8 @@ from panelcast.functions.arrays import as_columns, let, record
 from panelcast.llm.batches import map_lists, offsets_of, sizes_of
 from panelcast.llm.components import connected_components
 from panelcast.llm.rows import row_key, tuck, untuck
+from panelcast.llm.tables import interim
 from panelcast.llm.text import ascii_lower, spaced_words
-from panelcast.sources.storage import materialize
 
 _SEGMENTS = 2
 _SEGMENT_BITS = 32
@@ -58,7 +58,7 @@ def near_duplicate_groups(
     members = _members(prints, max_distance)
     leaders = _leaders(members).select("root", F.col("key.doc_id").alias("component_id"))
     components = members.join(leaders, "root").select("fingerprint", "component_id")
-    labelled = prints.join(materialize(components, "components"), "fingerprint")
+    labelled = prints.join(interim(components, "components"), "fingerprint")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -90,7 +90,7 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_size: int = 1024) -
     ]
     entries = prints.select(own, F.explode(F.array(*buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    crowded = materialize(sizes.where("n_tiles > 1"), "crowded-buckets")
+    crowded = interim(sizes.where("n_tiles > 1"), "crowded-buckets")
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     table = (
         entries.join(crowded, "bucket", "left")
@@ -122,20 +122,20 @@ def _hamming_ball(radius: int) -> list[int]:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     printed = add_fingerprint(tuck(docs).withColumn("key", row_key()), shingle_words)
-    return materialize(printed.select("key", "fingerprint"), "fingerprints")
+    return interim(printed.select("key", "fingerprint"), "fingerprints")
 
 
 def _members(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct fingerprint with its first row's ``key`` and its component's ``root``."""
     firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
-    distinct = materialize(firsts, "distinct-fingerprints")
+    distinct = interim(firsts, "distinct-fingerprints")
     roots = connected_components(hamming_links(distinct, max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+    return interim(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
 
 
 def _leaders(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy("root").agg(F.min("key").alias("key")), "leaders")
+    return interim(members.groupBy("root").agg(F.min("key").alias("key")), "leaders")
 
 
 def _majority_bits(hashes: pa.ListArray) -> pa.Array:
