@@ -24,12 +24,10 @@ def untuck(
     """Give tucked ``rows`` the columns of ``docs`` again, followed by ``results``."""
     results = results or {}
     own = {docs.columns.index(name): name for name in ("doc_id", "text")}
-    restored = [
-        F.col(own.get(place, f"carried.c{place}")).alias(name)
-        for place, name in enumerate(docs.columns)
-        if name.lower() not in results
-    ]
-    return rows.select(*restored, *[value.alias(name) for name, value in results.items()])
+    kept = {place: name for place, name in enumerate(docs.columns) if name.lower() not in results}
+    restored = [own.get(place, f"carried.c{place}") for place in kept]
+    # Names come last, because an expression could mistake an alias beside it for a column.
+    return rows.select(*restored, *results.values()).toDF(*kept.values(), *results)
 
 
 def fields(struct: str, *names: str) -> dict[str, Column]:

@@ -20,7 +20,7 @@ ODD_ROWS = [
     (9004, "A row that comes twice, and is long enough to have thirteen words in it."),
     (9004, "A row that comes twice, and is long enough to have thirteen words in it."),
     (9005, "One of two texts under the same id"),
-    (9005, "ÉCOLE İstanbul ΣΟΦΟΣ 漢字 😀 no break\x00zero\x1fend"),
+    (9005, "ÉCOLE İstanbul ΣΟΦΟΣ 漢字 😀 no\u00a0break\x00zero\x1fend"),
     (-7, " ".join(f"w{number % 7919}" for number in range(60_000))),
     (9006, "x" * 50_000),
 ]

@@ -40,7 +40,7 @@ def test_hits_equal_a_brute_force_version(spark, max_broadcast_bytes):
     rng = random.Random(1)
     benchmark = [(number, " ".join(prose(rng, rng.randrange(8, 14), 2))) for number in range(12)]
     benchmark += [(20, "Lonely"), (21, "two, Words"), (21, "w5 w6 w7"), (22, "?!"), (23, None)]
-    benchmark += [(24, "two words"), (None, "without an id"), (25, "école"), (26, "never seen here")]
+    benchmark += [(24, "two words"), (None, "without an id"), (25, "école"), (26, "not seen here")]
     rows = [(number, ", ".join(prose(rng, rng.randrange(40), 2))) for number in range(80)]
     rows += [(100, "lonely"), (101, "TWO-words lonely_two"), (102, "words two"), *ODD_ROWS]
     with cluster_like(spark):
@@ -49,7 +49,9 @@ def test_hits_equal_a_brute_force_version(spark, max_broadcast_bytes):
             items(spark, benchmark),
             max_broadcast_bytes=max_broadcast_bytes,
         ).collect()
-    found = [(row.doc_id, row.n_words, row.n_hit, row.contaminated, *row.item_ids) for row in marked]
+    found = [
+        (row.doc_id, row.n_words, row.n_hit, row.contaminated, *row.item_ids) for row in marked
+    ]
     assert bag(found) == bag(brute_force(rows, benchmark))
     assert {row.key for row in marked} == {"k"}
 

@@ -35,7 +35,7 @@ def corpus(spark):
     pool += ["é" * 19, "é" * 20, "É" * 20, "", "short"] * 4 + ["A line in most documents"] * 80
 
     def line():
-        variant = rng.choice([str, str.upper, " \t{}\r".format, "{} ".format])
+        variant = rng.choice([str, str.upper, " \t{}\r".format, "{}\u00a0".format])
         return variant(rng.choice(pool))
 
     ids = [*range(120), 119, 3, None]

@@ -77,7 +77,8 @@ def test_probes_start_at_home_and_reach_every_bucket():
 
 
 def test_the_query_finds_most_true_neighbours(spark, data_dir):
-    vectors = dict(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect())
+    table = read_table(spark, data_dir, "embeddings")
+    vectors = dict(table.select("vec_id", "embedding").collect())
     found = queries.nearest_neighbours(spark, data_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     expected = list(brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0]))

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. All addresses, numbers and keys are made up for the tests."""
+"""Finding and redacting personal data. Addresses, numbers and keys are made up for the tests."""
 
 import hashlib
 import random
@@ -48,7 +48,8 @@ def validated_spans(text):
 
 def test_validated_spans_equal_those_of_the_plain_patterns(spark, model):
     rng = random.Random(1)
-    pieces = [*"@.+- _()a1😀é\n", "x@y.z", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 555"]
+    pieces = [*"@.+- _()a1😀é\n", "x@y.z", "1.2.3.4", "256", "007", "+1 555"]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(300)]
     texts += ["a@b.c_d@e.f", "1 " * 20_000, "a@b" + ".c" * 20_000, "é 10.0.0.1 " * 1000]
     rows = [*enumerate(texts), *ODD_ROWS]
@@ -62,7 +63,7 @@ def test_validated_spans_equal_those_of_the_plain_patterns(spark, model):
 
 def test_context_decides_what_is_redacted(spark, model):
     expected = {
-        "😀 ann@example.com,﻿ 10.0.0.1": "😀 *,﻿ *",
+        "😀 ann@example.com,\ufeff 10.0.0.1": "😀 *,\ufeff *",
         "paid with 4111111111111112 today": "paid with * today",
         "both 4111111111111111 5500005555555559 work": "both * * work",
         "order number 4111111111111112": "order number 4111111111111112",
@@ -72,7 +73,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "ann [at] example [dot] com": "*",
         f'token = "{"0f" * 20}"': 'token = "*"',
         f"commit {'0f' * 20}": f"commit {'0f' * 20}",
-        "on 2024-01-15 at 12:30:45 we sold 1,234,567": "on 2024-01-15 at 12:30:45 we sold 1,234,567",
+        "2024-01-15 at 12:30:45 we sold 1,234,567": "2024-01-15 at 12:30:45 we sold 1,234,567",
         "+12025550143@example.com": "*",
         "": "",
         None: None,

@@ -65,7 +65,8 @@ def test_crowded_buckets_lose_no_link(spark):
     for distance in 3, 4:
         links = simhash.hamming_links(table, distance, tile_size=4)
         found = {tuple(sorted(pair)) for pair in bag(links.select("node", F.explode("neighbours")))}
-        assert found == {(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance}
+        near = {(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance}
+        assert found == near
 
 
 def test_long_chains_and_hubs_are_connected_across_tasks(spark):

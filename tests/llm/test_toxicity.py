@@ -54,7 +54,8 @@ def test_the_evidence_is_the_nearest_examples(spark, taught):
         cosines = sorted((np.dot(vector(row.text), other) for other in examples), reverse=True)
         assert [item.cosine for item in row.evidence] == pytest.approx([*filter(None, cosines[:3])])
         for item in row.evidence:
-            assert item.cosine == pytest.approx(np.dot(vector(row.text), vector(texts[item.doc_id])))
+            example = vector(texts[item.doc_id])
+            assert item.cosine == pytest.approx(np.dot(vector(row.text), example))
 
 
 def test_odd_rows_score_low_and_alike(spark, taught):
