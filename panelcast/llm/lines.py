@@ -28,6 +28,7 @@ from panelcast.llm.batches import (
 )
 from panelcast.llm.perfect_hash import PerfectHash, build_perfect_hash
 from panelcast.llm.rows import row_key, tuck, untuck
+from panelcast.llm.tables import interim
 from panelcast.llm.text import ASCII_WHITESPACE, ascii_lower, or_empty
 from panelcast.operators.skew import task_count
 from panelcast.sources.storage import materialize
@@ -66,13 +67,13 @@ def build_line_index(
     counted = holders.groupBy("high", "low").agg(
         F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper")
     )
-    shared = materialize(counted.where("n_docs > 1"), "shared-lines")
+    shared = interim(counted.where("n_docs > 1"), "shared-lines")
     n_shards = max(task_count(docs.sparkSession), ceil(shared.count() / lines_per_shard))
 
     send_code_along()
     schema = ", ".join(["shard long", *[f"{name} binary" for name in _ARRAYS]])
     by_shard = shared.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    shards = materialize(by_shard.applyInArrow(_build_shard, schema), "line-index")
+    shards = interim(by_shard.applyInArrow(_build_shard, schema), "line-index")
     n_bytes = shards.agg(F.sum(sum(F.length(name) for name in _ARRAYS))).first()[0]
     return LineIndex(shards, n_shards, n_bytes or 0, min_chars)
 
@@ -184,7 +185,7 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, probes_per_task: int) -
     probes = probes.withColumn("shard", F.pmod("high", F.lit(index.n_shards)))
     probes = materialize(probes, "line-probes")
     demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("n_copies"))
-    demand = materialize(demand, "shard-copies")
+    demand = interim(demand, "shard-copies")
     own_copy = F.pmod(F.xxhash64("key", "line_no"), F.col("n_copies"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
 
@@ -204,4 +205,4 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, probes_per_task: int) -
     key_type = probes.schema["key"].dataType.simpleString()
     hits = paired.applyInArrow(answer, f"key {key_type}, {_ANSWER}")
     answers = F.collect_set(F.struct("line_no", "n_docs", "keeper")).alias("answers")
-    return materialize(hits.groupBy("key").agg(answers), "line-answers")
+    return interim(hits.groupBy("key").agg(answers), "line-answers")
