@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import record
@@ -189,7 +189,7 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, probes_per_task: int) -
     own_copy = F.pmod(F.xxhash64("key", "line_no"), F.col("n_copies"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
 
-    def by_copy(rows: DataFrame, copy: Column):
+    def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
         numbered = rows.join(demand, "shard").withColumn("copy", copy)
         return numbered.drop("n_copies").groupBy("shard", "copy")
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import cross_polytope
@@ -176,7 +176,7 @@ def _candidates(
     layout = tiles(filed, "down", tile_size).join(tiles(asked, "across", cell_size), "cell")
     layout = interim(layout, "cell-tiles")
 
-    def by_tile(rows: DataFrame, own: str, every: str):
+    def by_tile(rows: DataFrame, own: str, every: str) -> GroupedData:
         return (
             rows.join(layout, "cell")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}")))
