@@ -45,6 +45,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Ranks = Mapping[bytes, int]
 
+# A prime, so that the blocks of neighbouring tasks go to different ones however many there are.
+_ADDRESSES_PER_TASK = 1_000_000_007
+
 # Blocks have addresses from 0 up and buckets from -1 down. Only layouts have ``doc_ids``.
 _PARCEL = "address long, sender long, doc_ids array<long>, vectors array<binary>"
 _PARCEL_SCHEMA = pa.schema(
@@ -83,15 +86,17 @@ def encode(
     parcels = map_batches(
         words, lambda rows: _take_apart(rows, n_buckets, words_per_block), _PARCEL
     )
+
+    def deliver(sent: DataFrame) -> DataFrame:
+        routed = sent.withColumn("task", F.pmod("address", F.lit(n_buckets)).cast("int"))
+        return routed.repartitionById(n_buckets, "task")
+
     # Filters are not pushed through a generator, so both kinds of parcel share one shuffle.
-    delivered = parcels.repartition(n_buckets, "address").withColumn(
-        "is_layout", F.explode(F.array(F.col("address") >= 0))
-    )
+    delivered = deliver(parcels).withColumn("is_layout", F.explode(F.array(F.col("address") >= 0)))
     layouts = delivered.where("is_layout").drop("is_layout")
-    requests = delivered.where("NOT is_layout").drop("is_layout").sortWithinPartitions("address")
-    answers = map_batches(requests, lambda rows: _encode_buckets(rows, shared()), _PARCEL)
-    returned = answers.repartition(n_buckets, "address")
-    blocks = layouts.groupBy("address").cogroup(returned.groupBy("address"))
+    requests = delivered.where("NOT is_layout").drop("is_layout")
+    answers = deliver(map_batches(requests, lambda rows: _encode_bucket(rows, shared()), _PARCEL))
+    blocks = layouts.groupBy("task", "address").cogroup(answers.groupBy("task", "address"))
     return blocks.applyInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
@@ -139,7 +144,7 @@ def _take_apart(rows: Batches, n_buckets: int, words_per_block: int) -> Batches:
         for batch in rows
         for part in slices(sizes_of(batch["words"]), words_per_block)
     )
-    for address, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+    for address, block in enumerate(blocks, TaskContext.get().partitionId() * _ADDRESSES_PER_TASK):
         yield pa.RecordBatch.from_pylist(list(_parcels(block, address, n_buckets)), _PARCEL_SCHEMA)
 
 
@@ -158,13 +163,12 @@ def _parcels(block: pa.RecordBatch, address: int, n_buckets: int) -> Iterator[di
         yield {"address": -1 - int(bucket), "sender": address, "vectors": request}
 
 
-def _encode_buckets(rows: Batches, ranks: Ranks) -> Batches:
-    bucket, known = None, {}
+def _encode_bucket(rows: Batches, ranks: Ranks) -> Batches:
+    known = {}
     for batch in rows:
         answers = []
         for request in batch.to_pylist():
-            if request["address"] != bucket:
-                bucket, known = request["address"], {}
+            block, bucket = request["sender"], request["address"]
             lengths, content = _unpack(request["vectors"])
             joined, ends = content.tobytes(), offsets_of(lengths).tolist()
             words = [joined[start:end] for start, end in pairwise(ends)]
@@ -172,7 +176,7 @@ def _encode_buckets(rows: Batches, ranks: Ranks) -> Batches:
             ids = [known[word] for word in words]
             n_ids = np.fromiter(map(len, ids), np.int64)
             answer = _pack(n_ids, np.fromiter(chain.from_iterable(ids), np.int64))
-            answers.append({"address": request["sender"], "sender": bucket, "vectors": answer})
+            answers.append({"address": block, "sender": bucket, "vectors": answer})
         yield pa.RecordBatch.from_pylist(answers, _PARCEL_SCHEMA)
 
 

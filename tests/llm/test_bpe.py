@@ -23,7 +23,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encoding(ranks):
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -35,16 +37,18 @@ def test_words_merge_in_the_order_of_their_ranks(ranks, encoding, word):
 @pytest.mark.parametrize("words_per_block", [40, 1_000_000])
 def test_texts_encode_and_decode_exactly(spark, ranks, encoding, words_per_block):
     rng = random.Random(1)
-    pieces = [*" \n\t\r\x1c\x85\xa0 ﻿'1²é漢😀!", "  ", "'s", "'LL", "the", "<|endoftext|>"]
+    pieces = [*" \n\t\r\x1c\x85\xa0\u2003\ufeff'1²é漢😀!", "  ", "'s", "'LL", "the"]
+    pieces.append("<|endoftext|>")
     rows = [*enumerate("".join(rng.choices(pieces, k=30)) for _ in range(100)), *ODD_ROWS]
     docs = frame(spark, rows, ids=[0] * len(rows))
     encoded = bpe.encode(docs, ranks, words_per_block=words_per_block)
     both = encoded.withColumn("bytes", bpe.decode(spark, F.col("ids"), ranks))
-    assert bag((doc_id, tuple(ids), bytes(content)) for doc_id, ids, content in both.collect()) == bag(
+    found = [(doc_id, tuple(ids), bytes(content)) for doc_id, ids, content in both.collect()]
+    assert bag(found) == bag(
         (doc_id, tuple(encoding.encode_ordinary(text or "")), (text or "").encode())
         for doc_id, text in rows
     )
-    assert "ReusedExchange" in plan_of(both)
+    assert "ReusedExchange" in plan_of(both) and "ENSURE_REQUIREMENTS" not in plan_of(both)
 
 
 def test_tables_without_words_have_no_ids(spark, ranks):
