@@ -21,9 +21,19 @@ class Output(NamedTuple):
     rows: DataFrame
     format: TableFormat = PARQUET
 
+    def write(self, path: str) -> None:
+        """Replace whatever table is at the path."""
+        self.format.write(self.rows, path)
 
-# Fills the folder that it is given with something other than a single table.
-Export = Callable[[str], None]
+
+class Export(NamedTuple):
+    """Fills the folder that it is given with something other than a single table."""
+
+    write: Callable[[str], None]
+
+
+# A table whose plan is slow to build can be a function, which is called while others are written.
+Product = DataFrame | Output | Export | Callable[[], DataFrame | Output]
 
 
 class Run:
@@ -51,35 +61,33 @@ class Run:
         """The folder of one of the run's tables."""
         return f"{self.folder}/{table}"
 
-    def stage(self, **tables: DataFrame | Output | Export) -> dict[str, DataFrame]:
-        """Write side by side those tables that the run has not finished, and read all back.
+    def stage(self, **products: Product) -> dict[str, DataFrame]:
+        """Write side by side what the run has not finished, and read all tables back.
 
         Once a stage had to write anything, all later ones are written in full, since they may rest
-        on its old content. Exports are resumed like tables, but not read back.
+        on its old content.
         """
-        outputs = {name: Output(t) if isinstance(t, DataFrame) else t for name, t in tables.items()}
-        pending = [name for name in outputs if self.written or not self._is_finished(name)]
-        side_by_side(self.spark, lambda name: self._write(name, outputs[name]), pending)
+        pending = [name for name in products if self.written or not self._is_finished(name)]
+        tables = side_by_side(
+            self.spark, lambda name: self._provide(name, products[name], name in pending), products
+        )
         self.written.extend(pending)
-        for name in outputs:
-            verb = "wrote" if name in pending else "reuses"
-            logger.info("Run %s %s %s", self.run_id, verb, self.path(name))
-        return {
-            name: output.format.read(self.spark, self.path(name), output.rows.schema)
-            for name, output in outputs.items()
-            if isinstance(output, Output)
-        }
+        return {name: rows for name, rows in zip(products, tables, strict=True) if rows is not None}
 
     def table(self, name: str, rows: DataFrame, table_format: TableFormat = PARQUET) -> DataFrame:
         """A stage of a single table."""
         return self.stage(**{name: Output(rows, table_format)})[name]
 
-    def _write(self, name: str, output: Output | Export) -> None:
-        if isinstance(output, Output):
-            output.format.write(output.rows, self.path(name))
-        else:
-            output(self.path(name))
-        storage.touch(self.spark, self._marker(name))
+    def _provide(self, name: str, product: Product, is_pending: bool) -> DataFrame | None:
+        built = product() if callable(product) else product
+        output, path = Output(built) if isinstance(built, DataFrame) else built, self.path(name)
+        if is_pending:
+            output.write(path)
+            storage.touch(self.spark, self._marker(name))
+        logger.info("Run %s %s %s", self.run_id, "wrote" if is_pending else "reuses", path)
+        if isinstance(output, Export):
+            return None
+        return output.format.read(self.spark, path, output.rows.schema)
 
     def _is_finished(self, table: str) -> bool:
         return storage.exists(self.spark, self._marker(table))
