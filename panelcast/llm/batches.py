@@ -56,9 +56,10 @@ def map_lists(
     send_code_along()
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [compute(batch[rows]) for rows in slices(sizes_of(batch), items_per_slice)]
-        )
+        results = [compute(batch[rows]) for rows in slices(sizes_of(batch), items_per_slice)]
+        # Python workers outlive their task, and would keep Arrow's scratch memory while idle.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)(lists)
 

@@ -12,7 +12,7 @@ take several times the size of the corpus.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -48,6 +48,7 @@ Ranks = Mapping[bytes, int]
 # A prime, so that the blocks of neighbouring tasks go to different ones however many there are.
 _ADDRESSES_PER_TASK = 1_000_000_007
 
+_ENCODED = "doc_id long, ids array<int>"
 # Blocks have addresses from 0 up and buckets from -1 down. Only layouts have ``doc_ids``.
 _PARCEL = "address long, sender long, doc_ids array<long>, vectors array<binary>"
 _PARCEL_SCHEMA = pa.schema(
@@ -67,12 +68,20 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, words_per_block: int = 2_000_000
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    words_per_block: int = 2_000_000,
+    *,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """For each row its ``doc_id`` and the token ``ids`` of its text, and no other column.
+    """For each row its ``doc_id`` and the token ``ids`` of its text, without its other columns.
 
     Each match of ``pattern``, read with Java's Unicode classes, is encoded on its own. There are no
     special tokens. A null or empty text has no ids. Null and repeated ids stay as they are.
+
+    ``round_trip`` adds ``decoded``, which :func:`decode` would give for the ids, without the second
+    Python process per task that calling it afterwards takes.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte")
@@ -97,7 +106,15 @@ def encode(
     requests = delivered.where("NOT is_layout").drop("is_layout")
     answers = deliver(map_batches(requests, lambda rows: _encode_bucket(rows, shared()), _PARCEL))
     blocks = layouts.groupBy("task", "address").cogroup(answers.groupBy("task", "address"))
-    return blocks.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    if not round_trip:
+        return blocks.applyInArrow(_reassemble, _ENCODED)
+    decoder = _decoder(spark, ranks)
+
+    def there_and_back(layout: pa.Table, returned: pa.Table) -> pa.Table:
+        texts = _reassemble(layout, returned)
+        return texts.append_column("decoded", pa.chunked_array(map(decoder, texts["ids"].chunks)))
+
+    return blocks.applyInArrow(there_and_back, f"{_ENCODED}, decoded binary")
 
 
 def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
@@ -106,6 +123,10 @@ def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     The table of each token's bytes is as large as the vocabulary. It is broadcast and joined to the
     ids where they lie, which keeps their order without a shuffle.
     """
+    return map_lists(ids, _decoder(spark, ranks), "binary")
+
+
+def _decoder(spark: SparkSession, ranks: Ranks) -> Callable[[pa.ListArray], pa.Array]:
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
     table, unknown = share(spark, tokens), len(tokens) - 1
@@ -116,7 +137,7 @@ def decode(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
         joined = pc.binary_join(as_lists(sizes_of(lists), pieces), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
-    return map_lists(ids, join, "binary")
+    return join
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:

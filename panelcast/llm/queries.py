@@ -79,11 +79,11 @@ def tokenized(docs: DataFrame, vocabulary: str | Path | None = None) -> DataFram
     ``vocabulary`` is a rank file, by default the one in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = bpe.load_ranks(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return bpe.encode(docs, ranks).select(
+    return bpe.encode(docs, ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode(docs.sparkSession, F.col("ids"), ranks)).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )
 
