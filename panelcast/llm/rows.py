@@ -40,8 +40,6 @@ def row_key() -> Column:
 
     Keys sort by id, with null ids last.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With nullable fields, as Parquet gives them back, a join needs no cast and keeps partitioning.
+    return parts.cast("struct<lacks_id: boolean, doc_id: long, text_hash: long>")

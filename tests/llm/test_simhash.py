@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import queries, simhash
 from panelcast.llm.components import connected_components
 from panelcast.llm.tables import read_table
-from tests.llm.corpus import ODD_ROWS, bag, cluster_like, frame, prose
+from tests.llm.corpus import ODD_ROWS, bag, cluster_like, frame, plan_of, prose
 
 
 def fingerprint_of(text):
@@ -51,7 +51,10 @@ def test_groups_equal_a_brute_force_version(spark):
 
 def test_one_row_of_each_group_stays(spark):
     rows = drifting_copies()
-    kept = simhash.drop_near_duplicates(frame(spark, rows, key=["k"] * len(rows))).collect()
+    survivors = simhash.drop_near_duplicates(frame(spark, rows, key=["k"] * len(rows)))
+    with cluster_like(spark):
+        assert plan_of(survivors).count("Exchange ") == 2
+        kept = survivors.collect()
     leaders = {(doc_id, bits) for doc_id, bits, first in brute_force(rows) if doc_id == first}
     assert bag((row.doc_id, fingerprint_of(row.text)) for row in kept) == bag(leaders)
     assert {row.key for row in kept} == {"k"}
