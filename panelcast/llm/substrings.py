@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import (
     as_lists,
     as_structs,
-    hash_strings,
     offsets_of,
-    owners_of,
     ranges,
     scramble,
     sizes_of,
@@ -38,7 +36,9 @@ from panelcast.llm.spans import gaps, total_length
 from panelcast.llm.text import spaced_words
 from panelcast.operators.tasks import Batches, map_batches
 
-_BYTES_PER_SLICE = 4 << 20
+_BYTES_PER_SLICE = 1 << 19
+# Anchors that collide only make a needless seed, so they can be shorter than the other hashes.
+_ANCHOR_MASK = 2**48 - 1
 
 
 class _Winnowed(NamedTuple):
@@ -58,7 +58,7 @@ class _Winnowed(NamedTuple):
 def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 5) -> DataFrame:
     """Find each run of at least ``min_words`` words that a document with a smaller id also has.
 
-    Words stand between ASCII white space and are compared exactly, by 128 bits of hashes. Adds
+    Words stand between ASCII white space and are compared exactly, by 96 bits of hashes. Adds
     ``n_words``, ``repeats`` (disjoint ranges of word numbers), ``n_removed`` and ``kept_text``, the
     other words joined by spaces. ``seed_words`` changes the cost but not the result.
 
@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 5) ->
     extensions = map_batches(
         seeded.select("holder", text, "lone"),
         matcher.extensions,
-        "anchor long, extension long, holder long",
+        "anchor int, extension long, holder long",
     )
     original = (
         extensions.groupBy("anchor", "extension")
@@ -158,7 +158,7 @@ class _Matcher(NamedTuple):
             anchor_of = np.full(len(padded), -1)
             anchor_of[starts] = chosen
             places = chosen[np.diff(chosen, prepend=-1) > 0]
-            yield part, _Winnowed(padded, offsets, anchor_of, places, grams[places])
+            yield part, _Winnowed(padded, offsets, anchor_of, places, grams[places] & _ANCHOR_MASK)
 
     def _extend(self, texts: _Winnowed, lone: pa.ListArray) -> tuple[np.ndarray, ...]:
         """Start, anchor and hash of each stretch that grows from a seed and is anchored by it."""
@@ -168,18 +168,25 @@ class _Matcher(NamedTuple):
         is_own = texts.anchor_of[reached] == seeds
         starts = reached[is_own]
         stretches = sliding_window_view(texts.words, self.min_words)
-        anchors = np.repeat(texts.anchors[is_seed], is_own.sum(axis=1))
+        anchors = np.repeat(texts.anchors[is_seed].astype(np.int32), is_own.sum(axis=1))
         return starts, anchors, _hash_rows(stretches, starts)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and the number of words in each text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    words = pieces.flatten().dictionary_encode()
-    hashes = hash_strings(words.dictionary.to_pylist())[words.indices.to_numpy()[is_word]]
-    owners = owners_of(sizes_of(pieces))[is_word]
-    return hashes, np.bincount(owners, minlength=len(texts))
+    """The hashes of all words, taken eight bytes at a time, and each text's number of words."""
+    joined = b" ".join([b"", *texts.cast(pa.binary()).to_pylist(), b" " * 7])
+    content = np.frombuffer(joined, np.uint8)
+    is_space = (content == 0x20) | (content >= 0x09) & (content <= 0x0D)
+    starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+    text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+
+    n_chunks = (ends - starts + 7) >> 3
+    places = np.repeat(starts, n_chunks) + 8 * ranges(0, n_chunks)
+    remaining = (np.repeat(ends, n_chunks) - places).view(np.uint64)
+    eights = np.ndarray(len(content) - 7, "<u8", joined, strides=(1,))
+    chunks = eights[places] << 64 - 8 * np.minimum(remaining, 8)
+    hashes = np.add.reduceat(scramble(scramble(chunks) + remaining), offsets_of(n_chunks)[:-1])
+    return hashes, np.diff(np.searchsorted(starts, text_starts))
 
 
 def _hash_rows(words: np.ndarray, rows: np.ndarray | slice = np.s_[:]) -> np.ndarray:
@@ -191,5 +198,6 @@ def _hash_rows(words: np.ndarray, rows: np.ndarray | slice = np.s_[:]) -> np.nda
 
 def _is_listed(values: np.ndarray, owners: np.ndarray, lists: pa.ListArray) -> np.ndarray:
     """Whether each hash is in the list of its own row."""
-    listed = lists.flatten().to_numpy() + owners_of(sizes_of(lists))
-    return pc.is_in(values + owners, pa.array(listed)).to_numpy(zero_copy_only=False)
+    marks = scramble(np.arange(len(lists), dtype=np.uint64)).view(np.int64)
+    listed = lists.flatten().to_numpy() + np.repeat(marks, sizes_of(lists))
+    return pc.is_in(values + marks[owners], pa.array(listed)).to_numpy(zero_copy_only=False)
