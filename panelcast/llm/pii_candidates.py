@@ -117,11 +117,12 @@ def propose(text: Column) -> Column:
     Each has its ``kind``, ``start`` and ``end`` in code points, ``value``, the text ``before`` and
     ``after`` it, and ``is_validated``.
     """
-    proposals = [
-        F.when(text.rlike(trigger), F.concat(*[_generate(text, item) for item in generators]))
+    triggered = [
+        F.when(text.rlike(trigger), F.array(*[_search(text, item) for item in generators]))
         for trigger, generators in GENERATORS.items()
     ]
-    return F.flatten(F.array_compact(F.array(*proposals)))
+    findings = F.array_compact(F.flatten(F.array_compact(F.array(*triggered))))
+    return F.flatten(F.transform(findings, _candidates))
 
 
 def kind_number(kind: Column) -> Column:
@@ -162,29 +163,37 @@ def features(candidate: Column) -> Column:
     return F.array(*[F.coalesce(measure.cast("int"), F.lit(0)) for measure in measures])
 
 
-def _generate(text: Column, generator: Generator) -> Column:
+def _search(text: Column, generator: Generator) -> Column:
+    """A generator's matches, whether each is valid, and the gaps around them; null without any."""
+
+    def finding(values: Column) -> Column:
+        parts = {
+            "kind": F.lit(generator.kind),
+            "values": values,
+            "are_valid": F.transform(values, generator.validate),
+            "gaps": F.split(text, generator.pattern),
+        }
+        return F.when(F.size(values) > 0, record(parts))
+
+    return let(matches(text, generator.pattern), finding)
+
+
+def _candidates(finding: Column) -> Column:
     """Places follow from the lengths of the matches and of the gaps between them."""
+    values, gaps = finding["values"], finding["gaps"]
+
+    def candidate(end: Column, number: Column) -> Column:
+        return record(
+            {
+                "kind": finding["kind"],
+                "start": end - F.length(values[number]),
+                "end": end,
+                "value": values[number],
+                "before": F.right(gaps[number], F.lit(_CONTEXT_CHARS)),
+                "after": F.left(gaps[number + 1], F.lit(_CONTEXT_CHARS)),
+                "is_validated": finding["are_valid"][number],
+            }
+        )
 
-    def placed(values: Column, gaps: Column) -> Column:
-        def candidate(end: Column, number: Column) -> Column:
-            value = values[number]
-            return record(
-                {
-                    "kind": F.lit(generator.kind),
-                    "start": end - F.length(value),
-                    "end": end,
-                    "value": value,
-                    "before": F.right(gaps[number], F.lit(_CONTEXT_CHARS)),
-                    "after": F.left(gaps[number + 1], F.lit(_CONTEXT_CHARS)),
-                    "is_validated": generator.validate(value),
-                }
-            )
-
-        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return F.transform(running(steps, add), candidate)
-
-    def if_any(values: Column) -> Column:
-        found = let(F.split(text, generator.pattern), lambda gaps: placed(values, gaps))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
-
-    return let(matches(text, generator.pattern), if_any)
+    steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
+    return F.transform(running(steps, add), candidate)
