@@ -27,9 +27,9 @@ from panelcast.llm.batches import (
 from panelcast.llm.calibration import fit_sigmoid
 from panelcast.llm.rows import tuck, untuck
 from panelcast.llm.sampling import bounded_sample
+from panelcast.llm.tables import interim
 from panelcast.llm.text import letter_words
 from panelcast.operators.tasks import spread
-from panelcast.sources.storage import materialize
 
 # A term must be this many times likelier in toxic texts, at a likelihood ratio of p = 0.0001.
 _MIN_LIFT, _MIN_LIKELIHOOD_RATIO = 4.0, 15.1
@@ -79,11 +79,11 @@ def fit_toxicity_model(
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     by_id = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     drawn = by_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = tuck(docs).join(F.broadcast(materialize(drawn, "labels")), "doc_id")
-    sample = materialize(bounded_sample(labelled, max_examples, max_chars), "labelled-texts")
+    labelled = tuck(docs).join(F.broadcast(interim(drawn, "labels")), "doc_id")
+    sample = interim(bounded_sample(labelled, max_examples, max_chars), "labelled-texts")
     idf = _inverse_frequencies(tuck(docs), _telling_terms(sample, max_terms))
 
-    vectors = materialize(
+    vectors = interim(
         sample.withColumn("vector", _tf_idf("text", idf))
         .groupBy("vector")
         .agg(
@@ -120,7 +120,7 @@ def _distinct_terms(text: str) -> Column:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
-    counts = materialize(
+    counts = interim(
         sample.select("label", _distinct_terms("text"))
         .groupBy("term")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")),
@@ -136,7 +136,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
     ratio = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     is_lifted = toxic / all_toxic >= _MIN_LIFT * clean / all_clean
     telling = counts.where(is_lifted & (ratio >= _MIN_LIKELIHOOD_RATIO))
-    return materialize(telling.orderBy(-ratio, "term").limit(max_terms).select("term"), "terms")
+    return interim(telling.orderBy(-ratio, "term").limit(max_terms).select("term"), "terms")
 
 
 def _inverse_frequencies(docs: DataFrame, terms: DataFrame) -> dict[str, float]:
