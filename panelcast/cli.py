@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import metrics, views
-from panelcast.plans import evaluate, forecast, prepare
+from panelcast.plans import dashboard, evaluate, forecast, prepare, vintages
 from panelcast.plans.ingest import Sources, ingest
 from panelcast.plans.run import Output, Run
 from panelcast.session import get_session
@@ -17,7 +17,7 @@ from panelcast.sources.formats import CSV
 from panelcast.sources.model_store import load_models
 from panelcast.sources.results import load_run_results
 from panelcast.sources.tables import read_as_stored, read_table
-from panelcast.spec import ALPHA, HORIZON, MODEL_NAMES, TRAIN_SHARE
+from panelcast.spec import ALPHA, HORIZON, INFLATION, MODEL_NAMES, TRAIN_SHARE
 
 logger = logging.getLogger(__name__)
 
@@ -32,11 +32,29 @@ def _run_csv(run: Run, data_dir: str, *, horizon: int, share: float, alpha: floa
     forecast.full_run(run, Sources.from_csv_files(run.spark, data_dir), horizon, share, alpha)
 
 
+def _run_levels(run: Run, data_dir: str, *, horizon: int, share: float, alpha: float) -> None:
+    """Everything, from area_levels instead of from raw sources."""
+    levels = read_table(run.spark, data_dir, "area_levels")
+    forecast.run_from_levels(run, levels, horizon, share, level=1 - alpha)
+
+
+def _replay(run: Run, data_dir: str, *, horizon: int) -> None:
+    """Forecast from the raw sources as they were known at each past new year."""
+    names = ("series_catalog", "api_observations", "series_files")
+    listed, feed, files = (read_table(run.spark, data_dir, name) for name in names)
+    vintages.replay_forecasts(run, listed, feed, files, horizon)
+
+
 def _ingest(run: Run, data_dir: str) -> None:
     """Load and merge raw sources."""
     ingest(run, Sources.read(run.spark, data_dir))
 
 
+def _process(run: Run, data_dir: str) -> None:
+    """Put all columns of the raw sources on a monthly calendar and add growth rates."""
+    prepare.process_sources(run, Sources.read(run.spark, data_dir))
+
+
 def _prepare(run: Run, data_dir: str) -> None:
     """Turn raw sources into feature rows."""
     prepare.features_from_sources(run, Sources.read(run.spark, data_dir))
@@ -62,6 +80,12 @@ def _holdout(run: Run, data_dir: str, *, share: float) -> None:
     forecast.score_holdout(run, _rates(run, data_dir), share=share)
 
 
+def _coverage(run: Run, data_dir: str, *, share: float, alpha: float) -> None:
+    """Check the bands of both models against the last months of area_rates."""
+    features = prepare.features_from_rates(run, _rates(run, data_dir))
+    run.table("band_coverage", evaluate.bands_on_holdout(features, share=share, alpha=alpha), CSV)
+
+
 def _backtest(run: Run, data_dir: str, *, horizon: int, share: float) -> None:
     """Score both models on area_rates from successive origins."""
     features = prepare.features_from_rates(run, _rates(run, data_dir))
@@ -93,6 +117,12 @@ def _charts(run: Run, data_dir: str, *, models: Sequence[str], indicators: Seque
     )
 
 
+def _page(run: Run, data_dir: str, *, indicator: str, model: str) -> None:
+    """Write the four panels of a dashboard page, taking the output of the run job as input."""
+    results = load_run_results(run.spark, data_dir)
+    run.table("page", dashboard.page(run, results, indicator, model), CSV)
+
+
 def _rates(run: Run, data_dir: str) -> DataFrame:
     return read_as_stored(run.spark, data_dir, "area_rates")
 
@@ -113,6 +143,10 @@ def _some_of(names: Sequence[str], purpose: str) -> dict:
     return {"nargs": "+", "choices": names, "default": names, "help": purpose}
 
 
+def _one_of(names: Sequence[str], default: str, purpose: str) -> dict:
+    return {"choices": names, "default": default, "help": purpose}
+
+
 # A job is offered the options that it has keyword-only parameters for.
 _OPTIONS = {
     "horizon": {"type": _count, "default": HORIZON, "help": "the number of months to forecast"},
@@ -120,21 +154,28 @@ _OPTIONS = {
     "alpha": {"type": _fraction, "default": ALPHA, "help": "1 - the level of ARIMA intervals"},
     "models": _some_of(MODEL_NAMES, "the models to draw"),
     "indicators": _some_of(list(views.CHARTS), "the indicators to draw"),
+    "model": _one_of(MODEL_NAMES, dashboard.MODEL, "the model to draw"),
+    "indicator": _one_of(INFLATION.regressors, dashboard.INDICATOR, "the indicator to draw"),
 }
 
 _JOBS: dict[str, Callable[..., None]] = {
     "run": _run,
     "run-csv": _run_csv,
+    "run-levels": _run_levels,
+    "replay": _replay,
     "ingest": _ingest,
+    "process": _process,
     "prepare": _prepare,
     "preprocess": _preprocess,
     "prepare-levels": _prepare_levels,
     "features": _features,
     "holdout": _holdout,
+    "coverage": _coverage,
     "backtest": _backtest,
     "forecast": _forecast,
     "reforecast": _reforecast,
     "charts": _charts,
+    "page": _page,
 }
 
 

@@ -183,20 +183,28 @@ def forecast(series: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = AL
         returns=_EXTENSION,
         drop=["history", "candidates"],
     )
-    return forecast_rows(extended, spec, alpha)
+    return forecast_rows(extended, spec, alpha).drop("error_std")
 
 
 def forecast_rows(
     extended: DataFrame, spec: FeatureSpec = INFLATION, alpha: float = ALPHA
 ) -> DataFrame:
-    """The rows of :func:`forecast` from series that were fitted ``ahead``."""
+    """The rows of :func:`forecast` from series that were fitted ``ahead``.
+
+    They also have ``error_std``, the forecast's standard error.
+    """
     effects = F.transform("future", lambda period: _effect(period, _weights(spec), spec))
     sigma = F.sqrt(F.when(F.col("sarima.sigma2") >= 0, F.col("sarima.sigma2")))
     weighed = extended.withColumns({"effect": effects, "sigma": sigma})
     parts = ["path", "effect", "variance_factor"]
     periods = history.unpack(weighed.drop("sarima", "candidates", "is_fallback"), "future", parts)
-    points = periods.withColumn("forecast", F.col("path") + F.col("effect"))
-    half_width = F.col("sigma") * F.sqrt("variance_factor") * normal_quantile(1 - alpha / 2)
+    points = periods.withColumns(
+        {
+            "forecast": F.col("path") + F.col("effect"),
+            "error_std": F.col("sigma") * F.sqrt("variance_factor"),
+        }
+    )
+    half_width = F.col("error_std") * normal_quantile(1 - alpha / 2)
     return forecasts.add_band(points, half_width).drop("sigma", *parts, *spec.regressors)
 
 

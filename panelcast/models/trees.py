@@ -172,13 +172,17 @@ def forecast(
         **(_training_set(spec) if band else {}),
     }
     extended = map_series_together(series, extend, arguments, _EXTENSION, ["history", "trees"])
-    return forecast_rows(extended, spec)
+    return forecast_rows(extended, spec).drop("error_std")
 
 
 def forecast_rows(extended: DataFrame, spec: FeatureSpec = INFLATION) -> DataFrame:
-    """The rows of :func:`forecast` from the series that :func:`fit_ahead` gives."""
+    """The rows of :func:`forecast` from the series that :func:`fit_ahead` gives.
+
+    They also have ``error_std``, the population deviation of the training residuals.
+    """
     points = history.unpack(extended.drop("trees"), "future", ["forecast"]).drop(*spec.regressors)
-    return forecasts.add_residual_band(points, "residual_std").drop("residual_std")
+    banded = forecasts.add_residual_band(points, "residual_std")
+    return banded.withColumnRenamed("residual_std", "error_std")
 
 
 def _grow(inputs: list, labels: list, settings: Boosting) -> list[dict]:

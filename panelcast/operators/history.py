@@ -87,7 +87,8 @@ def with_holdout_horizon(
     """Turn the ``holdout`` rows into a ``future``, once per ``regressor_mode`` in ``modes``.
 
     The periods follow the history without gaps and pair with the held-out rows by position. The
-    held-out target rides along as ``actual``, a field that no model reads.
+    held-out target and its own time ride along as ``actual`` and ``actual_at``, which no model
+    reads.
     """
     if unknown := set(modes) - {ACTUAL, CARRY}:
         raise ValueError(f"Unknown regressor modes: {sorted(unknown)}")
@@ -95,7 +96,8 @@ def with_holdout_horizon(
     def period(row: Column, place: Column) -> Column:
         is_carried = F.col("regressor_mode") == CARRY
         regressors = F.when(is_carried, arrays.last(F.col("history"))).otherwise(row)
-        return arrays.record({**_period(spec, place + 1, regressors), "actual": row[spec.target]})
+        outcome = {"actual": row[spec.target], "actual_at": row[spec.panel.time]}
+        return arrays.record({**_period(spec, place + 1, regressors), **outcome})
 
     return (
         series.withColumn("regressor_mode", F.explode(F.lit(list(modes))))

@@ -1,6 +1,6 @@
 """Accuracy of forecasts, from rows that pair a ``forecast`` with its ``actual``.
 
-Everything here is a partial aggregate, so a group may hold any share of the rows.
+Every summary here is a partial aggregate, so its groups may hold any share of the rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,6 +63,20 @@ def band_coverage(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def place_in_band(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add each actual's ``band_position`` and its group's ``coverage``, the share ``inside``.
+
+    Unlike :func:`band_coverage` this is a window, meant for groups that are one forecast path each.
+    """
+    position = (
+        F.when(F.col("actual") < F.col("lower_bound"), "below")
+        .when(F.col("actual") > F.col("upper_bound"), "above")
+        .otherwise("inside")
+    )
+    coverage = F.avg((position == "inside").cast("double")).over(Window.partitionBy(*groups))
+    return pairs.withColumns({"band_position": position, "coverage": coverage})
+
+
 def approximate_quantiles(value: Column, levels: Mapping[str, float]) -> list[Column]:
     """Named aggregates that share one mergeable sketch; ranks are off by at most 0.02%."""
     sketch = F.percentile_approx(value, list(levels.values()), 5000)

@@ -36,6 +36,13 @@ def current_values(feed: DataFrame) -> DataFrame:
     return latest_readings(feed).select(*_POINT, "latest.obs_value", "latest.fetched_at")
 
 
+def year_end_values(feed: DataFrame) -> DataFrame:
+    """The feed reduced to the row that counts per series, date and ``fetch_year``."""
+    fetch_year = F.year("fetched_at").alias("fetch_year")
+    yearly = feed.groupBy(*_POINT, fetch_year).agg(F.max(reading()).alias("latest"))
+    return yearly.select(*_POINT, "fetch_year", "latest.obs_value", "latest.fetched_at")
+
+
 def of_series(feed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The current values of the series in ``wanted``, themselves a feed without superseded rows.
 

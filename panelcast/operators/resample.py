@@ -10,11 +10,14 @@ from panelcast.operators.skew import with_previous
 from panelcast.spec import Panel
 
 
-def resample(rows: DataFrame, panel: Panel, observed_at: str) -> DataFrame:
+def resample(
+    rows: DataFrame, panel: Panel, observed_at: str, constants: Sequence[str] = ()
+) -> DataFrame:
     """One row per period from a series' first to its last, copying its latest row as of the start.
 
     ``rows`` must be unique per series and ``observed_at``. The whole row is copied, nulls and
-    ``observed_at`` included; a period that starts before the first observation is null throughout.
+    ``observed_at`` included; a period that starts before the first observation is null throughout,
+    except in the ``constants``, which are columns that describe the whole series.
 
     No grid is joined. Each row is repeated for the periods it stands for, and the result stays
     partitioned by series for the windows that follow.
@@ -31,11 +34,12 @@ def resample(rows: DataFrame, panel: Panel, observed_at: str) -> DataFrame:
     )
     periods = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))
     is_known = F.col("_period") >= valid_from
-    copied = [name for name in rows.columns if name not in panel.keys]
+    copied = [name for name in rows.columns if name not in (*panel.keys, *constants)]
     return spans.withColumn("_period", F.explode(periods)).select(
         *panel.keys,
         step.start(F.col("_period")).alias(panel.time),
         *[F.when(is_known, F.col(name)).alias(name) for name in copied],
+        *constants,
     )
 
 

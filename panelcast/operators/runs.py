@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import finite_columns, is_finite
 from panelcast.operators import forecasts
-from panelcast.operators.metrics import forecast_error
+from panelcast.operators.metrics import forecast_error, score
 
 _MONTH = ["area_id", "month_start"]
 
@@ -53,6 +53,12 @@ def pair_with_actuals(issued: DataFrame, rates: DataFrame) -> DataFrame:
     return pairs.where(F.col("forecast").isNotNull())
 
 
+def metrics_table(issued: DataFrame, rates: DataFrame) -> DataFrame:
+    """The accuracy of all runs per area and model, with the numbers of pairs behind it."""
+    counts = F.count("*").alias("n_pairs"), F.count_if(F.col("actual") == 0).alias("n_zero_actuals")
+    return score(pair_with_actuals(issued, rates), ["area_id", "model_name"], *counts)
+
+
 def availability(rates: DataFrame, issued: DataFrame) -> DataFrame:
     """Per area: ``no_history``, ``no_forecast``, ``stale`` once overtaken, or ``current``."""
     is_actual = is_finite("inflation")

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.numeric import finite
 from panelcast.operators import forecasts, runs
+from panelcast.operators.growth import INDICATOR_GROWTH
 from panelcast.operators.selection import last_rows, number_rows
-from panelcast.spec import AREA_MONTHS, MODEL_NAMES, Panel
+from panelcast.spec import AREA_MONTHS, INDICATORS, MODEL_NAMES, Panel
 
 # The chart on which each column of the processed table is drawn.
 CHARTS = {
@@ -41,6 +42,27 @@ def indicator_rows(processed: DataFrame, charts: Mapping[str, str] = CHARTS) ->
     return long.where("is_available").drop("is_available")
 
 
+def processed_cells(processed: DataFrame) -> DataFrame:
+    """Processed sources with a row per area, month and column that the area has, nulls included.
+
+    ``column_kind`` tells a merged ``level`` from a ``growth`` rate, whose name it may share.
+    """
+
+    def cell(kind: str, name: Column, value: Column) -> Column:
+        return arrays.record({"column_kind": F.lit(kind), "column_name": name, "cell_value": value})
+
+    def if_present(level: str, kind: str, name: str, column: str) -> Column:
+        return F.when(F.col(f"has_{level}"), cell(kind, F.lit(name), F.col(column)))
+
+    levels = [if_present(level, "level", label, level) for label, level in INDICATORS.items()]
+    rates = [if_present(of, "growth", name, name) for name, (of, _) in INDICATOR_GROWTH.items()]
+    others = F.transform(
+        F.map_entries("other_values"), lambda entry: cell("level", entry["key"], entry["value"])
+    )
+    cells = F.concat(F.array_compact(F.array(*levels, *rates)), others)
+    return processed.select("area_id", "month_start", F.inline(cells))
+
+
 def model_rows(current: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """The forecasts and bounds of the chosen models, from a wide table with one run per area."""
     columns = ["area_id", "model_name", "month_start", *forecasts.FORECAST_COLUMNS]

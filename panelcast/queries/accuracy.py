@@ -38,8 +38,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table of the issued forecasts, per area and model, written as CSV."""
-    counts = F.count("*").alias("n_pairs"), F.count_if(F.col("actual") == 0).alias("n_zero_actuals")
-    table = metrics.score(_pairs(spark, data_dir), _BY_AREA, *counts)
+    table = runs.metrics_table(*_issued_and_rates(spark, data_dir))
     return Run.in_new_folder(spark, "accuracy").table("metrics", table, CSV)
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import finite
 from panelcast.operators import metrics, runs, views
 from panelcast.operators.selection import last_rows
-from panelcast.sources.results import load_issued_results
+from panelcast.plans import dashboard
+from panelcast.plans.run import Run
+from panelcast.sources.results import load_issued_results, load_saved_results
 from panelcast.sources.tables import read_or_empty, read_table
 from panelcast.spec import AREA_MONTHS
 
@@ -21,6 +23,15 @@ def dashboard_forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.forecast_chart(results.history, runs.newest_runs(results.forecasts))
 
 
+def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four panels from saved results, showing the change in oil prices and the trees."""
+    run = Run.in_new_folder(spark, "dashboard")
+    rates = read_table(spark, data_dir, "area_rates")
+    dashboard.save_results(run, rates, read_table(spark, data_dir, "issued_forecasts"))
+    results = load_saved_results(spark, run.folder)
+    return dashboard.page(run, results, indicator="oil_change", model="trees")
+
+
 def result_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area has history and forecasts, and whether actuals have overtaken those."""
     issued = read_or_empty(spark, data_dir, "issued_forecasts")

@@ -1,6 +1,7 @@
 """What the dashboard queries return, stated in DuckDB SQL."""
 
-from panelcast.queries.accuracy_sql import ALL_RUNS, NEWEST_RUNS, by_model
+from panelcast.queries.accuracy_sql import ALL_RUNS, BEST_MODELS, NEWEST_RUNS, by_model
+from panelcast.queries.common_sql import finite
 from panelcast.queries.features_sql import FINITE_RATES
 
 RECENT_INFLATION = f"""
@@ -28,6 +29,27 @@ UNION ALL
 SELECT area_id, model_name, 'anchor', month_start, inflation, NULL, NULL FROM past
 WHERE recency = 1"""
 
+PAGE_PANELS = f"""
+WITH points AS (
+    SELECT area_id, 'history' AS panel_name, 'inflation' AS series_name, month_start,
+           inflation AS point_value
+    FROM ({FINITE_RATES})
+    UNION ALL BY NAME
+    SELECT area_id, 'indicator' AS panel_name, 'oil_change' AS series_name, month_start,
+           oil_change AS point_value
+    FROM ({FINITE_RATES}) QUALIFY count(oil_change) OVER (PARTITION BY area_id) > 0
+    UNION ALL BY NAME
+    SELECT area_id, 'metrics' AS panel_name, model_name || '_' || metric_name AS series_name,
+           {finite("metric_value")} AS point_value, is_best
+    FROM ({BEST_MODELS})
+    UNION ALL BY NAME
+    SELECT *, 'forecast' AS panel_name, 'trees_' || row_kind AS series_name
+    FROM ({FORECAST_CHART_ROWS}) WHERE model_name = 'trees'
+)
+SELECT area_id, panel_name, series_name, CAST(row_number() OVER line AS INTEGER) AS point_no,
+       month_start, point_value, lower_bound, upper_bound, is_best
+FROM points WINDOW line AS (PARTITION BY area_id, panel_name, series_name ORDER BY month_start)"""
+
 AVAILABILITY = f"""
 WITH known AS (
     SELECT area_id, count(inflation) AS n,

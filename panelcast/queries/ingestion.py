@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import catalog, observations
-from panelcast.plans import ingest
+from panelcast.operators import catalog, observations, views
+from panelcast.plans import ingest, prepare
 from panelcast.plans.ingest import Sources
 from panelcast.plans.run import Run
 from panelcast.sources import folders, series_files, storage, supplement_files
@@ -28,6 +28,12 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("area_id", "obs_date", *LEVELS, "n_columns", "n_missing")
 
 
+def process_with_supplements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the processed monthly table: catalog series, supplements and growth rates."""
+    run, sources = Run.in_new_folder(spark, "process"), Sources.read(spark, data_dir)
+    return views.processed_cells(prepare.process_sources(run, sources))
+
+
 def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observations from the series files, landed in a folder and read from there."""
     folder = storage.scratch_folder(spark, "landed")

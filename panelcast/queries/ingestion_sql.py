@@ -1,6 +1,6 @@
 """What the ingestion queries return, stated in DuckDB SQL."""
 
-from panelcast.queries.common_sql import finite, month_of
+from panelcast.queries.common_sql import finite, growth, month_grid, month_of
 
 
 def _records(table: str) -> str:
@@ -217,6 +217,8 @@ def _merged_cells(series: str, areas: str) -> str:
 
 MERGED_SUPPLEMENTS = _merged_cells(f"{LABELLED_SERIES} WHERE false", "supplement_files")
 
+MERGED_SOURCE_CELLS = _merged_cells(LABELLED_SERIES, "series")
+
 MERGED_SOURCES_WITH_LAYOUT = f"""
 SELECT area_id, obs_date, {_indicators("column_name", "cell_value")},
        CAST(count(*) AS INTEGER) AS n_columns,
@@ -224,12 +226,36 @@ SELECT area_id, obs_date, {_indicators("column_name", "cell_value")},
        bool_or(column_name = 'Policy_Rate') AS has_policy_rate,
        bool_or(column_name = 'Oil_Price') AS has_oil_change,
        bool_or(column_name = 'FX_Rate') AS has_fx_change
-FROM ({_merged_cells(LABELLED_SERIES, "series")}) GROUP BY area_id, obs_date"""
+FROM ({MERGED_SOURCE_CELLS}) GROUP BY area_id, obs_date"""
 
 MERGED_SOURCES = f"""
 SELECT * EXCLUDE (has_policy_rate, has_oil_change, has_fx_change)
 FROM ({MERGED_SOURCES_WITH_LAYOUT})"""
 
+PROCESSED_CELLS = f"""
+WITH cells AS MATERIALIZED ({MERGED_SOURCE_CELLS}), copied AS (
+    SELECT grid.*, obs_date
+    FROM ({month_grid("cells", "area_id", "obs_date")}) AS grid
+    ASOF LEFT JOIN (SELECT DISTINCT area_id, obs_date FROM cells) AS dated
+      ON grid.area_id = dated.area_id AND month_start >= obs_date
+), levels AS MATERIALIZED (
+    SELECT area_id, month_start, column_name, cell_value,
+           last_value(cell_value IGNORE NULLS) OVER months AS padded
+    FROM copied JOIN (SELECT DISTINCT area_id, column_name FROM cells) USING (area_id)
+    LEFT JOIN cells USING (area_id, obs_date, column_name)
+    WHERE area_id IN (SELECT area_id FROM cells WHERE column_name = 'CPI')
+    WINDOW months AS (PARTITION BY area_id, column_name ORDER BY month_start)
+), rates (rate_name, column_name, span) AS (
+    VALUES ('mom_growth', 'CPI', 1), ('yoy_growth', 'CPI', 12),
+           ('oil_growth', 'Oil_Price', 12), ('fx_growth', 'FX_Rate', 12)
+)
+SELECT area_id, month_start, 'level' AS column_kind, column_name, cell_value FROM levels
+UNION ALL
+SELECT area_id, month_start, 'growth', rate_name,
+       {growth("padded", "lag(padded, span) OVER rate_months")}
+FROM levels JOIN rates USING (column_name)
+WINDOW rate_months AS (PARTITION BY area_id, rate_name ORDER BY month_start)"""
+
 ALIGNED_INDICATORS = f"""
 SELECT area_id, obs_date, {_indicators("series_label", "obs_value")}
 FROM series_catalog JOIN ({current_values()}) USING (series_id)

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelcast.operators.growth import MODEL_COLUMNS
 from panelcast.sources import storage
 from panelcast.sources.formats import CSV, PARQUET, TableFormat
 from panelcast.sources.tables import SCHEMAS, table_path
@@ -23,11 +24,14 @@ _FORECASTS = """
 _METRICS = """
     area_id bigint, model_name string, regressor_mode string, n_train bigint, n_test bigint,
     mae double, rmse double, mape double"""
+_ISSUED_METRICS = """
+    area_id bigint, model_name string, n_pairs bigint, n_zero_actuals bigint,
+    mae double, rmse double, mape double"""
 
 
 @dataclass(frozen=True)
 class Results:
-    """History with ``inflation``, wide forecasts and metrics. Those ``missing`` have no rows."""
+    """History with inflation and regressors, wide forecasts and metrics; empty if ``missing``."""
 
     history: DataFrame
     forecasts: DataFrame
@@ -44,8 +48,22 @@ def load_run_results(spark: SparkSession, output_dir: str) -> Results:
         forecasts=(f"{output_dir}/forecasts", CSV, _FORECASTS),
         metrics=(f"{output_dir}/metrics", CSV, _METRICS),
     )
-    history = results.history.withColumn("inflation", results.history["yoy_growth"])
-    return Results(history, results.forecasts, results.metrics, results.missing)
+    rates = {name: results.history[growth] for growth, name in MODEL_COLUMNS.items()}
+    return replace(results, history=results.history.withColumns(rates))
+
+
+def load_saved_results(spark: SparkSession, output_dir: str) -> Results:
+    """Reported rates, newest issued forecasts and their metrics, as saved for a dashboard.
+
+    An unfinished table counts as missing.
+    """
+    return _load(
+        spark,
+        storage.is_finished,
+        history=(f"{output_dir}/history", PARQUET, SCHEMAS["area_rates"]),
+        forecasts=(f"{output_dir}/forecasts", PARQUET, SCHEMAS["issued_forecasts"]),
+        metrics=(f"{output_dir}/metrics", CSV, _ISSUED_METRICS),
+    )
 
 
 def load_issued_results(spark: SparkSession, data_dir: str) -> Results:

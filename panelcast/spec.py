@@ -25,6 +25,15 @@ MIN_VALUES_TO_TEST = 11
 MIN_ROWS_TO_MODEL = 36
 
 
+def check_settings(horizon: int = HORIZON, **fractions: float) -> None:
+    """Refuse a horizon below 1, and any of the ``fractions`` not strictly between 0 and 1."""
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least 1, not {horizon}")
+    for name, value in fractions.items():
+        if not 0 < value < 1:
+            raise ValueError(f"The {name} must lie between 0 and 1, not be {value}")
+
+
 @dataclass(frozen=True)
 class Panel:
     """Many series in one table: ``keys`` tell them apart and ``time`` advances by ``step``.
