@@ -37,6 +37,7 @@ from panelcast.llm.batches import (
 )
 from panelcast.llm.rows import tuck
 from panelcast.llm.text import matches
+from panelcast.llm.unicode_classes import with_current_classes
 from panelcast.operators.skew import task_count
 from panelcast.operators.tasks import Batches, map_batches
 
@@ -77,8 +78,9 @@ def encode(
 ) -> DataFrame:
     """For each row its ``doc_id`` and the token ``ids`` of its text, without its other columns.
 
-    Each match of ``pattern``, read with Java's Unicode classes, is encoded on its own. There are no
-    special tokens. A null or empty text has no ids. Null and repeated ids stay as they are.
+    Each match of ``pattern``, with the letters and numbers that Arrow knows, is encoded on its own.
+    There are no special tokens. A null or empty text has no ids. Null and repeated ids stay as
+    they are.
 
     ``round_trip`` adds ``decoded``, which :func:`decode` would give for the ids, without the second
     Python process per task that calling it afterwards takes.
@@ -91,7 +93,8 @@ def encode(
 
     # Sorting makes a task that is run again cut the same blocks.
     ordered = tuck(docs).sortWithinPartitions("doc_id", "text")
-    words = ordered.select("doc_id", matches("text", f"(?U){pattern}").alias("words"))
+    split = matches("text", with_current_classes(spark, pattern))
+    words = ordered.select("doc_id", split.alias("words"))
     parcels = map_batches(
         words, lambda rows: _take_apart(rows, n_buckets, words_per_block), _PARCEL
     )

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,15 @@ def test_texts_encode_and_decode_exactly(spark, ranks, encoding, words_per_block
     assert "ReusedExchange" in plan_of(both) and "ENSURE_REQUIREMENTS" not in plan_of(both)
 
 
+def test_characters_of_every_unicode_version_split_as_in_tiktoken(spark, ranks, encoding):
+    """The apostrophe joins a symbol before it, but starts a word after a letter or a number."""
+    codes = [*range(0xD800), *range(0xE000, 0x34000)]
+    texts = ["".join(f"{chr(code)}'s" for code in part) for part in batched(codes, 2000)]
+    found = dict(bpe.encode(frame(spark, list(enumerate(texts))), ranks).collect())
+    wrong = [at for at, text in enumerate(texts) if found[at] != encoding.encode_ordinary(text)]
+    assert wrong == []
+
+
 def test_tables_without_words_have_no_ids(spark, ranks):
     assert bpe.encode(frame(spark, []), ranks).collect() == []
     assert [row.ids for row in bpe.encode(frame(spark, [(1, None)]), ranks).collect()] == [[]]
