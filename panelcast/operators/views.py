@@ -45,7 +45,8 @@ def indicator_rows(processed: DataFrame, charts: Mapping[str, str] = CHARTS) ->
 def processed_cells(processed: DataFrame) -> DataFrame:
     """Processed sources with a row per area, month and column that the area has, nulls included.
 
-    ``column_kind`` tells a merged ``level`` from a ``growth`` rate, whose name it may share.
+    ``column_kind`` tells a merged ``level`` from a ``growth`` rate, whose name it may share. Areas
+    without a price index have no rows.
     """
 
     def cell(kind: str, name: Column, value: Column) -> Column:
@@ -60,7 +61,7 @@ def processed_cells(processed: DataFrame) -> DataFrame:
         F.map_entries("other_values"), lambda entry: cell("level", entry["key"], entry["value"])
     )
     cells = F.concat(F.array_compact(F.array(*levels, *rates)), others)
-    return processed.select("area_id", "month_start", F.inline(cells))
+    return processed.where("has_cpi").select("area_id", "month_start", F.inline(cells))
 
 
 def model_rows(current: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
