@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, links_at_once: int = 500_000) -> Data
         )
         if disputed.isEmpty():
             return stars.distinct()
-        moved = stars.join(disputed, "root", "left")
+        moved = stars.join(disputed.hint("merge"), "root", "left")
         stars = moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

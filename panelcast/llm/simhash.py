@@ -4,6 +4,9 @@ Two fingerprints within ``d`` bits differ by at most ``d // 2`` bits in one of t
 each distinct fingerprint is filed under both halves, looks up the Hamming ball of that radius
 around each, and checks the whole distance to what it finds. Copies are reduced to one fingerprint
 before that, and links are contracted in the task that finds them.
+
+Tables that grow with the corpus are joined by merging. Spark judges them by their files, which are
+many times smaller than what a broadcast would build on one machine.
 """
 
 from itertools import combinations
@@ -73,7 +76,7 @@ def drop_near_duplicates(
     leaders = _leaders(_members(_fingerprints(docs, shingle_words), max_distance))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.col("carried").cast("string")))
     single = tuck(docs).withColumn("key", row_key()).withColumn("turn", turn).where("turn = 1")
-    return untuck(single.join(leaders, "key"), docs)
+    return untuck(single.join(leaders.hint("merge"), "key"), docs)
 
 
 def hamming_links(prints: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
@@ -111,7 +114,8 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_size: int = 1024) -
         is_new = (F.col("flips") != 0) | (other < own)
         return is_new & (F.bit_count(own.bitwiseXOR(other)) <= max_distance)
 
-    found = probes.join(table, ["bucket", "tile"])
+    # Spark's size estimates overlook that a fingerprint explodes into dozens of probes.
+    found = probes.join(table.hint("merge"), ["bucket", "tile"])
     return found.select(own.alias("node"), F.filter("filed", is_link).alias("neighbours"))
 
 
@@ -129,7 +133,7 @@ def _members(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct fingerprint with its first row's ``key`` and its component's ``root``."""
     firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
     distinct = interim(firsts, "distinct-fingerprints")
-    roots = connected_components(hamming_links(distinct, max_distance))
+    roots = connected_components(hamming_links(distinct, max_distance)).hint("merge")
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return interim(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "members")
 

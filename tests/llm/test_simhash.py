@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import queries, simhash
 from panelcast.llm.components import connected_components
-from panelcast.llm.tables import read_table
+from panelcast.llm.tables import interim, read_table
 from tests.llm.corpus import ODD_ROWS, bag, cluster_like, frame, plan_of, prose
 
 
@@ -90,3 +90,11 @@ def test_the_query_writes_fingerprints_in_hexadecimal(spark, tiny_dir):
     rows = read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in brute_force(rows)]
     assert bag(queries.simhash_dedup(spark, tiny_dir)) == bag(expected)
+
+
+def test_probes_are_not_broadcast_however_small_the_stored_fingerprints_are(spark):
+    prints = interim(spark.range(200).select(F.xxhash64("id").alias("fingerprint")), "prints")
+    links = simhash.hamming_links(prints, 3)
+    links.collect()
+    joins = [line for line in plan_of(links).splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
