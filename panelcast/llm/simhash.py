@@ -60,8 +60,8 @@ def near_duplicate_groups(
     prints = _fingerprints(docs, shingle_words)
     members = _members(prints, max_distance)
     leaders = _leaders(members).select("root", F.col("key.doc_id").alias("component_id"))
-    components = members.join(leaders, "root").select("fingerprint", "component_id")
-    labelled = prints.join(interim(components, "components"), "fingerprint")
+    components = members.join(leaders.hint("merge"), "root").select("fingerprint", "component_id")
+    labelled = prints.join(interim(components, "components").hint("merge"), "fingerprint")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 

@@ -98,3 +98,9 @@ def test_probes_are_not_broadcast_however_small_the_stored_fingerprints_are(spar
     links.collect()
     joins = [line for line in plan_of(links).splitlines() if "Join" in line and "Inner" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    groups = simhash.near_duplicate_groups(frame(spark, [(1, "one"), (2, "ONE"), (3, "two")]))
+    assert {(row.doc_id, row.component_id) for row in groups.collect()} == {(1, 1), (2, 1), (3, 3)}
+    assert "Broadcast" not in plan_of(groups)
