@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import contamination, language, lines, queries, simhash
 from panelcast.llm.rows import tuck, untuck
 from panelcast.llm.tables import read_table
-from panelcast.sources.storage import materialize
+from panelcast.sources.storage import in_fewer_files, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are duplicates too, and so are all texts without words. Null ids come last.
     """
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return in_fewer_files(simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from panelcast.sources.storage import materialize
-from tests.llm.corpus import bag, frame
+from tests.llm.corpus import bag, cluster_like, frame
 
 FOOTER = "Subscribe to our weekly newsletter"
 QUESTION = "Which planet of the solar system has the largest number of moons?"
@@ -63,3 +63,18 @@ def test_an_empty_corpus_gives_no_tokens(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
     assert tokens.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert tokens.collect() == []
+
+
+def test_deduplicated_texts_are_written_in_fewer_files_than_were_shuffled(spark):
+    rows = [(number, f"text number {number}") for number in range(300)]
+    n_cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    with cluster_like(spark):
+        kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "")
+        spark.conf.set(setting, 8 * n_cores)
+        try:
+            written = materialize(kept, "kept")
+        finally:
+            spark.conf.set(setting, usual)
+    assert bag(written) == bag(rows)
+    assert len(written.inputFiles()) <= n_cores
