@@ -134,3 +134,17 @@ def test_models_fit_their_own_area_closely(spark, data_dir):
         else:
             close.append(np.sqrt(np.mean(residuals**2)) < area.inflation.std(ddof=0) / 2)
     assert np.mean(close) >= 0.9
+
+
+def test_rows_in_a_finished_leaf_are_not_searched_again(monkeypatch):
+    search, n_searched = boosting._Group._best_splits, []
+
+    def watched(group, lineup, *arguments):
+        n_searched.append(lineup.rows.shape[1])
+        return search(group, lineup, *arguments)
+
+    monkeypatch.setattr(boosting._Group, "_best_splits", watched)
+    inputs, labels = np.arange(100.0)[None], np.repeat([0.0, 100.0, 200.0], [80, 10, 10])
+    (nodes,) = boosting.fit([inputs], [labels], Boosting(n_trees=1))
+    assert nodes["threshold"][~np.isnan(nodes["threshold"])].tolist() == [79.5, 89.5]
+    assert n_searched == [100, 100, 20]
