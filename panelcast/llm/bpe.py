@@ -28,7 +28,7 @@ from panelcast.llm.batches import (
     ITEMS_PER_SLICE,
     as_lists,
     hash_strings,
-    limit_batch_bytes,
+    limit_buffers,
     map_lists,
     offsets_of,
     share,
@@ -88,7 +88,7 @@ def encode(
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte")
     spark = docs.sparkSession
-    limit_batch_bytes(spark)
+    limit_buffers(spark)
     n_buckets, shared = task_count(spark), share(spark, dict(ranks))
 
     # Sorting makes a task that is run again cut the same blocks.
@@ -115,7 +115,9 @@ def encode(
 
     def there_and_back(layout: pa.Table, returned: pa.Table) -> pa.Table:
         texts = _reassemble(layout, returned)
-        return texts.append_column("decoded", pa.chunked_array(map(decoder, texts["ids"].chunks)))
+        decoded = pa.chunked_array(map(decoder, texts["ids"].chunks))
+        pa.default_memory_pool().release_unused()
+        return texts.append_column("decoded", decoded)
 
     return blocks.applyInArrow(there_and_back, f"{_ENCODED}, decoded binary")
 
@@ -163,19 +165,33 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
 
 
 def _take_apart(rows: Batches, n_buckets: int, words_per_block: int) -> Batches:
-    blocks = (
-        batch[part]
-        for batch in rows
-        for part in slices(sizes_of(batch["words"]), words_per_block)
-    )
-    for address, block in enumerate(blocks, TaskContext.get().partitionId() * _ADDRESSES_PER_TASK):
+    first_address = TaskContext.get().partitionId() * _ADDRESSES_PER_TASK
+    for address, block in enumerate(_blocks(rows, words_per_block), first_address):
         yield pa.RecordBatch.from_pylist(list(_parcels(block, address, n_buckets)), _PARCEL_SCHEMA)
+        pa.default_memory_pool().release_unused()
 
 
-def _parcels(block: pa.RecordBatch, address: int, n_buckets: int) -> Iterator[dict]:
-    words = block["words"].flatten().dictionary_encode()
+def _blocks(rows: Batches, limit: int) -> Iterator[pa.Table]:
+    """Consecutive texts with up to ``limit`` words in all, however small the batches are."""
+    held, n_held = [], 0
+    for batch in rows:
+        # A text without words counts as one, so that the rows of a block are bounded too.
+        sizes = np.maximum(sizes_of(batch["words"]), 1)
+        for part in slices(sizes, limit):
+            if held and n_held + sizes[part].sum() > limit:
+                yield pa.Table.from_batches(held)
+                held, n_held = [], 0
+            held.append(batch[part])
+            n_held += sizes[part].sum()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _parcels(block: pa.Table, address: int, n_buckets: int) -> Iterator[dict]:
+    words = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
     buckets = (hash_strings(words.dictionary.to_pylist()) % n_buckets).astype(np.int64)
-    layout = _pack(sizes_of(block["words"]), words.indices.to_numpy(), buckets)
+    n_words = np.concatenate(list(map(sizes_of, block["words"].chunks)))
+    layout = _pack(n_words, words.indices.to_numpy(), buckets)
     yield {"address": address, "doc_ids": block["doc_id"].to_pylist(), "vectors": layout}
 
     by_bucket = words.dictionary.take(np.argsort(buckets, kind="stable")).cast(pa.binary())

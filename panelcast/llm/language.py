@@ -16,6 +16,7 @@ from panelcast.llm.batches import (
     ITEMS_PER_SLICE,
     as_structs,
     hash_strings,
+    limit_buffers,
     map_lists,
     owners_of,
     ranges,
@@ -62,6 +63,7 @@ def fit_language_model(
     The sample has at most ``max_texts`` distinct whole texts and ``max_chars`` characters, which
     bounds the model. Rows with a null label or text teach nothing.
     """
+    limit_buffers(docs.sparkSession)
     labelled = docs.select("doc_id", "text", F.col(label).cast("string").alias("label"))
     sample = bounded_sample(labelled, max_texts, max_chars, balance_by=["label"])
     words = sample.select("label", F.explode(letter_words("text")).alias("word"))
@@ -93,6 +95,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name. A null text, one without a letter, and any text under a model without languages get
     ``und`` and 0.
     """
+    limit_buffers(docs.sparkSession)
     shared = share(docs.sparkSession, model)
     verdict = map_lists(
         letter_words("text"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import as_columns, let, record
-from panelcast.llm.batches import map_lists, offsets_of, sizes_of
+from panelcast.llm.batches import limit_buffers, map_lists, offsets_of, sizes_of
 from panelcast.llm.components import connected_components
 from panelcast.llm.rows import row_key, tuck, untuck
 from panelcast.llm.tables import interim
@@ -42,6 +42,7 @@ def add_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(starts, hash_at))
 
+    limit_buffers(docs.sparkSession)
     hashes = let(spaced_words(ascii_lower("text")), shingle_hashes)
     # Spark cannot pass nested lambda functions to Python, so a generator keeps the two apart.
     hashed = tuck(docs).select("*", as_columns(record({"hashes": hashes})))

@@ -5,7 +5,9 @@ import os
 import random
 from itertools import batched
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -86,3 +88,10 @@ def test_the_query_digests_ids_and_bytes(spark, data_dir, encoding):
         digests = [hashlib.sha256(content.encode()).hexdigest() for content in contents]
         expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.bpe_round_trip(spark, data_dir)) == bag(expected)
+
+
+def test_small_batches_are_gathered_into_whole_blocks(monkeypatch):
+    monkeypatch.setattr(bpe.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batches = (pa.record_batch({"doc_id": [n], "words": [["a", f" w{n}"]]}) for n in range(5))
+    parcels = pa.Table.from_batches(bpe._take_apart(batches, 2, words_per_block=6))
+    assert parcels["doc_ids"].drop_null().to_pylist() == [[0, 1, 2], [3, 4]]
