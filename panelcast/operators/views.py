@@ -49,19 +49,22 @@ def processed_cells(processed: DataFrame) -> DataFrame:
     without a price index have no rows.
     """
 
-    def cell(kind: str, name: Column, value: Column) -> Column:
-        return arrays.record({"column_kind": F.lit(kind), "column_name": name, "cell_value": value})
-
-    def if_present(level: str, kind: str, name: str, column: str) -> Column:
-        return F.when(F.col(f"has_{level}"), cell(kind, F.lit(name), F.col(column)))
-
-    levels = [if_present(level, "level", label, level) for label, level in INDICATORS.items()]
-    rates = [if_present(of, "growth", name, name) for name, (of, _) in INDICATOR_GROWTH.items()]
-    others = F.transform(
-        F.map_entries("other_values"), lambda entry: cell("level", entry["key"], entry["value"])
+    def if_present(level: str, name: str, column: str) -> Column:
+        entry = arrays.record({"key": F.lit(name), "value": F.col(column)})
+        return F.when(F.col(f"has_{level}"), entry)
+
+    rates = [if_present(of, name, name) for name, (of, _) in INDICATOR_GROWTH.items()]
+    levels = [if_present(level, label, level) for label, level in INDICATORS.items()]
+    # Spark compiles no step that has a lambda function, and this one makes the job's most rows.
+    entries = F.concat(F.array(*rates, *levels), F.map_entries("other_values"))
+    cells = processed.where("has_cpi").select("*", F.posexplode(entries).alias("place", "cell"))
+    return cells.where(F.isnotnull("cell")).select(
+        "area_id",
+        "month_start",
+        F.when(F.col("place") < len(rates), "growth").otherwise("level").alias("column_kind"),
+        F.col("cell.key").alias("column_name"),
+        F.col("cell.value").alias("cell_value"),
     )
-    cells = F.concat(F.array_compact(F.array(*levels, *rates)), others)
-    return processed.where("has_cpi").select("area_id", "month_start", F.inline(cells))
 
 
 def model_rows(current: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
