@@ -235,3 +235,28 @@ def test_a_fit_that_is_cut_short_is_no_success(monkeypatch):
     monkeypatch.setattr(arima_fit, "_MAX_STEPS", 2)
     (fit,) = estimate([Attempt(sample, Order((2, 1, 1, 1), True), sample.start)])
     assert (fit.failure, fit.aic) == ("not_converged", math.inf)
+
+
+def noisy_samples(lengths):
+    """Noise, whose seasonal differences draw the seasonal ma term to the root limit."""
+    rng, regression = np.random.default_rng(0), {"slopes": np.zeros(3), "intercept": 0.0}
+    levels = [rng.normal(size=(4, n)) for n in lengths]
+    return [Sample(12, 1, target, regressors, regression) for target, *regressors in levels]
+
+
+def test_steps_beyond_the_root_limit_are_not_evaluated(monkeypatch):
+    evaluate, points = arima_fit._Batch._products, []
+
+    def watched(batch, rows, trials):
+        points.append(trials.copy())
+        return evaluate(batch, rows, trials)
+
+    monkeypatch.setattr(arima_fit._Batch, "_products", watched)
+    stepwise_search(noisy_samples([40, 50, 60, 90]))
+    assert arima_fit.roots_within(np.vstack(points), arima_fit._ROOT_LIMIT).all()
+
+
+def test_a_search_does_not_depend_on_its_neighbours_in_the_last_digit():
+    samples = noisy_samples([60, 90, 100, 170, 200])
+    for sample, together in zip(samples, stepwise_search(samples), strict=True):
+        np.testing.assert_equal(stepwise_search([sample]), [together])
