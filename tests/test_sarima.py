@@ -260,3 +260,14 @@ def test_a_search_does_not_depend_on_its_neighbours_in_the_last_digit():
     samples = noisy_samples([60, 90, 100, 170, 200])
     for sample, together in zip(samples, stepwise_search(samples), strict=True):
         np.testing.assert_equal(stepwise_search([sample]), [together])
+
+
+def test_hundreds_of_series_are_searched_together(spark, monkeypatch):
+    def report_company(samples):
+        order, company = Order((0, 0, 0, 0), False), str(len(samples))
+        return [{order: arima_fit.Fit(sample.start, failure=company)} for sample in samples]
+
+    monkeypatch.setattr(sarima, "stepwise_search", report_company)
+    noise = dict(enumerate(np.random.default_rng(0).normal(size=(300, 36))))
+    series = history.pack_measures(rates(spark, noise)).repartition(1)
+    assert row_set(sarima.fallbacks(sarima.search(series)), "failure") == {("300",)}
