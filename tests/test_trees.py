@@ -1,5 +1,6 @@
 """Boosted trees, against a node-by-node version and by worked cases."""
 
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.kernels import boosting
 from panelcast.kernels.boosting import Boosting
-from panelcast.kernels.forest import Forest, recurse
+from panelcast.kernels.forest import LEAF, Forest, recurse
 from panelcast.models import trees
 from panelcast.operators import history
 from panelcast.operators.features import complete_features, next_step_features
@@ -148,3 +149,31 @@ def test_rows_in_a_finished_leaf_are_not_searched_again(monkeypatch):
     (nodes,) = boosting.fit([inputs], [labels], Boosting(n_trees=1))
     assert nodes["threshold"][~np.isnan(nodes["threshold"])].tolist() == [79.5, 89.5]
     assert n_searched == [100, 100, 20]
+
+
+def test_growing_a_tree_makes_no_new_copies_of_all_inputs():
+    rng = np.random.default_rng(0)
+    inputs, labels = rng.normal(size=(100, 2000)), rng.normal(size=2000)
+    group, splits = boosting._Group([inputs], [labels], Boosting()), np.full((3, 64), LEAF)
+    tracemalloc.start()
+    try:
+        leaves = group._grow(labels, splits)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert leaves.max() >= 32
+    assert peak < inputs.nbytes / 4
+
+
+def test_a_series_may_have_more_rows_than_16_bits_can_number():
+    inputs = np.random.default_rng(0).permutation(70_000)[None].astype(float)
+    labels = np.digitize(inputs[0], [66_000, 68_000]) * 100.0
+    (nodes,) = boosting.fit([inputs], [labels], Boosting(n_trees=1))
+    assert nodes["threshold"][~np.isnan(nodes["threshold"])].tolist() == [65_999.5, 67_999.5]
+
+
+def test_models_do_not_depend_on_the_size_of_a_group(monkeypatch):
+    inputs, labels = zip(*map(sample, range(5), [40, 50, 300, 2, 90]), strict=True)
+    in_one = list(boosting.fit(inputs, labels, Boosting(n_trees=4)))
+    monkeypatch.setattr(boosting, "_ROWS_PER_GROUP", 100)
+    np.testing.assert_equal(list(boosting.fit(inputs, labels, Boosting(n_trees=4))), in_one)
